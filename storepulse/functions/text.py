@@ -7,16 +7,17 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC form of each value (Spark has no built-in normaliser)."""
     return text.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
 
 
-@pandas_udf("boolean")
+@pandas_udf(T.BooleanType())
 def is_nfc(text: pd.Series) -> pd.Series:
     return text.map(lambda s: None if s is None else unicodedata.is_normalized("NFC", s))
 

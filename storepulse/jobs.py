@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.functions.dates import DateLike
+from storepulse.operators import baskets, daily, kpis, mart, promos, quality
 from storepulse.operators import coupons as cpn
-from storepulse.operators import daily, kpis, mart
+from storepulse.schemas import TABLE_ORDER
 from storepulse.sources.tables import source_tables
 
 # Day used by the single-day jobs when none is given.
@@ -115,3 +116,142 @@ def store_turnover_rank_in_region(spark: SparkSession, source_dir: str, start: D
 def hourly_store_conversion(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
     t = source_tables(spark, source_dir)
     return kpis.hourly_store_conversion(t.bills_head, t.traffic, start, end)
+
+
+# --- coupons and promotions --------------------------------------------------------
+
+def _coupon_inputs(spark: SparkSession, source_dir: str):
+    t = source_tables(spark, source_dir)
+    return t, (t.coupons, t.promos, t.promo_types, t.bills_head, t.bills_item)
+
+
+def unmatched_coupons(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, args = _coupon_inputs(spark, source_dir)
+    return cpn.unmatched_coupons(*args)
+
+
+def receipt_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, args = _coupon_inputs(spark, source_dir)
+    return promos.receipt_summary(*args)
+
+
+def promo_performance(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
+    _, args = _coupon_inputs(spark, source_dir)
+    return promos.promo_performance(*args, start, end)
+
+
+def promo_kind_daily(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
+    _, args = _coupon_inputs(spark, source_dir)
+    return promos.promo_kind_daily(*args, start, end)
+
+
+def store_promo_redemptions(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
+    _, args = _coupon_inputs(spark, source_dir)
+    return promos.store_promo_redemptions(*args, start, end)
+
+
+def promo_window_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = source_tables(spark, source_dir)
+    return promos.promo_window_compliance(t.coupons, t.promos)
+
+
+def promo_product_coupon_rate(spark: SparkSession, source_dir: str, start: DateLike = None,
+                              end: DateLike = None):
+    _, args = _coupon_inputs(spark, source_dir)
+    return promos.promo_product_coupon_rate(*args, start, end)
+
+
+def promo_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = source_tables(spark, source_dir)
+    return promos.promo_overlaps(t.promos, t.promo_types)
+
+
+def promo_basket_affinity(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
+    _, args = _coupon_inputs(spark, source_dir)
+    return baskets.promo_basket_affinity(*args, start, end)
+
+
+def coupon_penetration(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
+    _, args = _coupon_inputs(spark, source_dir)
+    return baskets.coupon_penetration(*args, start, end)
+
+
+# --- baskets ------------------------------------------------------------------------
+
+# Pairs must share at least this many receipts to be reported.
+DEFAULT_MIN_RECEIPTS = 5
+
+
+def frequent_product_pairs(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None,
+                           min_receipts: int = DEFAULT_MIN_RECEIPTS):
+    t = source_tables(spark, source_dir)
+    return baskets.frequent_product_pairs(t.bills_head, t.bills_item, start, end, min_receipts)
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str, start: DateLike = None,
+                             end: DateLike = None):
+    t = source_tables(spark, source_dir)
+    return baskets.basket_size_distribution(t.bills_head, t.bills_item, t.stores, start, end)
+
+
+def top_products_by_store(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
+    t = source_tables(spark, source_dir)
+    return baskets.top_products_by_store(t.bills_head, t.bills_item, start, end)
+
+
+def daily_cancellations(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
+    t = source_tables(spark, source_dir)
+    return baskets.daily_cancellations(t.bills_head, t.bills_item, start, end)
+
+
+# --- data quality ---------------------------------------------------------------------
+
+def receipts_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = source_tables(spark, source_dir)
+    return quality.receipts_without_lines(t.bills_head, t.bills_item)
+
+
+def orphan_receipt_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = source_tables(spark, source_dir)
+    return quality.orphan_receipt_lines(t.bills_head, t.bills_item)
+
+
+def reused_coupon_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.reused_coupon_codes(source_tables(spark, source_dir).coupons)
+
+
+def repeated_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = source_tables(spark, source_dir)
+    return quality.repeated_source_rows({name: t.get(name) for name in TABLE_ORDER})
+
+
+def late_arriving_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = source_tables(spark, source_dir)
+    return quality.late_arriving_rows(t.bills_head, t.traffic)
+
+
+def store_days_without_traffic(spark: SparkSession, source_dir: str, start: DateLike = None,
+                               end: DateLike = None):
+    return quality.store_days_without_traffic(_mart(spark, source_dir, start, end),
+                                              source_tables(spark, source_dir).traffic)
+
+
+def unknown_store_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = source_tables(spark, source_dir)
+    return quality.unknown_store_codes(t.stores, t.bills_head, t.coupons, t.traffic)
+
+
+def traffic_sensor_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.traffic_sensor_gaps(source_tables(spark, source_dir).traffic)
+
+
+def traffic_glitch_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.traffic_glitch_readings(source_tables(spark, source_dir).traffic)
+
+
+def conversion_outlier_days(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
+    return quality.conversion_outlier_days(_mart(spark, source_dir, start, end))
+
+
+def store_name_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.store_name_anomalies(source_tables(spark, source_dir).stores)

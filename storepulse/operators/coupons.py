@@ -67,15 +67,39 @@ def value_coupons(coupons: DataFrame, heads: DataFrame, promos: DataFrame, promo
             .withColumn("coupon_value", _value(F.col("matched")))
             .select("coupon_id", "bill_id", "promo_id", "product_id", "redeemed_at", "promo_kind",
                     "unit_price", "coupon_value", "matched", "mart_date",
-                    F.col("receipt_store").alias("store_id"), F.col("calday").alias("coupon_calday")))
+                    F.col("receipt_store").alias("store_id"), F.col("calday").alias("coupon_calday"),
+                    F.coalesce("has_receipt", F.lit(False)).alias("has_receipt"),
+                    F.coalesce("on_receipt", F.lit(False)).alias("on_receipt")))
+
+
+def all_coupon_values(coupons: DataFrame, promos: DataFrame, promo_types: DataFrame,
+                      bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
+    """Every distinct redemption valued against all receipt headers, with the match flags."""
+    heads = (bills_head.select("bill_id", "store_id", F.col("calday").alias("mart_date"))
+             .dropDuplicates(["bill_id"]))
+    return value_coupons(coupons, heads, promos, promo_types, bills_item)
 
 
 def coupon_valuation(coupons: DataFrame, promos: DataFrame, promo_types: DataFrame,
                      bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
     """Every distinct redemption with its kind, unit price, value and match flag."""
-    heads = (bills_head.select("bill_id", "store_id", F.col("calday").alias("mart_date"))
-             .dropDuplicates(["bill_id"]))
-    return value_coupons(coupons, heads, promos, promo_types, bills_item).select(*VALUATION_COLS)
+    return all_coupon_values(coupons, promos, promo_types, bills_head, bills_item).select(*VALUATION_COLS)
+
+
+UNMATCHED_REASONS = ["no_receipt", "null_store", "unknown_promo", "null_product", "not_on_receipt"]
+
+
+def unmatched_coupons(coupons: DataFrame, promos: DataFrame, promo_types: DataFrame,
+                      bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
+    """Redemptions that earn no discount, each with the first reason that applies."""
+    v = all_coupon_values(coupons, promos, promo_types, bills_head, bills_item).where(~F.col("matched"))
+    reason = (F.when(~F.col("has_receipt"), "no_receipt")
+              .when(F.col("store_id").isNull(), "null_store")
+              .when(~F.coalesce(F.col("promo_kind").isin("fixed", "percent"), F.lit(False)), "unknown_promo")
+              .when(F.col("product_id").isNull(), "null_product")
+              .otherwise("not_on_receipt"))
+    return v.select("coupon_id", "bill_id", "promo_id", "product_id", F.col("coupon_calday").alias("calday"),
+                    "redeemed_at", reason.alias("reason"))
 
 
 def matched_coupons(coupons: DataFrame, promos: DataFrame, promo_types: DataFrame,
@@ -120,3 +144,12 @@ FROM coupon_values"""
 MATCHED_COUPONS_SQL = COUPON_VALUES_SQL + """,
 matched_coupons AS (SELECT * FROM coupon_values
                     WHERE matched AND mart_date BETWEEN DATE '{start}' AND DATE '{end}')"""
+
+UNMATCHED_COUPONS_SQL = "WITH " + COUPON_VALUES_SQL + """
+SELECT v.coupon_id, v.bill_id, v.promo_id, v.product_id, v.coupon_calday AS calday, v.redeemed_at,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM bills_head h WHERE h.bill_id = v.bill_id) THEN 'no_receipt'
+       WHEN v.store_id IS NULL THEN 'null_store'
+       WHEN v.promo_kind IS NULL OR v.promo_kind NOT IN ('fixed', 'percent') THEN 'unknown_promo'
+       WHEN v.product_id IS NULL THEN 'null_product'
+       ELSE 'not_on_receipt' END AS reason
+FROM coupon_values v WHERE NOT v.matched"""
