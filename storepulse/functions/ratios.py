@@ -25,19 +25,27 @@ def percent(num: Column, den: Column, scale: int) -> Column:
     return rounded_ratio(num * F.lit(100), den, scale)
 
 
-def kpi_columns(turnover: str = "turnover", items_sold: str = "items_sold", bills: str = "bills",
-                visitors: str = "visitors", promo_items: str = "promo_items") -> list[Column]:
-    """The five KPIs from already summed measures, in report order."""
-    t, i, b, v, p = (F.col(c) for c in (turnover, items_sold, bills, visitors, promo_items))
+def ratio_expr(num: str, den: str, scale: int) -> str:
+    """Spark SQL text of :func:`rounded_ratio` (one parse instead of many column calls)."""
+    return f"CAST(round(try_divide(CAST({num} AS {WIDE}), {den}), {scale}) AS decimal(38,{scale}))"
+
+
+def kpi_exprs() -> list[str]:
+    """The five KPIs over columns of summed measures, as Spark SQL select items in report order."""
     return [
-        percent(p, i, 1).alias("promo_share_pct"),
-        rounded_ratio(i, b, 2).alias("avg_items_per_bill"),
-        percent(b, v, 2).alias("conversion_pct"),
-        rounded_ratio(t, b, 1).alias("avg_bill"),
-        rounded_ratio(t, v, 1).alias("revenue_per_visitor"),
+        ratio_expr("promo_items * 100", "items_sold", 1) + " AS promo_share_pct",
+        ratio_expr("items_sold", "bills", 2) + " AS avg_items_per_bill",
+        ratio_expr("bills * 100", "visitors", 2) + " AS conversion_pct",
+        ratio_expr("turnover", "bills", 1) + " AS avg_bill",
+        ratio_expr("turnover", "visitors", 1) + " AS revenue_per_visitor",
     ]
 
 
+def kpi_columns() -> list[Column]:
+    """The five KPIs as columns, from columns of already summed measures."""
+    return [F.expr(e) for e in kpi_exprs()]
+
+
 KPI_NAMES = ["promo_share_pct", "avg_items_per_bill", "conversion_pct", "avg_bill", "revenue_per_visitor"]
 
 # ---------------------------------------------------------------------------

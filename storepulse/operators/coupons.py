@@ -13,26 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.dates import DateLike, in_range
+from storepulse.functions.dates import DateLike
 from storepulse.operators.dimensions import PROMO_KINDS_SQL, broadcast_if_small, promo_kinds
+from storepulse.operators.facts import line_prices, receipts, store_lines
 
 COUPON_COLS = ["coupon_id", "store_id", "bill_id", "promo_id", "product_id", "calday", "redeemed_at"]
 VALUATION_COLS = ["coupon_id", "bill_id", "promo_id", "product_id", "redeemed_at", "promo_kind",
                   "unit_price", "coupon_value", "matched", "mart_date", "store_id"]
 
 
-def _line_prices(bills_item: DataFrame, coupon_keys: DataFrame) -> DataFrame:
-    """Highest unit price per (bill_id, product_id), only for pairs some coupon names.
-
-    Repeated lines do not change a maximum, so raw lines are used; the semi
-    join keeps the aggregation to the couponed pairs.
-    """
-    return (bills_item.select("bill_id", "product_id", "price")
-            .join(coupon_keys, ["bill_id", "product_id"], "left_semi")
-            .groupBy("bill_id", "product_id")
-            .agg(F.max("price").alias("unit_price"), F.lit(True).alias("on_receipt")))
-
-
 def _value(matched: F.Column) -> F.Column:
     pct_value = F.round(F.col("discount_value") * F.col("unit_price") / F.lit(100), 2)
     return (F.when(~matched, F.lit(0))
@@ -42,20 +31,22 @@ def _value(matched: F.Column) -> F.Column:
 
 
 def value_coupons(coupons: DataFrame, heads: DataFrame, promos: DataFrame, promo_types: DataFrame,
-                  bills_item: DataFrame, how: str = "left") -> DataFrame:
+                  prices: DataFrame, how: str = "left") -> DataFrame:
     """Value distinct coupon rows against ``heads`` (``bill_id, store_id, mart_date``).
 
+    ``prices`` holds ``bill_id, product_id, unit_price, on_receipt`` per product
+    on a receipt (see :func:`storepulse.operators.facts.line_prices`).
     ``how="left"`` keeps every coupon (unmatched ones valued 0); ``how="inner"``
-    keeps only coupons of the given receipts, which lets a one-day build read
-    only that day's coupons after the receipts are known.
+    keeps only coupons of the given receipts, so a one-day build touches only
+    that day's coupons.  Coupons are spread by ``bill_id`` like receipts and
+    prices, so the joins to both reuse one partitioning.
     """
     receipts = heads.select("bill_id", F.col("store_id").alias("receipt_store"), "mart_date",
                             F.lit(True).alias("has_receipt"))
     c = (coupons.select(*COUPON_COLS)
          .join(receipts, "bill_id", how)
-         .dropDuplicates(COUPON_COLS))
+         .distinct())
     kinds = broadcast_if_small(promo_kinds(promos, promo_types).drop("product_id"))
-    prices = _line_prices(bills_item, c.select("bill_id", "product_id"))
     v = (c.join(kinds, "promo_id", "left")
          .join(prices, ["bill_id", "product_id"], "left"))
     matched = (F.coalesce(F.col("has_receipt"), F.lit(False))
@@ -76,8 +67,9 @@ def all_coupon_values(coupons: DataFrame, promos: DataFrame, promo_types: DataFr
                       bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
     """Every distinct redemption valued against all receipt headers, with the match flags."""
     heads = (bills_head.select("bill_id", "store_id", F.col("calday").alias("mart_date"))
-             .dropDuplicates(["bill_id"]))
-    return value_coupons(coupons, heads, promos, promo_types, bills_item)
+             .repartition("bill_id").distinct())
+    couponed = bills_item.join(coupons.select("bill_id", "product_id"), ["bill_id", "product_id"], "left_semi")
+    return value_coupons(coupons, heads, promos, promo_types, line_prices(couponed))
 
 
 def coupon_valuation(coupons: DataFrame, promos: DataFrame, promo_types: DataFrame,
@@ -104,13 +96,16 @@ def unmatched_coupons(coupons: DataFrame, promos: DataFrame, promo_types: DataFr
 
 def matched_coupons(coupons: DataFrame, promos: DataFrame, promo_types: DataFrame,
                     bills_head: DataFrame, bills_item: DataFrame,
-                    start: DateLike = None, end: DateLike = None) -> DataFrame:
-    """Matched redemptions whose receipt day is in ``[start, end]``."""
-    heads = (bills_head
-             .where(in_range(F.col("calday"), start, end) & F.col("store_id").isNotNull())
-             .select("bill_id", "store_id", F.col("calday").alias("mart_date"))
-             .dropDuplicates(["bill_id"]))
-    return (value_coupons(coupons, heads, promos, promo_types, bills_item, how="inner")
+                    start: DateLike = None, end: DateLike = None,
+                    receipts_df: DataFrame | None = None, lines_df: DataFrame | None = None) -> DataFrame:
+    """Matched redemptions whose receipt day is in ``[start, end]``.
+
+    Callers that already hold the range's receipts and lines pass them in so
+    the plan reads and shuffles them once.
+    """
+    r = receipts_df if receipts_df is not None else receipts(bills_head, start, end)
+    lines = lines_df if lines_df is not None else store_lines(bills_item, r)
+    return (value_coupons(coupons, r, promos, promo_types, line_prices(lines), how="inner")
             .where(F.col("matched")))
 
 

@@ -6,10 +6,13 @@ Source extracts repeat some rows verbatim.  Receipt headers repeat whole rows
 their key.  Coupons and counter readings have no such key and are reduced on
 all columns.
 
-Joins come before de-duplication wherever the join key is a prefix of the
-de-duplication key: the join then either broadcasts a small receipt set and
-filters lines map-side, or shuffles lines by ``bill_id`` once, and the
-de-duplication reuses that partitioning without another exchange.
+Everything receipt-shaped is keyed by ``bill_id``: receipts are spread by
+``bill_id`` once, lines join them on ``bill_id`` (either broadcasting a small
+receipt set and filtering lines map-side, or shuffling lines by ``bill_id``),
+and the de-duplication and per-receipt roll-ups that follow reuse that
+partitioning without another exchange.  ``distinct()`` over whole rows is used
+rather than ``dropDuplicates(key)``: both are exact here, and grouping on all
+columns keeps Spark on its hash aggregate instead of a sort-based one.
 """
 
 from __future__ import annotations
@@ -23,8 +26,8 @@ LINE_COLS = ["bill_id", "line_no", "product_id", "qty", "price", "amount"]
 
 
 def distinct_receipts(bills_head: DataFrame) -> DataFrame:
-    """One header per ``bill_id`` (repeats are identical copies)."""
-    return bills_head.dropDuplicates(["bill_id"])
+    """One header per ``bill_id`` (repeats are identical copies, so whole-row distinct is exact)."""
+    return bills_head.distinct()
 
 
 def receipts(bills_head: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
@@ -35,7 +38,8 @@ def receipts(bills_head: DataFrame, start: DateLike = None, end: DateLike = None
     return (bills_head
             .where(in_range(F.col("calday"), start, end) & F.col("store_id").isNotNull())
             .select("bill_id", "store_id", F.col("calday").alias("mart_date"))
-            .dropDuplicates(["bill_id"]))
+            .repartition("bill_id")
+            .distinct())
 
 
 def store_lines(bills_item: DataFrame, receipts_df: DataFrame) -> DataFrame:
@@ -46,7 +50,17 @@ def store_lines(bills_item: DataFrame, receipts_df: DataFrame) -> DataFrame:
     """
     return (bills_item.select(*LINE_COLS)
             .join(receipts_df, "bill_id")
-            .dropDuplicates(["bill_id", "line_no"]))
+            .distinct())
+
+
+def line_prices(lines: DataFrame) -> DataFrame:
+    """Highest unit price per (bill_id, product_id) of the given lines.
+
+    Repeated lines cannot change a maximum, so raw or de-duplicated lines
+    give the same answer.
+    """
+    return (lines.groupBy("bill_id", "product_id")
+            .agg(F.max("price").alias("unit_price"), F.lit(True).alias("on_receipt")))
 
 
 def distinct_coupons(coupons: DataFrame) -> DataFrame:

@@ -26,10 +26,13 @@ from storepulse.operators.facts import STORE_LINES_SQL, distinct_traffic, receip
 from storepulse.schemas import MART, MEASURES
 
 
-def _measures(**given) -> list:
-    zero = {"turnover": "decimal(28,2)", "coupon_discount": "decimal(28,2)", "items_sold": "bigint",
-            "bills": "bigint", "visitors": "bigint", "promo_items": "bigint"}
-    return [given.get(m, F.lit(0)).cast(t).alias(m) for m, t in zero.items()]
+_MEASURE_TYPES = {"turnover": "decimal(28,2)", "coupon_discount": "decimal(28,2)", "items_sold": "bigint",
+                  "bills": "bigint", "visitors": "bigint", "promo_items": "bigint"}
+
+
+def _measures(**given: str) -> list[str]:
+    """Select items putting the given columns into the six measure slots, 0 elsewhere."""
+    return [f"CAST({given.get(m, '0')} AS {t}) AS {m}" for m, t in _MEASURE_TYPES.items()]
 
 
 def build_mart(bills_head: DataFrame, bills_item: DataFrame, coupons: DataFrame, traffic: DataFrame,
@@ -37,22 +40,23 @@ def build_mart(bills_head: DataFrame, bills_item: DataFrame, coupons: DataFrame,
                start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Store mart rows for every day in ``[start, end]`` (either bound may be None)."""
     r = receipts(bills_head, start, end)
-    sales = (per_receipt_sales(store_lines(bills_item, r))
+    lines = store_lines(bills_item, r)
+    sales = (per_receipt_sales(lines)
              .groupBy(*KEYS).agg(F.sum("amount").alias("t"), F.sum("qty").alias("q")))
     bills = r.groupBy(*KEYS).agg(F.count("*").alias("b"))
-    cpn = (matched_coupons(coupons, promos, promo_types, bills_head, bills_item, start, end)
+    cpn = (matched_coupons(coupons, promos, promo_types, bills_head, bills_item, start, end,
+                           receipts_df=r, lines_df=lines)
            .groupBy(*KEYS).agg(F.count("*").alias("n"), F.sum("coupon_value").alias("d")))
     trf = (distinct_traffic(traffic.repartition("date", "store_id"), start, end)
            .groupBy(F.col("date").alias("mart_date"), "store_id")
            .agg(F.sum("visitors").alias("v")))
-    parts = (sales.select(*KEYS, *_measures(turnover=F.col("t"), items_sold=F.col("q")))
-             .unionByName(bills.select(*KEYS, *_measures(bills=F.col("b"))))
-             .unionByName(cpn.select(*KEYS, *_measures(coupon_discount=F.col("d"), promo_items=F.col("n"))))
-             .unionByName(trf.select(*KEYS, *_measures(visitors=F.col("v")))))
-    mart = (parts.groupBy(*KEYS)
-            .agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MEASURES]))
+    parts = (sales.selectExpr(*KEYS, *_measures(turnover="t", items_sold="q"))
+             .unionByName(bills.selectExpr(*KEYS, *_measures(bills="b")))
+             .unionByName(cpn.selectExpr(*KEYS, *_measures(coupon_discount="d", promo_items="n")))
+             .unionByName(trf.selectExpr(*KEYS, *_measures(visitors="v"))))
+    mart = parts.groupBy(*KEYS).agg(*[F.expr(f"coalesce(sum({m}), 0) AS {m}") for m in MEASURES])
     return (with_store_attrs(mart, stores, "store_name")
-            .select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MART.fields]))
+            .selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in MART.fields]))
 
 
 def store_day_mart(bills_head: DataFrame, bills_item: DataFrame, coupons: DataFrame, traffic: DataFrame,

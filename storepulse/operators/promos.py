@@ -18,10 +18,10 @@ MONEY = "decimal(38,2)"
 def receipt_summary(coupons: DataFrame, promos: DataFrame, promo_types: DataFrame,
                     bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
     """One row per receipt header: lines, units, gross value, matched coupons, discount, net value."""
-    heads = bills_head.dropDuplicates(["bill_id"]).select("bill_id", "store_id", "calday", "bill_ts")
+    heads = bills_head.select("bill_id", "store_id", "calday", "bill_ts").repartition("bill_id").distinct()
     lines = (bills_item.select("bill_id", "line_no", "qty", "amount")
              .join(heads.select("bill_id"), "bill_id", "left_semi")
-             .dropDuplicates(["bill_id", "line_no"])
+             .distinct()
              .groupBy("bill_id")
              .agg(F.count("*").alias("lines"), F.sum("qty").alias("units"), F.sum("amount").alias("gross")))
     cpn = (all_coupon_values(coupons, promos, promo_types, bills_head, bills_item)

@@ -28,8 +28,7 @@ def receipts_without_lines(bills_head: DataFrame, bills_item: DataFrame) -> Data
 
 def orphan_receipt_lines(bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
     """Lines whose header never arrived, rolled up per receipt number."""
-    lines = (bills_item.join(bills_head.select("bill_id"), "bill_id", "left_anti")
-             .dropDuplicates(["bill_id", "line_no"]))
+    lines = bills_item.join(bills_head.select("bill_id"), "bill_id", "left_anti").distinct()
     return (lines.groupBy("bill_id")
             .agg(F.count("*").alias("lines"), F.sum("qty").cast("bigint").alias("units"),
                  F.sum("amount").cast("decimal(38,2)").alias("amount"),
