@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from storepulse.functions.dates import DateLike
 from storepulse.operators import baskets, daily, kpis, mart, promos, quality
 from storepulse.operators import coupons as cpn
+from storepulse.plans import marts, warehouse
 from storepulse.schemas import TABLE_ORDER
+from storepulse.session import new_run_dir
 from storepulse.sources.tables import source_tables
 
 # Day used by the single-day jobs when none is given.
@@ -255,3 +257,107 @@ def conversion_outlier_days(spark: SparkSession, source_dir: str, start: DateLik
 
 def store_name_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.store_name_anomalies(source_tables(spark, source_dir).stores)
+
+
+# --- warehouse loads -------------------------------------------------------------------
+# Jobs below write.  ``warehouse_root`` / mart paths default to a fresh folder under
+# the session's shared folder, so a default run never touches existing tables.
+
+DEFAULT_AS_OF = "2021-01-15"
+DEFAULT_MONTH = "2021-01-01"
+DEFAULT_LATE_AS_OF = "2021-03-01"
+DEFAULT_LATE_SINCE = "2021-02-01 00:00:00"
+
+
+def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    t = source_tables(spark, source_dir)
+    return {name: t.get(name) for name in TABLE_ORDER}
+
+
+def warehouse_table_create(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    root = warehouse_root or new_run_dir(spark, "warehouse")
+    return warehouse.create_tables(spark, root, _sources(spark, source_dir))
+
+
+def fact_month_reload(spark: SparkSession, source_dir: str, table: str = "bills_item",
+                      month_start: DateLike = DEFAULT_MONTH, warehouse_root: str | None = None) -> DataFrame:
+    root = warehouse_root or new_run_dir(spark, "warehouse")
+    sources = _sources(spark, source_dir)
+    warehouse.create_tables(spark, root, sources)
+    return warehouse.reload_month(spark, root, table, sources[table], month_start)
+
+
+def dimension_full_reload(spark: SparkSession, source_dir: str, table: str = "stores",
+                          warehouse_root: str | None = None) -> DataFrame:
+    root = warehouse_root or new_run_dir(spark, "warehouse")
+    sources = _sources(spark, source_dir)
+    warehouse.create_tables(spark, root, sources)
+    return warehouse.reload_dimension(spark, root, table, sources[table])
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF,
+                      warehouse_root: str | None = None) -> DataFrame:
+    root = warehouse_root or new_run_dir(spark, "warehouse")
+    return warehouse.refresh(spark, root, _sources(spark, source_dir), as_of)
+
+
+def late_rows_month_merge(spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_LATE_AS_OF,
+                          since: str = DEFAULT_LATE_SINCE, warehouse_root: str | None = None) -> DataFrame:
+    root = warehouse_root or new_run_dir(spark, "warehouse")
+    return warehouse.merge_late_months(spark, root, _sources(spark, source_dir), as_of, since)
+
+
+def fact_row_validation(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    root = output_root or new_run_dir(spark, "validation")
+    return warehouse.validate_facts(spark, _sources(spark, source_dir), f"{root}/passed", f"{root}/quarantine")
+
+
+# --- stored marts ----------------------------------------------------------------------
+
+def mart_backfill(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None,
+                  mart_path: str | None = None) -> DataFrame:
+    path = mart_path or new_run_dir(spark, "mart") + "/unified"
+    return marts.backfill(spark, source_tables(spark, source_dir), path, start, end)
+
+
+def unified_mart_day_replace(spark: SparkSession, source_dir: str, day: DateLike = DEFAULT_DAY,
+                             mart_path: str | None = None) -> DataFrame:
+    path = mart_path or new_run_dir(spark, "mart") + "/unified"
+    return marts.replace_day(spark, source_tables(spark, source_dir), path, day)
+
+
+def serving_mart_publish(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None,
+                         unified_path: str | None = None, serving_path: str | None = None) -> DataFrame:
+    """Publish ``[start, end]`` to the serving mart; without a unified mart, backfill one first."""
+    run = new_run_dir(spark, "mart")
+    if unified_path is None:
+        unified_path = run + "/unified"
+        marts.backfill(spark, source_tables(spark, source_dir), unified_path, start, end)
+    return marts.publish(spark, unified_path, serving_path or run + "/serving", start, end)
+
+
+def mart_fact_reconciliation(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None,
+                             mart_path: str | None = None) -> DataFrame:
+    """Backfill the range (unless a stored mart is given) and compare its totals with the facts."""
+    t = source_tables(spark, source_dir)
+    if mart_path is None:
+        mart_path = new_run_dir(spark, "mart") + "/unified"
+        marts.backfill(spark, t, mart_path, start, end)
+    return marts.reconcile(marts.read_mart(spark, mart_path, start, end), t, start, end)
+
+
+def nightly_refresh_and_mart(spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF,
+                             start: DateLike = "2021-01-01", end: DateLike = "2021-02-28",
+                             warehouse_root: str | None = None, mart_root: str | None = None) -> DataFrame:
+    """Refresh the warehouse for ``as_of``, then rebuild, store and publish the mart for ``[start, end]``.
+
+    The mart reads the warehouse tables, not the extracts; it starts only
+    after every load of the refresh has succeeded.
+    """
+    run = new_run_dir(spark, "nightly")
+    root = warehouse_root or run + "/warehouse"
+    mroot = mart_root or run + "/mart"
+    warehouse.refresh(spark, root, _sources(spark, source_dir), as_of).collect()
+    stored = warehouse.warehouse_tables(spark, root)
+    marts.backfill(spark, stored, mroot + "/unified", start, end)
+    return marts.publish(spark, mroot + "/unified", mroot + "/serving", start, end)
