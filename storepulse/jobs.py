@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.functions.dates import DateLike
-from storepulse.operators import baskets, daily, kpis, mart, promos, quality
+from storepulse.operators import approx, baskets, daily, kpis, mart, promos, quality
 from storepulse.operators import coupons as cpn
 from storepulse.plans import marts, warehouse
 from storepulse.schemas import TABLE_ORDER
@@ -361,3 +361,25 @@ def nightly_refresh_and_mart(spark: SparkSession, source_dir: str, as_of: DateLi
     stored = warehouse.warehouse_tables(spark, root)
     marts.backfill(spark, stored, mroot + "/unified", start, end)
     return marts.publish(spark, mroot + "/unified", mroot + "/serving", start, end)
+
+
+# --- approximate aggregates ---------------------------------------------------------------
+
+def approx_daily_store_bills(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
+    return approx.approx_daily_store_bills(source_tables(spark, source_dir).bills_head, start, end)
+
+
+def approx_distinct_products_per_store(spark: SparkSession, source_dir: str, start: DateLike = None,
+                                       end: DateLike = None):
+    t = source_tables(spark, source_dir)
+    return approx.approx_distinct_products_per_store(t.bills_head, t.bills_item, start, end)
+
+
+def approx_receipt_value_quantiles(spark: SparkSession, source_dir: str, start: DateLike = None,
+                                   end: DateLike = None):
+    t = source_tables(spark, source_dir)
+    return approx.approx_receipt_value_quantiles(t.bills_head, t.bills_item, start, end)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_products(source_tables(spark, source_dir).bills_item)
