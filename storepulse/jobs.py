@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.functions.dates import DateLike
-from storepulse.operators import approx, baskets, daily, kpis, mart, promos, quality
+from storepulse.operators import approx, baskets, daily, kpis, mart, models, promos, quality, scoring
 from storepulse.operators import coupons as cpn
 from storepulse.plans import marts, warehouse
 from storepulse.schemas import TABLE_ORDER
@@ -383,3 +383,30 @@ def approx_receipt_value_quantiles(spark: SparkSession, source_dir: str, start:
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_top_products(source_tables(spark, source_dir).bills_item)
+
+
+# --- models and scores ---------------------------------------------------------------------
+
+def store_segments(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None,
+                   k: int = 4) -> DataFrame:
+    return models.store_segments(_mart(spark, source_dir, start, end), k)
+
+
+def daily_visitor_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    daily_visits = daily.daily_store_traffic(source_tables(spark, source_dir).traffic)
+    return models.seasonal_forecast(daily_visits, "visitors")
+
+
+def store_turnover_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = source_tables(spark, source_dir)
+    return models.seasonal_forecast(daily.daily_store_sales(t.bills_head, t.bills_item), "turnover")
+
+
+def coupon_misuse_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = source_tables(spark, source_dir)
+    return scoring.coupon_misuse_scoring(t.coupons, t.bills_head, t.bills_item, t.promos, t.promo_types)
+
+
+def promo_uplift_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = source_tables(spark, source_dir)
+    return scoring.promo_uplift_estimate(t.promos, t.coupons, t.bills_head, t.bills_item, t.promo_types)
