@@ -61,10 +61,3 @@ def sql_bounds(start: DateLike, end: DateLike) -> dict:
     """Render optional bounds as DATE literals for SQL text."""
     lo, hi = to_date(start), to_date(end)
     return {"start": (lo.isoformat() if lo else SQL_MIN_DATE), "end": (hi.isoformat() if hi else SQL_MAX_DATE)}
-
-
-def date_series(spark, start: DateLike, end: DateLike):
-    """One row per date of ``[start, end]`` (column ``d``); empty when start > end."""
-    lo, hi = to_date(start), to_date(end)
-    df = spark.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("d"))
-    return df.where(F.lit(lo <= hi))

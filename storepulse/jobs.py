@@ -66,6 +66,11 @@ def store_kpi_report(spark: SparkSession, source_dir: str, from_dttm=None, to_dt
     return kpis.store_kpi_report(_mart(spark, source_dir), from_dttm, to_dttm)
 
 
+def store_kpi_report_labelled(spark: SparkSession, source_dir: str, from_dttm=None, to_dttm=None) -> DataFrame:
+    """The store report with the dashboard's column labels."""
+    return kpis.with_report_labels(store_kpi_report(spark, source_dir, from_dttm, to_dttm))
+
+
 def store_daily_kpis(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
     return kpis.store_daily_kpis(_mart(spark, source_dir, start, end))
 

@@ -66,8 +66,7 @@ def value_coupons(coupons: DataFrame, heads: DataFrame, promos: DataFrame, promo
 def all_coupon_values(coupons: DataFrame, promos: DataFrame, promo_types: DataFrame,
                       bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
     """Every distinct redemption valued against all receipt headers, with the match flags."""
-    heads = (bills_head.select("bill_id", "store_id", F.col("calday").alias("mart_date"))
-             .repartition("bill_id").distinct())
+    heads = bills_head.select("bill_id", "store_id", F.col("calday").alias("mart_date")).distinct()
     couponed = bills_item.join(coupons.select("bill_id", "product_id"), ["bill_id", "product_id"], "left_semi")
     return value_coupons(coupons, heads, promos, promo_types, line_prices(couponed))
 

@@ -51,11 +51,11 @@ def daily_store_bills(bills_head: DataFrame, bills_item: DataFrame,
 def daily_store_traffic(traffic: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Visitors, usable readings and counters per day and store.
 
-    Readings are spread by (date, store) once; de-duplication and both
-    aggregation steps then run inside those partitions.  Per store-day groups
-    hold at most hours x counters rows, so no key can be hot.
+    De-duplication and the per-counter step aggregate partially inside each
+    task before shuffling, so a store or day with a great many readings never
+    gathers its raw rows in one task.
     """
-    per_counter = (distinct_traffic(traffic.repartition("date", "store_id"), start, end)
+    per_counter = (distinct_traffic(traffic, start, end)
                    .groupBy("date", "store_id", "counter_id")
                    .agg(F.sum("visitors").alias("visitors"), F.count("visitors").alias("readings")))
     return (per_counter.groupBy(F.col("date").alias("mart_date"), "store_id")

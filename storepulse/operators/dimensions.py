@@ -29,7 +29,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 def promo_kinds(promos: DataFrame, promo_types: DataFrame) -> DataFrame:
     """``promo_id, product_id, discount_value, promo_kind`` (kind null when the type is unknown)."""
-    types = promo_types.select("promo_type_id", "promo_kind").dropDuplicates(["promo_type_id"])
+    types = promo_types.select("promo_type_id", "promo_kind").distinct()
     return (promos.select("promo_id", "promo_type_id", "product_id", "discount_value")
             .join(broadcast_if_small(types), "promo_type_id", "left")
             .drop("promo_type_id"))
@@ -37,7 +37,7 @@ def promo_kinds(promos: DataFrame, promo_types: DataFrame) -> DataFrame:
 
 def with_store_attrs(df: DataFrame, stores: DataFrame, *cols: str) -> DataFrame:
     """Left-join store attributes by ``store_id``; unknown codes get nulls."""
-    dim = stores.select("store_id", *cols).dropDuplicates(["store_id"])
+    dim = stores.select("store_id", *cols).distinct()
     return df.join(broadcast_if_small(dim), "store_id", "left")
 
 

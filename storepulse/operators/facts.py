@@ -6,13 +6,17 @@ Source extracts repeat some rows verbatim.  Receipt headers repeat whole rows
 their key.  Coupons and counter readings have no such key and are reduced on
 all columns.
 
-Everything receipt-shaped is keyed by ``bill_id``: receipts are spread by
-``bill_id`` once, lines join them on ``bill_id`` (either broadcasting a small
-receipt set and filtering lines map-side, or shuffling lines by ``bill_id``),
-and the de-duplication and per-receipt roll-ups that follow reuse that
-partitioning without another exchange.  ``distinct()`` over whole rows is used
-rather than ``dropDuplicates(key)``: both are exact here, and grouping on all
-columns keeps Spark on its hash aggregate instead of a sort-based one.
+Everything receipt-shaped is keyed by ``bill_id``: lines join receipts on
+``bill_id`` (either broadcasting a small receipt set and filtering lines
+map-side, or shuffling both by ``bill_id``), and the de-duplication and
+per-receipt roll-ups that follow reuse that partitioning without another
+exchange.  Receipt headers are de-duplicated with map-side partial
+aggregation before any shuffle, so even a header copied a great many times
+is collapsed inside each task.  A receipt with a very large number of lines
+is a skewed join key; adaptive execution splits it.  ``distinct()`` over whole
+rows is used rather than ``dropDuplicates(key)``: both are exact here, and
+grouping on all columns keeps Spark on its hash aggregate instead of a
+sort-based one.
 """
 
 from __future__ import annotations
@@ -38,7 +42,6 @@ def receipts(bills_head: DataFrame, start: DateLike = None, end: DateLike = None
     return (bills_head
             .where(in_range(F.col("calday"), start, end) & F.col("store_id").isNotNull())
             .select("bill_id", "store_id", F.col("calday").alias("mart_date"))
-            .repartition("bill_id")
             .distinct())
 
 
@@ -68,7 +71,7 @@ def distinct_coupons(coupons: DataFrame) -> DataFrame:
 
 
 def distinct_traffic(traffic: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
-    """Counter readings dated in range, each identical reading once."""
+    """Counter readings dated in range, each identical reading once (copies collapse map-side)."""
     return traffic.where(in_range(F.col("date"), start, end)).dropDuplicates()
 
 

@@ -47,7 +47,7 @@ def build_mart(bills_head: DataFrame, bills_item: DataFrame, coupons: DataFrame,
     cpn = (matched_coupons(coupons, promos, promo_types, bills_head, bills_item, start, end,
                            receipts_df=r, lines_df=lines)
            .groupBy(*KEYS).agg(F.count("*").alias("n"), F.sum("coupon_value").alias("d")))
-    trf = (distinct_traffic(traffic.repartition("date", "store_id"), start, end)
+    trf = (distinct_traffic(traffic, start, end)
            .groupBy(F.col("date").alias("mart_date"), "store_id")
            .agg(F.sum("visitors").alias("v")))
     parts = (sales.selectExpr(*KEYS, *_measures(turnover="t", items_sold="q"))

@@ -74,7 +74,8 @@ def store_segments(mart: DataFrame, k: int = 4, seed: int = 7, max_rounds: int =
     store farthest from its current mean).
     """
     shared_dir(mart.sparkSession)
-    z = standardise(store_features(mart)).checkpoint(eager=True)
+    # One row per store: materialised once, every later pass reads this copy.
+    z = standardise(store_features(mart).checkpoint(eager=True))
     n = z.count()
     if n == 0:
         return z.select("store_id", *Z, F.lit(None).cast("int").alias("segment"),

@@ -18,7 +18,7 @@ MONEY = "decimal(38,2)"
 def receipt_summary(coupons: DataFrame, promos: DataFrame, promo_types: DataFrame,
                     bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
     """One row per receipt header: lines, units, gross value, matched coupons, discount, net value."""
-    heads = bills_head.select("bill_id", "store_id", "calday", "bill_ts").repartition("bill_id").distinct()
+    heads = bills_head.select("bill_id", "store_id", "calday", "bill_ts").distinct()
     lines = (bills_item.select("bill_id", "line_no", "qty", "amount")
              .join(heads.select("bill_id"), "bill_id", "left_semi")
              .distinct()

@@ -16,6 +16,7 @@ from storepulse.functions.dates import DateLike, in_range, month_start
 from storepulse.functions.stats import exact_median, sql_exact_median
 from storepulse.functions.text import is_nfc, nfc, squeeze_spaces
 from storepulse.schemas import TABLE_ORDER
+from storepulse.session import shared_dir
 from storepulse.operators.facts import distinct_receipts, distinct_traffic
 
 
@@ -139,11 +140,13 @@ def traffic_glitch_readings(traffic: DataFrame, min_visitors: int = 1000, factor
 
 def conversion_outlier_days(mart: DataFrame, min_days: int = 7, threshold: float = 5.0) -> DataFrame:
     """Store-days whose conversion is more than ``threshold`` MADs from the store's median."""
+    shared_dir(mart.sparkSession)
     days = (mart.where(F.col("visitors") > 0)
             .select("mart_date", "store_id", "bills", "visitors",
                     ((F.col("bills") * 100).cast("double") / F.col("visitors")).alias("conversion")))
     counts = days.groupBy("store_id").agg(F.count("*").alias("_days")).where(F.col("_days") >= min_days)
-    days = days.join(counts.select("store_id"), "store_id")
+    # The store-day rows are read four times below; materialise them once (one row per store and day).
+    days = days.join(counts.select("store_id"), "store_id").checkpoint(eager=True)
     med = exact_median(days, ["store_id"], "conversion", "store_median")
     dev = (days.join(med, "store_id")
            .withColumn("_dev", F.abs(F.col("conversion") - F.col("store_median"))))

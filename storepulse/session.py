@@ -14,6 +14,8 @@ TUNED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even when the split costs one more (partially aggregated) shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     # Joins keyed by (bill_id, product_id) may reuse a bill_id partitioning.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",

@@ -38,3 +38,17 @@ class SourceTables:
 def source_tables(spark: SparkSession, base_dir: str) -> SourceTables:
     """Bind the seven Parquet extracts found in ``base_dir``."""
     return SourceTables(**{name: read_parquet_table(spark, base_dir, name) for name in SPECS})
+
+
+def bound_sources(spark: SparkSession, suffix: str = "_ext") -> dict[str, DataFrame]:
+    """The seven sources as registered under ``<table><suffix>`` (views over CSV, JDBC, ...).
+
+    Loads are table-agnostic: each target reads the relation named after it,
+    cast to its fixed schema, so any reader can stand behind the name.
+    """
+    from pyspark.sql import functions as F
+    out = {}
+    for name, spec in SPECS.items():
+        df = spark.table(f"{name}{suffix}")
+        out[name] = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    return out

@@ -73,6 +73,8 @@ def sql_rows(con, sql: str) -> list:
 
 def assert_same_rows(df, con, sql: str) -> None:
     got, want = rows_of(df), sql_rows(con, sql)
-    missing = [r for r in want if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(want)][:5]
-    assert got == want, f"{len(got)} vs {len(want)} rows; spark only {extra}; sql only {missing}"
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:5]
+        extra = [r for r in got if r not in want_set][:5]
+        raise AssertionError(f"{len(got)} vs {len(want)} rows; spark only {extra}; sql only {missing}")
