@@ -104,7 +104,11 @@ def matched_coupons(coupons: DataFrame, promos: DataFrame, promo_types: DataFram
     """
     r = receipts_df if receipts_df is not None else receipts(bills_head, start, end)
     lines = lines_df if lines_df is not None else store_lines(bills_item, r)
-    return (value_coupons(coupons, r, promos, promo_types, line_prices(lines), how="inner")
+    # Only (receipt, product) pairs that some coupon names need a price; the semi
+    # join runs on the lines' bill_id partitioning, before the price aggregation.
+    named = coupons.select("bill_id", "product_id")
+    priced = lines.join(named, ["bill_id", "product_id"], "left_semi")
+    return (value_coupons(coupons, r, promos, promo_types, line_prices(priced), how="inner")
             .where(F.col("matched")))
 
 
