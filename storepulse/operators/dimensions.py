@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-_verdicts: dict[tuple, bool] = {}
+_size_checks: dict[tuple, bool] = {}
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -18,13 +18,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
     Above the limit the join falls back to Spark's own choice (sort-merge, or
     a broadcast chosen by adaptive execution from runtime sizes).  The check
-    reads at most ``max_rows + 1`` rows and its verdict is remembered per plan,
+    reads at most ``max_rows + 1`` rows and its outcome is remembered per plan,
     so a dimension is counted once per session, not once per job.
     """
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in _verdicts:
-        _verdicts[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _verdicts[key] else df
+    if key not in _size_checks:
+        _size_checks[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _size_checks[key] else df
 
 
 def promo_kinds(promos: DataFrame, promo_types: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def store_features(mart: DataFrame) -> DataFrame:
     """Unrounded store KPIs from range sums; stores with any undefined KPI are left out."""
     sums = mart.groupBy("store_id").agg(*[F.sum(c).alias(c) for c in
                                           ("turnover", "items_sold", "bills", "visitors", "promo_items")])
-    d = lambda num, den: F.try_divide(num.cast("double"), den.cast("double"))
+    def d(num, den):
+        return F.try_divide(num.cast("double"), den.cast("double"))
     feats = sums.select(
         "store_id",
         d(F.col("turnover"), F.col("bills")).alias("avg_bill"),
@@ -144,7 +145,7 @@ def seasonal_forecast(daily: DataFrame, value: str, train: tuple = TRAIN, horizo
 
 def weekday_baseline(daily: DataFrame, value: str, train: tuple = TRAIN, horizon: tuple = HORIZON,
                      min_days: int = 28) -> DataFrame:
-    """Reference forecast: the store's mean on the same weekday over the last four training weeks."""
+    """Comparison forecast: the store's mean on the same weekday over the last four training weeks."""
     t0, t1 = to_date(train[0]), to_date(train[1])
     h0, h1 = to_date(horizon[0]), to_date(horizon[1])
     rows = (daily.where((F.col("mart_date") >= F.lit(t0)) & (F.col("mart_date") <= F.lit(t1))

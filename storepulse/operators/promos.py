@@ -39,15 +39,11 @@ def receipt_summary(coupons: DataFrame, promos: DataFrame, promo_types: DataFram
                     (gross - disc).cast(MONEY).alias("net_amount")))
 
 
-def _matched(coupons, promos, promo_types, bills_head, bills_item, start, end) -> DataFrame:
-    return matched_coupons(coupons, promos, promo_types, bills_head, bills_item, start, end)
-
-
 def promo_performance(coupons: DataFrame, promos: DataFrame, promo_types: DataFrame,
                       bills_head: DataFrame, bills_item: DataFrame,
                       start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Per promotion: matched redemptions, discount, receipts and stores reached."""
-    m = _matched(coupons, promos, promo_types, bills_head, bills_item, start, end)
+    m = matched_coupons(coupons, promos, promo_types, bills_head, bills_item, start, end)
     per = (m.groupBy("promo_id")
            .agg(F.count("*").alias("coupons"), F.sum("coupon_value").cast(MONEY).alias("coupon_discount"),
                 F.countDistinct("bill_id").alias("receipts"), F.countDistinct("store_id").alias("stores")))
@@ -62,7 +58,7 @@ def promo_kind_daily(coupons: DataFrame, promos: DataFrame, promo_types: DataFra
                      bills_head: DataFrame, bills_item: DataFrame,
                      start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Matched redemptions and discount per day and promotion kind."""
-    m = _matched(coupons, promos, promo_types, bills_head, bills_item, start, end)
+    m = matched_coupons(coupons, promos, promo_types, bills_head, bills_item, start, end)
     return (m.groupBy("mart_date", "promo_kind")
             .agg(F.count("*").alias("coupons"), F.sum("coupon_value").cast(MONEY).alias("coupon_discount"),
                  F.countDistinct("promo_id").alias("promos")))
@@ -72,7 +68,7 @@ def store_promo_redemptions(coupons: DataFrame, promos: DataFrame, promo_types:
                             bills_head: DataFrame, bills_item: DataFrame,
                             start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Matched redemptions per store and promotion, with the promotion's share of the store's coupons."""
-    m = _matched(coupons, promos, promo_types, bills_head, bills_item, start, end)
+    m = matched_coupons(coupons, promos, promo_types, bills_head, bills_item, start, end)
     pairs = (m.groupBy("store_id", "promo_id")
              .agg(F.count("*").alias("coupons"), F.sum("coupon_value").cast(MONEY).alias("coupon_discount"),
                   F.countDistinct("mart_date").alias("days")))
@@ -104,7 +100,7 @@ def promo_product_coupon_rate(coupons: DataFrame, promos: DataFrame, promo_types
     sold = (store_lines(bills_item.join(products, "product_id", "left_semi"), receipts(bills_head, start, end))
             .groupBy("product_id", "bill_id").agg(F.sum("qty").alias("q"))
             .groupBy("product_id").agg(F.sum("q").alias("units_sold"), F.count("*").alias("receipts")))
-    couponed = (_matched(coupons, promos, promo_types, bills_head, bills_item, start, end)
+    couponed = (matched_coupons(coupons, promos, promo_types, bills_head, bills_item, start, end)
                 .join(products, "product_id", "left_semi")
                 .groupBy("product_id").agg(F.count("*").alias("coupon_units")))
     both = sold.join(couponed, "product_id", "full")

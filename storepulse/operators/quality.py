@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.dates import DateLike, in_range, month_start
+from storepulse.functions.dates import month_start
 from storepulse.functions.stats import exact_median, sql_exact_median
 from storepulse.functions.text import is_nfc, nfc, squeeze_spaces
 from storepulse.schemas import TABLE_ORDER

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.schemas import SPECS
 
+# What the parser hands back for an empty unquoted field; it is then read as NULL.
+NULL_MARK = "\u0000"
+
 
 def read_csv_table(spark: SparkSession, path: str, name: str, *, delimiter: str = ",",
                    encoding: str = "UTF-8") -> DataFrame:
@@ -13,8 +16,10 @@ def read_csv_table(spark: SparkSession, path: str, name: str, *, delimiter: str
 
     ``FAILFAST`` makes the read raise on a line with the wrong number of
     fields or a value that does not parse as its column's type, so a bad
-    extract never reaches a load.  Empty fields are NULL; quoted text is kept
-    byte for byte (no trimming of leading or trailing white space).
+    extract never reaches a load.  An empty field is NULL while a quoted empty
+    field ``""`` is the empty string; text is kept byte for byte (no trimming).
+    The parser reports an empty unquoted field as ``nullValue``, so a marker
+    that text never holds (NUL) keeps the two cases apart.
     """
     return (spark.read.schema(SPECS[name].schema)
             .option("header", "true")
@@ -25,7 +30,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str, *, delimiter: str
             .option("multiLine", "true")
             .option("mode", "FAILFAST")
             .option("enforceSchema", "false")
-            .option("nullValue", "")
+            .option("nullValue", NULL_MARK)
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
