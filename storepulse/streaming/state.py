@@ -38,10 +38,18 @@ class StateTable:
         self.drop_null_keys = drop_null_keys
         self.columns = self.spec.schema.names
 
-    def read(self) -> DataFrame:
+    def read(self, months: list | None = None) -> DataFrame:
+        """Rows held so far; with ``months``, only those ``load_month`` partitions (None = null date)."""
         if not _exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.spec.schema)
-        return self.spark.read.schema(warehouse_schema(self.name)).parquet(self.path).select(*self.columns)
+        df = self.spark.read.schema(warehouse_schema(self.name)).parquet(self.path)
+        if months is not None:
+            known = [m for m in months if m is not None]
+            cond = F.col(LOAD_MONTH).isin(known) if known else F.lit(False)
+            if any(m is None for m in months):
+                cond = cond | F.col(LOAD_MONTH).isNull()
+            df = df.where(cond)
+        return df.select(*self.columns)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Append the batch's rows not yet held; returns exactly the appended rows."""
@@ -50,7 +58,10 @@ class StateTable:
         if self.drop_null_keys:
             rows = rows.where(key.isNotNull())
         rows = rows.distinct()
-        current = self.read()
+        # Copies of a row share its business date, so only the months the batch
+        # touches (and the null-date partition) can hold them: prune the rest.
+        months = [r["m"] for r in rows.select(F.trunc(key, "month").alias("m")).distinct().collect()]
+        current = self.read(months)
         keys = ROW_KEYS.get(self.name)
         if keys:
             new = rows.join(current.select(*keys).distinct(), keys, "left_anti")
