@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.functions.dates import DateLike
+from storepulse.functions.dates import DateLike, to_date
 from storepulse.operators import approx, baskets, daily, kpis, mart, models, promos, quality, scoring
 from storepulse.operators import coupons as cpn
 from storepulse.plans import marts, warehouse
@@ -66,6 +66,12 @@ def store_kpi_report(spark: SparkSession, source_dir: str, from_dttm=None, to_dt
     return kpis.store_kpi_report(_mart(spark, source_dir), from_dttm, to_dttm)
 
 
+def serving_store_kpi_report(spark: SparkSession, serving_path: str, from_dttm=None, to_dttm=None) -> DataFrame:
+    """The store report read from a published serving mart; the date bounds prune its day partitions."""
+    lo, hi = to_date(from_dttm), to_date(to_dttm)
+    return kpis.store_kpi_report(marts.read_mart(spark, serving_path, lo, hi))
+
+
 def store_kpi_report_labelled(spark: SparkSession, source_dir: str, from_dttm=None, to_dttm=None) -> DataFrame:
     """The store report with the dashboard's column labels."""
     return kpis.with_report_labels(store_kpi_report(spark, source_dir, from_dttm, to_dttm))
