@@ -105,8 +105,9 @@ PERIOD_B = ("2021-02-15", "2021-04-30")
 def period_over_period_store_kpis(spark: SparkSession, source_dir: str,
                                   a_start: DateLike = PERIOD_A[0], a_end: DateLike = PERIOD_A[1],
                                   b_start: DateLike = PERIOD_B[0], b_end: DateLike = PERIOD_B[1]):
-    lo = min(a_start, b_start, key=str)
-    hi = max(a_end, b_end, key=str)
+    starts, ends = [to_date(a_start), to_date(b_start)], [to_date(a_end), to_date(b_end)]
+    lo = None if None in starts else min(starts)
+    hi = None if None in ends else max(ends)
     return kpis.period_over_period_store_kpis(_mart(spark, source_dir, lo, hi), a_start, a_end, b_start, b_end)
 
 

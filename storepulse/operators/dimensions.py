@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Dimensions at or below this many rows are shipped to every task instead of
 # shuffling the fact side.  The count is checked, never assumed.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 100_000
 
 
 _size_checks: dict[tuple, bool] = {}
