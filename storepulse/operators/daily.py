@@ -39,10 +39,15 @@ def daily_store_sales(bills_head: DataFrame, bills_item: DataFrame,
 
 def daily_store_bills(bills_head: DataFrame, bills_item: DataFrame,
                       start: DateLike = None, end: DateLike = None) -> DataFrame:
-    """Receipts per day and store, and how many of them have no line at all."""
-    with_lines = bills_item.select("bill_id").distinct().withColumn("has_lines", F.lit(True))
-    return (receipts(bills_head, start, end)
-            .join(with_lines, "bill_id", "left")
+    """Receipts per day and store, and how many of them have no line at all.
+
+    Line receipt numbers are cut to the range's receipts before they are
+    de-duplicated, so a short range does not shuffle every line.
+    """
+    r = receipts(bills_head, start, end)
+    with_lines = (bills_item.select("bill_id").join(r.select("bill_id"), "bill_id", "left_semi")
+                  .distinct().withColumn("has_lines", F.lit(True)))
+    return (r.join(with_lines, "bill_id", "left")
             .groupBy(*KEYS)
             .agg(F.count("*").alias("bills"),
                  F.count(F.when(F.col("has_lines").isNull(), 1)).alias("bills_without_lines")))
