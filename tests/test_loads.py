@@ -117,3 +117,13 @@ def test_refresh_loads_facts_month_and_dimensions(spark, smoke_dir):
              for r in warehouse.refresh(spark, root, _sources(spark, smoke_dir), "2021-02-17").collect()}
     assert out == again
     assert out["stores"] == (None, 240) and out["bills_head"][0] == d("2021-02-01")
+
+
+def test_loads_read_sources_bound_by_name(spark, smoke_dir):
+    from storepulse.sources.tables import bound_sources, source_tables
+    source_tables(spark, smoke_dir).register_views("_ext")
+    root = fresh_root()
+    sources = bound_sources(spark, "_ext")
+    out = {r.table_name: r.rows_loaded for r in warehouse.refresh(spark, root, sources, "2021-01-20").collect()}
+    direct = source_tables(spark, smoke_dir).bills_head.where("calday >= '2021-01-01' AND calday < '2021-02-01'")
+    assert out["bills_head"] == direct.count() and out["promo_types"] == 2
