@@ -13,9 +13,6 @@ from pyspark.sql import SparkSession
 TUNED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    # Target size of a shuffle partition after coalescing; start with many partitions
-    # (shuffle_partitions) and let adaptive execution merge them to about this size.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the split costs one more (partially aggregated) shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
