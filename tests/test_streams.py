@@ -61,3 +61,20 @@ def test_ingest_writes_each_distinct_row_once(spark, smoke_dir):
                   .groupBy(F.trunc("calday", "month").alias("m")).count().collect()):
             want[(name, r.m)] = r["count"]
     assert out == want
+
+
+def test_late_receipts_land_once_in_side_table(spark, smoke_dir):
+    from storepulse.streaming.jobs import is_late, on_time_sales
+    run = tempfile.mkdtemp(prefix="stream-")
+    heads = read_parquet_table(spark, smoke_dir, "bills_head")
+    items = read_parquet_table(spark, smoke_dir, "bills_item")
+    write_pieces(spark, heads, f"{run}/heads", 2)
+    write_pieces(spark, items, f"{run}/items", 2)
+    args = (f"{run}/heads", f"{run}/items", f"{run}/state", f"{run}/result", f"{run}/late", f"{run}/ck")
+    stream_jobs.receipts_stream_on_time_sales(spark, *args, lateness_days=1)
+    write_pieces(spark, heads, f"{run}/heads", 1)  # every header again
+    out = stream_jobs.receipts_stream_on_time_sales(spark, *args, lateness_days=1)
+    late = spark.read.parquet(f"{run}/late")
+    want = heads.where("store_id IS NOT NULL AND calday IS NOT NULL").where(is_late(1)).select("bill_id").distinct()
+    assert late.count() == late.select("bill_id").distinct().count() == want.count()
+    assert rows_of(out) == rows_of(on_time_sales(heads, items, 1))
