@@ -27,11 +27,18 @@ TUNED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "storepulse", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings above."""
+                  app_name: str = "storepulse", extra: dict | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings above.
+
+    ``checkpoint_dir`` is the shared folder (HDFS, object store) where jobs stage
+    their tables; Spark accepts it only before the session starts.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(TUNED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if checkpoint_dir:
+        conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -41,15 +48,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job-owned tables.
 
-    Taken from ``spark.checkpoint.dir``; when that is unset (a local test
-    session) the SQL warehouse folder is used and registered as checkpoint dir.
+    Taken from ``spark.checkpoint.dir``, else from the context's checkpoint
+    folder.  A session on a local master, where all tasks share one machine, may
+    have neither: it then works beside its SQL warehouse.  On a cluster a missing
+    folder is an error, since executors cannot read each other's disks.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("no shared folder: start the session with spark.checkpoint.dir set, "
+                             "or pass checkpoint_dir to build_session")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

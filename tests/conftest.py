@@ -25,9 +25,7 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="storepulse-tests-")
     extra = {"spark.sql.warehouse.dir": f"{scratch}/warehouse", "spark.driver.memory": "4g"}
-    session = build_session("local[4]", 4, "storepulse-tests", extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+    session = build_session("local[4]", 4, "storepulse-tests", extra, f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
