@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, decontaminate, hashtree, warc
+from storepulse.llm import bpe, decontaminate, hashtree, quality, warc
 from storepulse.session import new_run_dir
 
 
@@ -48,3 +48,21 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document in 40 shards, and its shard when one more is added."""
     return hashtree.shard_documents(read_table(spark, tables_dir, "documents"))
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training: by the remainder of a checksum of its doc_id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def _with_prediction(scored: DataFrame, folds: int, fold: int) -> DataFrame:
+    return scored.select("doc_id", _held_out(folds, fold).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(docs, labels.where(~_held_out(3, 1)))
+    return _with_prediction(quality.score(docs, model), 3, 1)
