@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, decontaminate, hashtree, quality, warc
+from storepulse.llm import bpe, decontaminate, hashtree, language, quality, warc
 from storepulse.session import new_run_dir
 
 
@@ -66,3 +66,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = quality.fit(docs, labels.where(~_held_out(3, 1)))
     return _with_prediction(quality.score(docs, model), 3, 1)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of every document, learned from four fifths of the documents with a known one."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language.fit(docs.where(~_held_out(5, 0)))
+    return language.identify(docs, model).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), F.col("main").alias("lang_pred"), F.col("share").alias("score"))
