@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, decontaminate, hashtree, language, quality, warc
+from storepulse.llm import bpe, decontaminate, hashtree, language, quality, toxicity, warc
 from storepulse.session import new_run_dir
 
 
@@ -74,3 +74,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit(docs.where(~_held_out(5, 0)))
     return language.identify(docs, model).select(
         "doc_id", _held_out(5, 0).alias("held_out"), F.col("main").alias("lang_pred"), F.col("share").alias("score"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.fit(docs, labels.where(~_held_out(5, 0)))
+    return _with_prediction(toxicity.score(docs, model), 5, 0)
