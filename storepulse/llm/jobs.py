@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, decontaminate, hashtree, language, quality, toxicity, warc
+from storepulse.llm import bpe, decontaminate, extract, hashtree, language, quality, toxicity, warc
 from storepulse.session import new_run_dir
 
 
@@ -82,3 +82,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     model = toxicity.fit(docs, labels.where(~_held_out(5, 0)))
     return _with_prediction(toxicity.score(docs, model), 5, 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract.extract_pages(read_table(spark, tables_dir, "pages"))

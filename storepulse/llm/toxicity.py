@@ -151,6 +151,12 @@ def _toxic_terms(rows: list[tuple[int, str]]) -> dict[str, float]:
         odds = math.log((toxic + 0.5) / (n_toxic + 1)) - math.log((clean + 0.5) / (n_clean + 1))
         if log_chance < math.log(0.01 / tried) and odds > 2:
             out[term] = odds
+    # A short beginning says nothing of other words if one much longer term accounts for it (path, pathetic).
+    for term in list(out):
+        word = term.rstrip("$")
+        for n in range(4, len(word)):
+            if n < 0.7 * len(word) and seen[1][term] >= 0.9 * seen[1][word[:n]]:
+                out.pop(word[:n], None)
     return out
 
 
