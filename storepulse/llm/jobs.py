@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, decontaminate, extract, hashtree, language, quality, toxicity, warc
+from storepulse.llm import bpe, decontaminate, extract, hashtree, language, nearcopies, quality, toxicity, warc
 from storepulse.session import new_run_dir
 
 
@@ -87,3 +87,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract.extract_pages(read_table(spark, tables_dir, "pages"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies of every document."""
+    return nearcopies.link_near_copies(read_table(spark, tables_dir, "documents"))
