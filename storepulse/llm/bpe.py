@@ -113,3 +113,17 @@ def digest_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
 
     return map_rows(docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text"), make,
                     "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def encode_checked(docs: DataFrame, rank_file: bytes) -> DataFrame:
+    """Token ids for each row of ``docs`` (doc_id, text), with their number and whether they decode to the text."""
+    def make():
+        coder = load(rank_file)
+
+        def encode(doc_id, text):
+            ids = coder.encode(text)
+            yield doc_id, len(ids), ids, coder.decode_bytes(ids) == (text or "").encode("utf-8")
+        return encode
+
+    return map_rows(docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text"), make,
+                    "doc_id long, n_tokens long, ids array<int>, exact boolean", rows_per_batch=200)

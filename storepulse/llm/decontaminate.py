@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import accumulate
 
 import ahocorasick
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from storepulse.llm.batches import map_rows
+from storepulse.llm.batches import map_rows, text_function
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _KEPT = set(b"0123456789abcdefghijklmnopqrstuvwxyz") | set(range(128, 256))
@@ -40,6 +40,7 @@ def _automaton(items: tuple[tuple[str | None, str], ...], window: int) -> ahocor
             part = words[i:i + window]
             owners.setdefault(f" {' '.join(part)} ", (len(part), set()))[1].add(item_id)
     automaton = ahocorasick.Automaton()
+    automaton.add_word("\n", (0, set()))  # never in normalised text; an automaton without patterns cannot search
     for pattern, found in owners.items():
         automaton.add_word(pattern, found)
     automaton.make_automaton()
@@ -79,6 +80,19 @@ def _scanner(items: tuple, window: int):
     return scan
 
 
+def _blocks(items: DataFrame, block_chars: int) -> list[tuple]:
+    """The items with words, normalised, in blocks of limited length; one empty block if there are none."""
+    blocks, size = [[]], 0
+    for row in items.selectExpr("cast(item_id as string) item_id", "cast(text as string) text").toLocalIterator():
+        if plain := normalised(row.text):
+            if size + len(plain) > block_chars and blocks[-1]:
+                blocks.append([])
+                size = 0
+            blocks[-1].append((row.item_id, plain))
+            size += len(plain)
+    return list(map(tuple, blocks))
+
+
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, block_chars: int = 250_000) -> DataFrame:
     """Where passages of ``items`` (item_id, text) occur in ``docs`` (doc_id, text).
 
@@ -94,17 +108,16 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, block_cha
     out = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text", "0L n_words",
                           f"cast(array() as {HITS}) hits", "cast(array() as array<string>) item_ids")
     schema = f"doc_id long, text string, n_words long, hits {HITS}, item_ids array<string>"
-    block, size = [], 0
-    blocks = [block]
-    for row in items.selectExpr("cast(item_id as string) item_id", "cast(text as string) text").toLocalIterator():
-        plain = normalised(row.text)
-        if not plain:
-            continue
-        if size + len(plain) > block_chars and block:
-            block, size = [], 0
-            blocks.append(block)
-        block.append((row.item_id, plain))
-        size += len(plain)
-    for block in map(tuple, blocks):
+    for block in _blocks(items, block_chars):
         out = map_rows(out, lambda block=block: _scanner(block, window), schema)
     return out
+
+
+def holds_passage(items: DataFrame, text: Column, window: int = 10, block_chars: int = 250_000) -> Column:
+    """Whether a text holds any passage of ``items``, as ``find_passages`` finds them."""
+    def finder(block):
+        automaton = _automaton(block, window)
+        return lambda t: any(True for _ in automaton.iter(normalised(t) or " "))
+
+    return reduce(Column.__or__, [text_function(lambda block=block: finder(block), "boolean")(text)
+                                  for block in _blocks(items, block_chars)])

@@ -55,9 +55,9 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
-def _with_prediction(scored: DataFrame, folds: int, fold: int) -> DataFrame:
-    return scored.select("doc_id", _held_out(folds, fold).alias("held_out"), "score",
-                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+def _with_prediction(docs: DataFrame, score: Column, folds: int, fold: int) -> DataFrame:
+    return (docs.select("doc_id", _held_out(folds, fold).alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = quality.fit(docs, labels.where(~_held_out(3, 1)))
-    return _with_prediction(quality.score(docs, model), 3, 1)
+    return _with_prediction(docs, quality.score(model, F.col("text")), 3, 1)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     model = toxicity.fit(docs, labels.where(~_held_out(5, 0)))
-    return _with_prediction(toxicity.score(docs, model), 5, 0)
+    return _with_prediction(docs, toxicity.score(model, F.col("text")), 5, 0)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

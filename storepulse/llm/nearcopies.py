@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.batches import map_rows
+from storepulse.llm.batches import broadcast_if_small, map_rows
 from storepulse.llm.components import connected_components
 from storepulse.session import new_run_dir
 
@@ -26,7 +26,6 @@ BAND_RATIO = 1.7   # sizes in one band differ by this factor at most; it gives a
 SPARE = 1.25       # blocks for each possible difference: what is spare tells chance from similarity
 FALLBACK = 63      # band number of single shingles, for sets that leave too many blocks empty
 CROWDED = 8        # documents on a block from which on it is not expanded into all pairs at once
-BROADCAST_ROWS = 1_000_000  # of one or two numbers each: at most some 30 MB
 
 _PRIME = 0x9E3779B97F4A7C55
 _BYTES = np.random.RandomState(17).randint(1, 1 << 62, 256).astype(np.uint64)
@@ -103,18 +102,13 @@ def _keys(values: np.ndarray, band: int) -> np.ndarray:
     return np.unique((_mix(values + np.uint64(band)) & ~np.uint64(63)) | np.uint64(band)).view(np.int64)
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it is small; else Spark joins it by shuffle."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _verified(pairs: DataFrame, docs: DataFrame, folder: str, length: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingles are similar enough."""
     spark = docs.sparkSession
     pairs.distinct().write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     pairs.selectExpr("explode(array(a, b)) AS doc_id").distinct().write.parquet(f"{folder}/ids")
-    sets = map_rows(docs.join(_small(spark.read.parquet(f"{folder}/ids")), "doc_id", "left_semi"),
+    sets = map_rows(docs.join(broadcast_if_small(spark.read.parquet(f"{folder}/ids")), "doc_id", "left_semi"),
                     lambda: lambda doc_id, text: [(doc_id, shingles(text, length).view(np.int64))],
                     "doc_id long, shingles array<long>", rows_per_batch=200)
     sets.write.parquet(f"{folder}/sets")
@@ -153,7 +147,7 @@ def link_near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> Dat
     members = stored(digests.join(repeated, "digest", "left")
                      .select("doc_id", F.coalesce("first", "doc_id").alias("first")), "members")
     copies = members.where("doc_id <> first").select("doc_id").distinct()
-    distinct = docs.join(_small(stored(copies, "copies")), "doc_id", "left_anti")
+    distinct = docs.join(broadcast_if_small(stored(copies, "copies")), "doc_id", "left_anti")
 
     def sketch(doc_id, text):
         hashes = shingles(text, length)
@@ -167,7 +161,7 @@ def link_near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> Dat
                    .where("a < b"), "keys")
 
     # All documents on keys that more than two share.
-    several = _small(stored(found.where("n > 2").select("key", "n", F.col("a").alias("first")), "several"))
+    several = broadcast_if_small(stored(found.where("n > 2").select("key", "n", F.col("a").alias("first")), "several"))
     rows = stored(bands.select("doc_id", "band", "spare", F.explode("keys").alias("key")).join(several, "key"), "rows")
     crowds = (rows.where(F.col("n") > CROWDED).groupBy("doc_id", "band").agg(F.count(F.lit(1)).alias("crowds")))
     spares = bands.select("doc_id", "band", "spare").join(crowds, ["doc_id", "band"], "left").na.fill(0, ["crowds"])

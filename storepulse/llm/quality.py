@@ -16,9 +16,9 @@ from functools import lru_cache
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from storepulse.llm.batches import map_rows
+from storepulse.llm.batches import text_function
 from storepulse.llm.samples import fit_logistic, labelled_texts, logistic
 
 BLOCK_BYTES = 1024
@@ -90,12 +90,10 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> QualityMod
     return QualityModel(good, bad, tuple(map(float, weights)), tuple(map(float, means)))
 
 
-def score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """(doc_id, score) for each row of ``docs`` (doc_id, text), from whole texts; null is an empty text."""
+def score(model: QualityModel, text: Column) -> Column:
+    """The probability that a text is good, from the whole text; null is an empty text."""
     def make():
         weights, means = np.array(model.weights), np.array(model.means)
-        return lambda doc_id, text: [
-            (doc_id, logistic(weights, np.array(_features(model.good, model.bad, text or "")) - means))]
+        return lambda t: logistic(weights, np.array(_features(model.good, model.bad, t)) - means)
 
-    return map_rows(docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text"), make,
-                    "doc_id long, score double")
+    return text_function(make, "double")(text)

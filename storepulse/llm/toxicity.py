@@ -17,9 +17,9 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from storepulse.llm.batches import map_rows
+from storepulse.llm.batches import text_function
 from storepulse.llm.ngrams import count_triples
 from storepulse.llm.samples import fit_logistic, labelled_texts, logistic
 
@@ -186,11 +186,10 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> ToxicityMo
     return ToxicityModel(terms, log_letters, tuple(map(float, weights)))
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(doc_id, score) for each row of ``docs`` (doc_id, text), from whole texts; null is an empty text."""
+def score(model: ToxicityModel, text: Column) -> Column:
+    """The probability that a text is toxic, from the whole text; null is an empty text."""
     def make():
         reader, weights = Reader(model.terms, model.log_letters), np.array(model.weights)
-        return lambda doc_id, text: [(doc_id, logistic(weights, reader.features(text or "")))]
+        return lambda t: logistic(weights, reader.features(t))
 
-    return map_rows(docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text"), make,
-                    "doc_id long, score double")
+    return text_function(make, "double")(text)
