@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, decontaminate, extract, hashtree, language, nearcopies, quality, toxicity, warc
+from storepulse.llm import bpe, decontaminate, extract, fingerprint, hashtree, language, nearcopies, quality, toxicity, warc
 from storepulse.session import new_run_dir
 
 
@@ -92,3 +92,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies of every document."""
     return nearcopies.link_near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and how it bears an edit of a third of the text."""
+    return fingerprint.fingerprint_with_edits(read_table(spark, tables_dir, "documents"))
