@@ -102,7 +102,7 @@ def _keys(values: np.ndarray, band: int) -> np.ndarray:
     return np.unique((_mix(values + np.uint64(band)) & ~np.uint64(63)) | np.uint64(band)).view(np.int64)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, folder: str, length: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, folder: str, length: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingles are similar enough."""
     spark = docs.sparkSession
     pairs.distinct().write.parquet(f"{folder}/pairs")
@@ -119,6 +119,23 @@ def _verified(pairs: DataFrame, docs: DataFrame, folder: str, length: int, perce
             .where(F.expr(f"100L * common >= {percent}L * (size(x) + size(y) - common)")).select("a", "b"))
 
 
+def _rarest_shingles(docs: DataFrame, stored, length: int, similarity: float) -> DataFrame:
+    """(key, doc_id, size, place): enough of the rarest shingles of each document that similar ones share one of them.
+
+    A passage that many documents hold is left out unless it makes up most of the document.
+    """
+    sets = map_rows(docs, lambda: lambda doc_id, text: [(doc_id, shingles(text, length).view(np.int64))],
+                    "doc_id long, keys array<long>", rows_per_batch=200)
+    each = stored(sets.select("doc_id", F.size("keys").alias("size"), F.explode("keys").alias("key")), "shingles")
+    shared = stored(each.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"), "shared")
+    # Shingles of one document only come first, but lead to no other.
+    return (each.join(shared, "key")
+            .withColumn("place", F.expr("size - count(*) OVER (PARTITION BY doc_id) + row_number() OVER "
+                                        "(PARTITION BY doc_id ORDER BY holders, key)"))
+            .where(F.expr(f"place <= size - ceil({similarity}D * size - 1e-9D) + 1"))
+            .select("key", "doc_id", "size", "place"))
+
+
 def link_near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -130,8 +147,9 @@ def link_near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> Dat
     No link between different texts is lost, however many documents share a passage or
     are copies of each other.  Equal texts are one document in all steps.  Blocks that
     more than ``CROWDED`` documents have are ignored for documents that must share others
-    too with anything similar.  The rest meets the first document of each block, and only
-    those that this leaves in different components are compared with each other.
+    too with anything similar.  The rest meets on its rarest shingles.  Where many share
+    one, each is compared with the first and the last of them, and then only those with
+    each other that this leaves in different components.
     """
     spark, similarity = docs.sparkSession, percent / 100
     folder = new_run_dir(spark, "near-copies")
@@ -161,7 +179,7 @@ def link_near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> Dat
                    .where("a < b"), "keys")
 
     # All documents on keys that more than two share.
-    several = broadcast_if_small(stored(found.where("n > 2").select("key", "n", F.col("a").alias("first")), "several"))
+    several = broadcast_if_small(stored(found.where("n > 2").select("key", "n"), "several"))
     rows = stored(bands.select("doc_id", "band", "spare", F.explode("keys").alias("key")).join(several, "key"), "rows")
     crowds = (rows.where(F.col("n") > CROWDED).groupBy("doc_id", "band").agg(F.count(F.lit(1)).alias("crowds")))
     spares = bands.select("doc_id", "band", "spare").join(crowds, ["doc_id", "band"], "left").na.fill(0, ["crowds"])
@@ -174,25 +192,35 @@ def link_near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> Dat
                            F.col("crowds").alias(f"crowds_{s}")) for s in "ab"]
     likely = (agreeing.join(sides[0], ["a", "band"]).join(sides[1], ["b", "band"])
               .where("agree + least(crowds_a, crowds_b) >= greatest(spare_a, spare_b)").select("a", "b"))
-    # Crowded keys, for documents that might share nothing else with a similar one.
-    crowded = stored(rows.where(F.col("n") > CROWDED).join(crowds, ["doc_id", "band"]).where("crowds >= spare")
-                     .select("key", "first", "doc_id"), "crowded")
-    firsts = crowded.groupBy("key").agg(F.min("doc_id").alias("a"))
-    to_first = (crowded.join(stored(firsts, "firsts"), "key").where("a < doc_id")
-                .select("a", F.col("doc_id").alias("b")))
-    links = stored(_verified(likely.union(to_first), distinct, f"{folder}/1", length, percent), "links-1")
+    # Documents that may share nothing but crowded blocks with a similar one meet on their rarest shingles.
+    crowded = stored(spares.where("crowds >= spare").select("doc_id").distinct(), "crowded")
+    rare = stored(_rarest_shingles(distinct.join(broadcast_if_small(crowded), "doc_id", "left_semi"), stored,
+                                   length, similarity), "rare")
+    meeting = stored(rare.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"),
+                                             F.max("doc_id").alias("high")).where("n > 1"), "meeting")
+    rare = stored(rare.join(meeting, "key"), "rare-meeting")
+    # The first shingle that two sets share leaves room for the rest of what they must have in common.
+    alike = ("x.doc_id < y.doc_id AND 1 + least(x.size - x.place, y.size - y.place) >= "
+             f"{percent}D / {100 + percent} * (x.size + y.size) - 1e-6D")
+    ends = [F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")]
+    groups = rare.where(F.col("n") <= CROWDED)
+    within = groups.alias("x").join(groups.alias("y"), "key").where(alike).select(*ends)
+    crowds_of = rare.where(F.col("n") > CROWDED)
+    to_ends = (crowds_of.select(F.explode(F.array("low", "high")).alias("end"), "doc_id").where("end <> doc_id")
+               .select(F.least("end", "doc_id").alias("a"), F.greatest("end", "doc_id").alias("b")))
+    links = stored(_linked(likely.union(within).union(to_ends), distinct, f"{folder}/1", length, percent), "links-1")
     labels = connected_components(links)
-    # What crowds hold in more than one component.
-    placed = (crowded.join(labels, crowded.doc_id == labels.id, "left")
-              .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    open_keys = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("key"))
-    apart = stored(placed.join(open_keys, "key", "left_semi"), "apart")
+    # What crowds still hold in more than one component.
+    placed = (crowds_of.join(labels, crowds_of.doc_id == labels.id, "left")
+              .select("key", "doc_id", "size", "place", F.coalesce("component", "doc_id").alias("component")))
+    open_keys = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                 .where("least < most").select("key"))
+    apart = placed.join(open_keys, "key", "left_semi")
+    apart = stored(apart, "apart")
     if apart.limit(1).count():
         across = (apart.alias("x").join(apart.alias("y"), "key")
-                  .where("x.doc_id < y.doc_id AND x.component <> y.component")
-                  .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
-        more = stored(_verified(across, distinct, f"{folder}/2", length, percent), "links-2")
+                  .where(f"x.component <> y.component AND {alike}").select(*ends))
+        more = stored(_linked(across, distinct, f"{folder}/2", length, percent), "links-2")
         if more.limit(1).count():
             labels = connected_components(links.union(more))
     return (members.join(sketched.selectExpr("doc_id AS first", "n_shingles"), "first")
