@@ -48,7 +48,8 @@ class ByteBpe:
         self.token_bytes = {i: bytes(map(to_byte.__getitem__, s)) for s, i in self.tokenizer.get_vocab().items()}
 
     def encode(self, text: str | None) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids if text else []
+        # The batch call leaves out the offsets, which takes a quarter of the time.
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids if text else []
 
     def encode_with_offsets(self, text: str | None) -> tuple[list[int], list[tuple[int, int]]]:
         """Ids and, for each, the characters of the text that it covers, in whole or in part."""
