@@ -14,8 +14,12 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars
     left out.  Only ids are sorted and only the chosen texts reach the driver, so the
     sample costs the same memory for any size of ``docs``.
     """
-    ids = (labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
-           .withColumn("place", F.expr("row_number() OVER (PARTITION BY label ORDER BY xxhash64(doc_id), doc_id)"))
+    labels = labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
+    # Thin out by the same hash first, so that no task has to sort a large label.
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    ids = (labels.join(F.broadcast(sizes), "label")
+           .where(F.expr(f"pmod(xxhash64(doc_id), 1000000007) < 1000000007L * {2 * per_label + 100} / n"))
+           .withColumn("place", F.expr("row_number() OVER (PARTITION BY label ORDER BY pmod(xxhash64(doc_id), 1000000007), doc_id)"))
            .where(F.col("place") <= per_label).select(F.col("doc_id").alias("id"), "label"))
     rows = (docs.select(F.col("doc_id").alias("id"), F.substring("text", 1, max_chars).alias("text"))
             .where("text IS NOT NULL").join(F.broadcast(ids), "id").collect())
