@@ -20,6 +20,8 @@ from storepulse.sources.tables import source_tables
 
 # Day used by the single-day jobs when none is given.
 DEFAULT_DAY = "2021-01-15"
+# Days that the mart is filled with when no range is given.
+MART_RANGE = ("2021-01-01", "2021-02-28")
 
 
 def _mart(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
@@ -373,7 +375,7 @@ def fact_row_validation(spark: SparkSession, source_dir: str, output_root: str |
 
 # --- stored marts ----------------------------------------------------------------------
 
-def mart_backfill(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None,
+def mart_backfill(spark: SparkSession, source_dir: str, start: DateLike = MART_RANGE[0], end: DateLike = MART_RANGE[1],
                   mart_path: str | None = None) -> DataFrame:
     """Build and store the mart for every day of a range in one job."""
     path = mart_path or new_run_dir(spark, "mart") + "/unified"
@@ -397,6 +399,14 @@ def serving_mart_publish(spark: SparkSession, source_dir: str, start: DateLike =
     return marts.publish(spark, unified_path, serving_path or run + "/serving", start, end)
 
 
+def serving_mart_store_report(spark: SparkSession, source_dir: str, start: DateLike = MART_RANGE[0],
+                              end: DateLike = MART_RANGE[1], from_dttm=None, to_dttm=None) -> DataFrame:
+    """Publish the mart of ``[start, end]`` and report from the published copy, as the dashboard does."""
+    run = new_run_dir(spark, "mart")
+    serving_mart_publish(spark, source_dir, start, end, serving_path=run + "/serving")
+    return serving_store_kpi_report(spark, run + "/serving", from_dttm, to_dttm)
+
+
 def mart_fact_reconciliation(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None,
                              mart_path: str | None = None) -> DataFrame:
     """Backfill the range (unless a stored mart is given) and compare its totals with the facts."""
@@ -408,7 +418,7 @@ def mart_fact_reconciliation(spark: SparkSession, source_dir: str, start: DateLi
 
 
 def nightly_refresh_and_mart(spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF,
-                             start: DateLike = "2021-01-01", end: DateLike = "2021-02-28",
+                             start: DateLike = MART_RANGE[0], end: DateLike = MART_RANGE[1],
                              warehouse_root: str | None = None, mart_root: str | None = None) -> DataFrame:
     """Refresh the warehouse for ``as_of``, then rebuild, store and publish the mart for ``[start, end]``.
 

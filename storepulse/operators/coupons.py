@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.dates import DateLike
-from storepulse.operators.dimensions import PROMO_KINDS_SQL, broadcast_if_small, promo_kinds
+from storepulse.operators.dimensions import PROMO_KINDS_SQL, promo_kinds
 from storepulse.operators.facts import line_prices, receipts, store_lines
 
 COUPON_COLS = ["coupon_id", "store_id", "bill_id", "promo_id", "product_id", "calday", "redeemed_at"]
@@ -46,9 +46,12 @@ def value_coupons(coupons: DataFrame, heads: DataFrame, promos: DataFrame, promo
     c = (coupons.select(*COUPON_COLS)
          .join(receipts, "bill_id", how)
          .distinct())
-    kinds = broadcast_if_small(promo_kinds(promos, promo_types).drop("product_id"))
+    kinds = promo_kinds(promos, promo_types).drop("product_id")
+    # Null-safe on the product: a plain join would filter the lines for it and so read them a second time.
+    p = prices.select(F.col("bill_id").alias("_bill"), F.col("product_id").alias("_product"), "unit_price", "on_receipt")
     v = (c.join(kinds, "promo_id", "left")
-         .join(prices, ["bill_id", "product_id"], "left"))
+         .join(p, (F.col("bill_id") == F.col("_bill")) & F.col("product_id").eqNullSafe(F.col("_product")), "left")
+         .withColumn("unit_price", F.when(F.col("product_id").isNotNull(), F.col("unit_price"))))
     matched = (F.coalesce(F.col("has_receipt"), F.lit(False))
                & F.col("receipt_store").isNotNull()
                & F.coalesce(F.col("promo_kind").isin("fixed", "percent"), F.lit(False))
@@ -77,9 +80,6 @@ def coupon_valuation(coupons: DataFrame, promos: DataFrame, promo_types: DataFra
     return all_coupon_values(coupons, promos, promo_types, bills_head, bills_item).select(*VALUATION_COLS)
 
 
-UNMATCHED_REASONS = ["no_receipt", "null_store", "unknown_promo", "null_product", "not_on_receipt"]
-
-
 def unmatched_coupons(coupons: DataFrame, promos: DataFrame, promo_types: DataFrame,
                       bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
     """Redemptions that earn no discount, each with the first reason that applies."""
@@ -106,8 +106,9 @@ def matched_coupons(coupons: DataFrame, promos: DataFrame, promo_types: DataFram
     lines = lines_df if lines_df is not None else store_lines(bills_item, r)
     # Only (receipt, product) pairs that some coupon names need a price; the semi
     # join runs on the lines' bill_id partitioning, before the price aggregation.
-    named = coupons.select("bill_id", "product_id")
-    priced = lines.join(named, ["bill_id", "product_id"], "left_semi")
+    named = coupons.select(F.col("bill_id").alias("_bill"), F.col("product_id").alias("_product"))
+    priced = lines.join(named, (F.col("bill_id") == F.col("_bill"))
+                        & F.col("product_id").eqNullSafe(F.col("_product")), "left_semi")
     return (value_coupons(coupons, r, promos, promo_types, line_prices(priced), how="inner")
             .where(F.col("matched")))
 

@@ -1,44 +1,24 @@
-"""Joins against the small dimension tables (stores, promos, promo_types)."""
+"""Joins against the small dimension tables (stores, promos, promo_types).
+
+No join is hinted: Spark broadcasts a dimension as long as its real size allows it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Dimensions at or below this many rows are shipped to every task instead of
-# shuffling the fact side.  The count is checked, never assumed.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-_size_checks: dict[tuple, bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    Above the limit the join falls back to Spark's own choice (sort-merge, or
-    a broadcast chosen by adaptive execution from runtime sizes).  The check
-    reads at most ``max_rows + 1`` rows and its outcome is remembered per plan,
-    so a dimension is counted once per session, not once per job.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in _size_checks:
-        _size_checks[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _size_checks[key] else df
-
 
 def promo_kinds(promos: DataFrame, promo_types: DataFrame) -> DataFrame:
     """``promo_id, product_id, discount_value, promo_kind`` (kind null when the type is unknown)."""
     types = promo_types.select("promo_type_id", "promo_kind").distinct()
     return (promos.select("promo_id", "promo_type_id", "product_id", "discount_value")
-            .join(broadcast_if_small(types), "promo_type_id", "left")
+            .join(types, "promo_type_id", "left")
             .drop("promo_type_id"))
 
 
 def with_store_attrs(df: DataFrame, stores: DataFrame, *cols: str) -> DataFrame:
     """Left-join store attributes by ``store_id``; unknown codes get nulls."""
     dim = stores.select("store_id", *cols).distinct()
-    return df.join(broadcast_if_small(dim), "store_id", "left")
+    return df.join(dim, "store_id", "left")
 
 
 PROMO_KINDS_SQL = (

@@ -40,6 +40,11 @@ def build_mart(bills_head: DataFrame, bills_item: DataFrame, coupons: DataFrame,
                start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Store mart rows for every day in ``[start, end]`` (either bound may be None)."""
     r = receipts(bills_head, start, end)
+    if start is not None or end is not None:
+        # Only the range's receipt numbers: files are ordered by them, so most of the lines are never read.
+        ends = r.agg(F.min("bill_id").alias("low"), F.max("bill_id").alias("high")).first()
+        bills_item = bills_item.where(F.col("bill_id").between(ends["low"], ends["high"])
+                                      if ends["low"] is not None else F.lit(False))
     lines = store_lines(bills_item, r)
     sales = (per_receipt_sales(lines)
              .groupBy(*KEYS).agg(F.sum("amount").alias("t"), F.sum("qty").alias("q")))

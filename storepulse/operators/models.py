@@ -61,18 +61,25 @@ def _nearest(centers: list[list[float]]) -> F.Column:
     return seg
 
 
+def _own_distance(means: dict[int, list[float]]) -> F.Column:
+    own = F.lit(None).cast("double")
+    for segment, center in means.items():
+        own = F.when(F.col("segment") == segment, _dist(center)).otherwise(own)
+    return own
+
+
 def _means(assigned: DataFrame, k: int) -> dict[int, list[float]]:
     rows = assigned.groupBy("segment").agg(*[F.avg(z).alias(z) for z in Z]).collect()
     return {r["segment"]: [r[z] for z in Z] for r in rows if 0 <= r["segment"] < k}
 
 
-def store_segments(mart: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def store_segments(mart: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """k segments of stores that form a k-means fixed point in standardised KPI space.
 
     Spark ML's k-means gives the start; Lloyd rounds then run until no store
-    changes segment, so every store is at least as close to its own segment's
-    mean as to any other, and no segment is empty (an empty one takes the
-    store farthest from its current mean).
+    is strictly closer to another segment's mean.  Each move brings stores closer to
+    their means, so the rounds end.  An empty segment takes the store farthest from
+    its own mean.  Fewer different stores than segments are an error.
     """
     shared_dir(mart.sparkSession)
     # One row per store: materialised once, every later pass reads this copy.
@@ -81,27 +88,29 @@ def store_segments(mart: DataFrame, k: int = 4, seed: int = 7, max_rounds: int =
     if n == 0:
         return z.select("store_id", *Z, F.lit(None).cast("int").alias("segment"),
                         F.lit(None).cast("double").alias("distance"))
-    k = max(1, min(k, n))
+    if k < 1 or z.select(*Z).distinct().limit(k).count() < k:
+        raise ValueError(f"{n} stores cannot fill {k} different segments")
     vec = VectorAssembler(inputCols=Z, outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=200, tol=0.0, featuresCol="features").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = z.withColumn("segment", _nearest(centers)).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         means = _means(assigned, k)
-        for empty in [j for j in range(k) if j not in means]:
-            far = (assigned.withColumn("_d", _dist(means.get(0, centers[0])))
-                   .orderBy(F.desc("_d")).select(*Z).first())
-            means[empty] = [far[c] for c in Z]
+        if len(means) < k:
+            empty = next(j for j in range(k) if j not in means)
+            far = assigned.withColumn("_d", _own_distance(means)).orderBy(F.desc("_d"), "store_id").first()
+            assigned = (assigned.withColumn("segment", F.when(F.col("store_id").eqNullSafe(F.lit(far["store_id"])), empty)
+                                            .otherwise(F.col("segment"))).checkpoint(eager=True))
+            continue
         centers = [means[j] for j in range(k)]
-        moved = assigned.withColumn("_new", _nearest(centers))
+        nearest = F.least(*[_dist(c) for c in centers]) if k > 1 else _dist(centers[0])
+        moved = assigned.withColumn("_new", F.when(nearest < _own_distance(means) - 1e-12, _nearest(centers))
+                                    .otherwise(F.col("segment"))).checkpoint(eager=True)
         if moved.where(F.col("_new") != F.col("segment")).limit(1).count() == 0:
             break
-        assigned = moved.select("store_id", *Z, F.col("_new").alias("segment")).checkpoint(eager=True)
-    means = _means(assigned, k)
-    own = F.lit(None).cast("double")
-    for j, c in means.items():
-        own = F.when(F.col("segment") == j, _dist(c)).otherwise(own)
-    return assigned.select("store_id", *Z, F.col("segment").cast("int").alias("segment"), own.alias("distance"))
+        assigned = moved.select("store_id", *Z, F.col("_new").alias("segment"))
+    return assigned.select("store_id", *Z, F.col("segment").cast("int").alias("segment"),
+                           _own_distance(means).alias("distance"))
 
 
 # --- forecasts ----------------------------------------------------------------------

@@ -9,7 +9,6 @@ from storepulse.functions.dates import DateLike
 from storepulse.functions.ratios import percent, rounded_ratio, sql_percent, sql_ratio
 from storepulse.operators.coupons import (COUPON_VALUES_SQL, MATCHED_COUPONS_SQL, all_coupon_values,
                                           matched_coupons)
-from storepulse.operators.dimensions import broadcast_if_small
 from storepulse.operators.facts import STORE_LINES_SQL, receipts, sql_receipts, store_lines
 
 MONEY = "decimal(38,2)"
@@ -49,7 +48,7 @@ def promo_performance(coupons: DataFrame, promos: DataFrame, promo_types: DataFr
                 F.countDistinct("bill_id").alias("receipts"), F.countDistinct("store_id").alias("stores")))
     names = (promos.select("promo_id", "promo_name", "promo_type_id")
              .join(promo_types.select("promo_type_id", "promo_kind"), "promo_type_id", "left"))
-    return (per.join(broadcast_if_small(names), "promo_id", "left")
+    return (per.join(names, "promo_id", "left")
             .select("promo_id", "promo_name", "promo_kind", "coupons", "coupon_discount", "receipts", "stores",
                     rounded_ratio(F.col("coupon_discount"), F.col("coupons"), 2).alias("avg_discount")))
 
@@ -80,7 +79,7 @@ def store_promo_redemptions(coupons: DataFrame, promos: DataFrame, promo_types:
 def promo_window_compliance(coupons: DataFrame, promos: DataFrame) -> DataFrame:
     """Redemptions inside and outside their promotion's validity window, per promotion."""
     c = (coupons.dropDuplicates().where(F.col("calday").isNotNull())
-         .join(broadcast_if_small(promos.select("promo_id", "valid_from", "valid_to")), "promo_id"))
+         .join(promos.select("promo_id", "valid_from", "valid_to"), "promo_id"))
     early = F.col("calday") < F.col("valid_from")
     late = F.col("valid_to").isNotNull() & (F.col("calday") > F.col("valid_to"))
     per = (c.groupBy("promo_id")
@@ -96,7 +95,7 @@ def promo_product_coupon_rate(coupons: DataFrame, promos: DataFrame, promo_types
                               bills_head: DataFrame, bills_item: DataFrame,
                               start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Per promoted product: units sold in range, units bought with a coupon, and their ratio."""
-    products = broadcast_if_small(promos.select("product_id").where(F.col("product_id").isNotNull()).distinct())
+    products = promos.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     sold = (store_lines(bills_item.join(products, "product_id", "left_semi"), receipts(bills_head, start, end))
             .groupBy("product_id", "bill_id").agg(F.sum("qty").alias("q"))
             .groupBy("product_id").agg(F.sum("q").alias("units_sold"), F.count("*").alias("receipts")))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.ratios import percent
 from storepulse.operators.coupons import all_coupon_values
-from storepulse.operators.dimensions import broadcast_if_small
 from storepulse.operators.facts import receipts, store_lines
 
 # Weights of the misuse signals in a receipt's score.
@@ -28,16 +27,17 @@ def coupon_misuse_scoring(coupons: DataFrame, bills_head: DataFrame, bills_item:
     Signals per receipt: coupon codes also redeemed on another receipt,
     coupons for a product not on the receipt, coupons scanned at another store
     than the receipt's, scans after the sale or long before it, and
-    redemptions outside the promotion's validity window.
+    redemptions outside the promotion's validity window.  Receipts without a
+    store code, and coupons whose receipt never arrived, count as one till each.
     """
     distinct = coupons.dropDuplicates()
     reused = (distinct.groupBy("coupon_id").agg(F.countDistinct("bill_id").alias("_receipts"))
               .where(F.col("_receipts") >= 2).select("coupon_id", F.lit(True).alias("_reused")))
     valued = all_coupon_values(coupons, promos, promo_types, bills_head, bills_item)
     heads = bills_head.select("bill_id", F.col("store_id").alias("bill_store"), "pos_no", "bill_ts").distinct()
-    windows = broadcast_if_small(promos.select("promo_id", "valid_from", "valid_to"))
+    windows = promos.select("promo_id", "valid_from", "valid_to")
     c = (distinct.join(reused, "coupon_id", "left")
-         .join(heads, "bill_id")
+         .join(heads, "bill_id", "left")
          .join(windows, "promo_id", "left")
          .join(valued.select("coupon_id", "bill_id", "promo_id", "redeemed_at", "on_receipt", "has_receipt")
                .dropDuplicates(["coupon_id", "bill_id", "promo_id", "redeemed_at"]),
@@ -57,7 +57,10 @@ def coupon_misuse_scoring(coupons: DataFrame, bills_head: DataFrame, bills_item:
     scored = per_bill.withColumn("score", score.cast("bigint")).where(F.col("score") > 0)
     tills = (scored.groupBy("bill_store", "pos_no")
              .agg(F.count("*").alias("till_flagged_receipts"), F.sum("score").alias("till_score")))
-    return (scored.join(tills, ["bill_store", "pos_no"])
+    tills = tills.select(F.col("bill_store").alias("_store"), F.col("pos_no").alias("_pos"),
+                         "till_flagged_receipts", "till_score")
+    return (scored.join(tills, F.col("bill_store").eqNullSafe(F.col("_store"))
+                        & F.col("pos_no").eqNullSafe(F.col("_pos")))
             .select("bill_id", F.col("bill_store").alias("store_id"), "pos_no", "calday", "coupons",
                     *WEIGHTS, "score", "till_flagged_receipts", "till_score"))
 
@@ -74,10 +77,11 @@ def promo_uplift_estimate(promos: DataFrame, coupons: DataFrame, bills_head: Dat
     units = (store_lines(bills_item, r).groupBy("product_id", "mart_date").agg(F.sum("qty").alias("units")))
     calendar = r.select("mart_date").distinct()
     bounds = calendar.agg(F.min("mart_date").alias("lo"), F.max("mart_date").alias("hi")).first()
-    if bounds["lo"] is None:
-        return promos.sparkSession.createDataFrame([], "promo_id bigint")
     p = promos.select("promo_id", "product_id", "valid_from", "valid_to")
-    window_days = (p.select("promo_id", F.explode(F.sequence(
+    # A promotion that ended before the first trading day, or began after the last, has no days here.
+    inside = ((F.col("valid_from") <= F.lit(bounds["hi"])) & (F.coalesce("valid_to", F.lit(bounds["hi"])) >= F.lit(bounds["lo"]))
+              & (F.coalesce("valid_to", F.lit(bounds["hi"])) >= F.col("valid_from")))
+    window_days = (p.where(inside).select("promo_id", F.explode(F.sequence(
         F.greatest(F.col("valid_from"), F.lit(bounds["lo"])),
         F.least(F.coalesce(F.col("valid_to"), F.lit(bounds["hi"])), F.lit(bounds["hi"])))).alias("mart_date"))
         .join(calendar, "mart_date"))

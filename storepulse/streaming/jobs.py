@@ -15,8 +15,8 @@ from storepulse.functions.ratios import sql_percent
 from storepulse.operators.facts import STORE_LINES_SQL, sql_receipts
 from storepulse.plans.warehouse import warehouse_schema
 from storepulse.schemas import LOAD_MONTH
-from storepulse.streaming.state import (StateTable, _exists, replace_partitions, rows_of, run_to_end,
-                                        tagged_stream)
+from storepulse.streaming.state import (BATCH, StateTable, _exists, months_of, replace_partitions, rows_of,
+                                        run_to_end, tagged_stream, within_receipts)
 
 
 def _read_result(spark: SparkSession, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
@@ -33,9 +33,9 @@ def receipts_stream_ingest(spark: SparkSession, heads_dir: str, items_dir: str,
     states = {name: StateTable(spark, f"{target_root}/{name}", name, drop_null_keys=True)
               for name in ("bills_head", "bills_item")}
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         for name, state in states.items():
-            state.merge(rows_of(batch, name))
+            state.merge(rows_of(batch, name), batch_id)
 
     run_to_end(tagged_stream(spark, {"bills_head": heads_dir, "bills_item": items_dir}, max_files_per_trigger),
                handle, f"{checkpoint_root}/ingest")
@@ -62,11 +62,13 @@ SALES_COLS = ["mart_date", "store_id", "turnover", "items_sold", "lines", "recei
 def _touched_days(heads: DataFrame, new_heads: DataFrame, new_lines: DataFrame) -> DataFrame:
     """Business days of the receipts that received a header or a line in this batch."""
     touched = new_heads.select("bill_id").unionByName(new_lines.select("bill_id")).distinct()
-    return heads.join(touched, "bill_id", "left_semi").select(F.col("calday").alias("mart_date")).distinct()
+    return (within_receipts(heads, touched).join(touched, "bill_id", "left_semi")
+            .select(F.col("calday").alias("mart_date")).distinct().checkpoint())
 
 
-def _heads_on(heads: DataFrame, days: DataFrame) -> DataFrame:
-    return heads.join(days.withColumnRenamed("mart_date", "calday"), "calday", "left_semi")
+def _heads_on(state: StateTable, days: DataFrame) -> DataFrame:
+    """Headers of the given business days, from the months of these days only."""
+    return state.read(months_of(days, "mart_date")).join(days.withColumnRenamed("mart_date", "calday"), "calday", "left_semi")
 
 
 def receipts_stream_store_day_sales(spark: SparkSession, heads_dir: str, items_dir: str, state_root: str,
@@ -76,12 +78,11 @@ def receipts_stream_store_day_sales(spark: SparkSession, heads_dir: str, items_d
     heads_state = StateTable(spark, f"{state_root}/bills_head", "bills_head")
     lines_state = StateTable(spark, f"{state_root}/bills_item", "bills_item")
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        new_heads = heads_state.merge(rows_of(batch, "bills_head"))
-        new_lines = lines_state.merge(rows_of(batch, "bills_item"))
-        heads = heads_state.read()
-        days = _touched_days(heads, new_heads, new_lines)
-        fresh = daily_store_sales(_heads_on(heads, days), lines_state.read())
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new_heads = heads_state.merge(rows_of(batch, "bills_head"), batch_id)
+        new_lines = lines_state.merge(rows_of(batch, "bills_item"), batch_id)
+        heads = _heads_on(heads_state, _touched_days(heads_state.read(), new_heads, new_lines))
+        fresh = daily_store_sales(heads, within_receipts(lines_state.read(), heads))
         replace_partitions(fresh.select(*SALES.names), result_path, "mart_date")
 
     run_to_end(tagged_stream(spark, {"bills_head": heads_dir, "bills_item": items_dir}, max_files_per_trigger),
@@ -103,10 +104,10 @@ def traffic_stream_store_day_visitors(spark: SparkSession, traffic_dir: str, sta
     """Daily footfall per store kept up to date from counter readings, however late they are uploaded."""
     state = StateTable(spark, f"{state_root}/traffic", "traffic")
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        new = state.merge(rows_of(batch, "traffic"))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = state.merge(rows_of(batch, "traffic"), batch_id)
         dates = new.where(F.col("date").isNotNull()).select("date").distinct()
-        fresh = daily_store_traffic(state.read().join(dates, "date", "left_semi"))
+        fresh = daily_store_traffic(state.read(months_of(dates, "date")).join(dates, "date", "left_semi"))
         replace_partitions(fresh.select(*VISITS.names), result_path, "mart_date")
 
     run_to_end(tagged_stream(spark, {"traffic": traffic_dir}, max_files_per_trigger), handle,
@@ -128,10 +129,10 @@ def coupons_stream_promo_day(spark: SparkSession, coupons_dir: str, state_root:
     """Live redemptions, distinct codes and stores per promotion and day from the till stream."""
     state = StateTable(spark, f"{state_root}/coupons", "coupons")
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        new = state.merge(rows_of(batch, "coupons"))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = state.merge(rows_of(batch, "coupons"), batch_id)
         days = new.where(F.col("calday").isNotNull()).select("calday").distinct()
-        fresh = (state.read().join(days, "calday", "left_semi")
+        fresh = (state.read(months_of(days, "calday")).join(days, "calday", "left_semi")
                  .groupBy("calday", "promo_id")
                  .agg(F.count("*").alias("redemptions"), F.countDistinct("coupon_id").alias("codes"),
                       F.countDistinct("store_id").alias("stores")))
@@ -179,15 +180,15 @@ def intraday_store_kpi_stream(spark: SparkSession, heads_dir: str, items_dir: st
     """Live store-day KPIs from the receipt and counter streams, whichever side arrives first."""
     states = {n: StateTable(spark, f"{state_root}/{n}", n) for n in ("bills_head", "bills_item", "traffic")}
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        new = {n: s.merge(rows_of(batch, n)) for n, s in states.items()}
-        heads = states["bills_head"].read()
-        days = (_touched_days(heads, new["bills_head"], new["bills_item"])
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = {n: s.merge(rows_of(batch, n), batch_id) for n, s in states.items()}
+        days = (_touched_days(states["bills_head"].read(), new["bills_head"], new["bills_item"])
                 .unionByName(new["traffic"].where(F.col("date").isNotNull())
                              .select(F.col("date").alias("mart_date")))
                 .distinct())
-        traffic = states["traffic"].read().join(days.withColumnRenamed("mart_date", "date"), "date", "left_semi")
-        fresh = intraday_kpis(_heads_on(heads, days), states["bills_item"].read(), traffic, stores)
+        heads = _heads_on(states["bills_head"], days)
+        traffic = states["traffic"].read(months_of(days, "mart_date")).join(days.withColumnRenamed("mart_date", "date"), "date", "left_semi")
+        fresh = intraday_kpis(heads, within_receipts(states["bills_item"].read(), heads), traffic, stores)
         replace_partitions(fresh.select(*INTRADAY.names), result_path, "mart_date")
 
     sources = {"bills_head": heads_dir, "bills_item": items_dir, "traffic": traffic_dir}
@@ -236,14 +237,14 @@ def receipts_stream_on_time_sales(spark: SparkSession, heads_dir: str, items_dir
     heads_state = StateTable(spark, f"{state_root}/bills_head", "bills_head")
     lines_state = StateTable(spark, f"{state_root}/bills_item", "bills_item")
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        new_heads = heads_state.merge(rows_of(batch, "bills_head"))
-        new_lines = lines_state.merge(rows_of(batch, "bills_item"))
-        (new_heads.where(F.col("store_id").isNotNull() & F.col("calday").isNotNull() & is_late(lateness_days))
-         .write.mode("append").parquet(late_path))
-        heads = heads_state.read()
-        days = _touched_days(heads, new_heads, new_lines)
-        fresh = on_time_sales(_heads_on(heads, days), lines_state.read(), lateness_days)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new_heads = heads_state.merge(rows_of(batch, "bills_head"), batch_id)
+        new_lines = lines_state.merge(rows_of(batch, "bills_item"), batch_id)
+        # One partition for each batch, so that a batch that runs again replaces its own late rows.
+        replace_partitions(new_heads.where(F.col("store_id").isNotNull() & F.col("calday").isNotNull()
+                                           & is_late(lateness_days)).withColumn(BATCH, F.lit(batch_id)), late_path, BATCH)
+        heads = _heads_on(heads_state, _touched_days(heads_state.read(), new_heads, new_lines))
+        fresh = on_time_sales(heads, within_receipts(lines_state.read(), heads), lateness_days)
         replace_partitions(fresh.select(*ON_TIME.names), result_path, "mart_date")
 
     run_to_end(tagged_stream(spark, {"bills_head": heads_dir, "bills_item": items_dir}, max_files_per_trigger),

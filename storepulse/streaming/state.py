@@ -15,21 +15,21 @@ from storepulse.session import shared_dir
 # identical copies of these keys; coupons and readings are compared whole.
 ROW_KEYS = {"bills_head": ["bill_id"], "bills_item": ["bill_id", "line_no"]}
 KIND = "_source_table"
+BATCH = "_batch_id"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(SPECS["stores"].schema).parquet(path).limit(0).collect()
-        return True
-    except Exception:  # a missing folder is the only expected failure here
-        return False
+    """Whether the folder exists, on any file system that Spark knows; a storage fault is raised."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
 class StateTable:
     """Distinct rows of one source table received so far, partitioned by ``load_month``.
 
     Rows with a null business date are kept (in the null partition) unless
-    ``drop_null_keys`` is set.
+    ``drop_null_keys`` is set.  Each row carries the number of the micro-batch that
+    brought it, so a batch that is run again after a stop finds its own rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str, drop_null_keys: bool = False):
@@ -39,20 +39,27 @@ class StateTable:
         self.columns = self.spec.schema.names
 
     def read(self, months: list | None = None) -> DataFrame:
+        return self._read(months).select(*self.columns)
+
+    def _read(self, months: list | None) -> DataFrame:
         """Rows held so far; with ``months``, only those ``load_month`` partitions (None = null date)."""
         if not _exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.spec.schema)
-        df = self.spark.read.schema(warehouse_schema(self.name)).parquet(self.path)
+            return self.spark.createDataFrame([], self.spec.schema).withColumn(BATCH, F.lit(0).cast("long"))
+        df = self.spark.read.schema(warehouse_schema(self.name).add(BATCH, "long")).parquet(self.path)
         if months is not None:
             known = [m for m in months if m is not None]
             cond = F.col(LOAD_MONTH).isin(known) if known else F.lit(False)
             if any(m is None for m in months):
                 cond = cond | F.col(LOAD_MONTH).isNull()
             df = df.where(cond)
-        return df.select(*self.columns)
+        return df.select(*self.columns, BATCH)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Append the batch's rows not yet held; returns all rows that this batch brought.
 
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Append the batch's rows not yet held; returns exactly the appended rows."""
+        If a stop came between this write and the results that follow from it, the
+        batch runs again: nothing is appended twice, and its rows are returned as before.
+        """
         key = F.col(self.spec.partition_key)
         rows = batch.select(*self.columns)
         if self.drop_null_keys:
@@ -60,8 +67,9 @@ class StateTable:
         rows = rows.distinct()
         # Copies of a row share its business date, so only the months the batch
         # touches (and the null-date partition) can hold them: prune the rest.
-        months = [r["m"] for r in rows.select(F.trunc(key, "month").alias("m")).distinct().collect()]
-        current = self.read(months)
+        months = months_of(rows, self.spec.partition_key)
+        held = self._read(months)
+        current = held.where(~F.col(BATCH).eqNullSafe(F.lit(batch_id)))
         keys = ROW_KEYS.get(self.name)
         if keys:
             new = rows.join(current.select(*keys).distinct(), keys, "left_anti")
@@ -69,11 +77,23 @@ class StateTable:
             cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(current[c]) for c in self.columns])
             new = rows.join(current, cond, "left_anti")
         shared_dir(self.spark)
-        new = new.withColumn(LOAD_MONTH, F.trunc(key, "month")).checkpoint(eager=True)
-        new.write.mode("append").partitionBy(LOAD_MONTH).parquet(self.path)
+        new = new.withColumns({BATCH: F.lit(batch_id).cast("long"), LOAD_MONTH: F.trunc(key, "month")}).checkpoint()
+        if held.where(F.col(BATCH) == batch_id).limit(1).count() == 0:  # one write brings all rows of a batch or none
+            new.write.mode("append").partitionBy(LOAD_MONTH).parquet(self.path)
         return new.select(*self.columns)
 
 
+def months_of(rows: DataFrame, column: str) -> list:
+    """The distinct months of a date column; a micro-batch touches a few."""
+    return [r["m"] for r in rows.select(F.trunc(column, "month").alias("m")).distinct().collect()]
+
+
+def within_receipts(rows: DataFrame, receipts_df: DataFrame) -> DataFrame:
+    """Cut ``rows`` to the range of receipt numbers in ``receipts_df``, which Parquet files are skipped by."""
+    ends = receipts_df.agg(F.min("bill_id").alias("low"), F.max("bill_id").alias("high")).first()
+    return rows.where(F.col("bill_id").between(ends["low"], ends["high"])) if ends["low"] is not None else rows.limit(0)
+
+
 def tagged_stream(spark: SparkSession, sources: dict[str, str], max_files_per_trigger: int = 1) -> DataFrame:
     """One stream over several source folders; each row carries its table name in ``_source_table``."""
     streams = [spark.readStream.schema(SPECS[name].schema)
