@@ -373,6 +373,12 @@ def fact_row_validation(spark: SparkSession, source_dir: str, output_root: str |
     return warehouse.validate_facts(spark, _sources(spark, source_dir), f"{root}/passed", f"{root}/quarantine")
 
 
+def warehouse_initial_load(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Bind the extracts by name and fill the whole warehouse from them."""
+    source_tables(spark, source_dir).register_views("_ext")
+    return warehouse.initial_load(spark, warehouse_root or new_run_dir(spark, "warehouse"))
+
+
 # --- stored marts ----------------------------------------------------------------------
 
 def mart_backfill(spark: SparkSession, source_dir: str, start: DateLike = MART_RANGE[0], end: DateLike = MART_RANGE[1],
@@ -389,6 +395,15 @@ def unified_mart_day_replace(spark: SparkSession, source_dir: str, day: DateLike
     return marts.replace_day(spark, source_tables(spark, source_dir), path, day)
 
 
+def store_day_mart_from_warehouse(spark: SparkSession, source_dir: str, day: DateLike = DEFAULT_DAY,
+                                  warehouse_root: str | None = None) -> DataFrame:
+    """One business day of the mart from the warehouse tables; without a warehouse, fill one first."""
+    if warehouse_root is None:
+        warehouse_root = new_run_dir(spark, "warehouse")
+        warehouse_initial_load(spark, source_dir, warehouse_root)
+    return marts.day_from_warehouse(warehouse.warehouse_tables(spark, warehouse_root), day)
+
+
 def serving_mart_publish(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None,
                          unified_path: str | None = None, serving_path: str | None = None) -> DataFrame:
     """Publish ``[start, end]`` to the serving mart; without a unified mart, backfill one first."""

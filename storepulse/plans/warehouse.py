@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from storepulse.functions.dates import DateLike, first_of_month, next_month, to_date
 from storepulse.schemas import DIMENSIONS, FACTS, LOAD_MONTH, SPECS, TABLE_ORDER
 from storepulse.session import shared_dir
-from storepulse.sources.tables import SourceTables
+from storepulse.sources.tables import SourceTables, bound_sources
 
 COLUMN_LISTING = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("ordinal", T.IntegerType()),
@@ -160,30 +160,57 @@ def late_months(bills_head: DataFrame, traffic: DataFrame, as_of: DateLike, sinc
     return sorted(found | {first_of_month(as_of)})
 
 
+def load_months(spark: SparkSession, root: str, name: str, source: DataFrame, months: list | None = None) -> DataFrame:
+    """Replace several months of a fact table, or all of them, in one pass over its source.
+
+    Returns ``table_name, load_month, rows`` for each month that now has rows.  Months
+    asked for that have no source rows are emptied.
+    """
+    month = F.trunc(F.col(SPECS[name].partition_key), "month")
+    rows = source.select(*SPECS[name].schema.names, month.alias(LOAD_MONTH)).where(F.col(LOAD_MONTH).isNotNull())
+    if months is not None:
+        rows = rows.where(F.col(LOAD_MONTH).isin(months))
+    staged = _stage(rows)
+    (staged.hint("rebalance", LOAD_MONTH).write.mode("overwrite").partitionBy(LOAD_MONTH)
+     .option("partitionOverwriteMode", "static" if months is None else "dynamic").parquet(table_path(root, name)))
+    loaded = staged.groupBy(LOAD_MONTH).agg(F.count("*").alias("rows"))
+    if months is not None:
+        for gone in set(months) - {r[LOAD_MONTH] for r in loaded.collect()}:
+            (spark.createDataFrame([], SPECS[name].schema).write.mode("overwrite")
+             .parquet(f"{table_path(root, name)}/{LOAD_MONTH}={gone.isoformat()}"))
+    return loaded.select(F.lit(name).alias("table_name"), LOAD_MONTH, "rows")
+
+
+def initial_load(spark: SparkSession, root: str, suffix: str = "_ext") -> DataFrame:
+    """Fill the whole warehouse from the relations named after its tables plus ``suffix``.
+
+    All seven are looked up before anything is written.  Returns ``table_name,
+    load_month, rows_loaded``: a row for each fact table and month, and one for each dimension.
+    """
+    missing = [name + suffix for name in TABLE_ORDER if not spark.catalog.tableExists(name + suffix)]
+    if missing:
+        raise ValueError(f"no source named {', '.join(missing)}")
+    sources = bound_sources(spark, suffix)
+    out = [load_months(spark, root, spec.name, sources[spec.name]).withColumnRenamed("rows", "rows_loaded")
+           for spec in FACTS]
+    out += [reload_dimension(spark, root, spec.name, sources[spec.name])
+            .select("table_name", F.lit(None).cast("date").alias(LOAD_MONTH), "rows_loaded") for spec in DIMENSIONS]
+    return reduce(DataFrame.unionByName, out)
+
+
 def merge_late_months(spark: SparkSession, root: str, sources: dict[str, DataFrame], as_of: DateLike,
                       since) -> DataFrame:
     """Reload, in all four facts, every month that received late rows since the previous run."""
     create_tables(spark, root, sources)
     months = late_months(sources["bills_head"], sources["traffic"], as_of, since)
-    out = []
-    for spec in FACTS:
-        for month in months:
-            reload_month(spark, root, spec.name, sources[spec.name], month)
-            out.append(month_rows(spark, root, spec.name, month)
-                       .select(F.lit(spec.name).alias("table_name"), F.lit(month).alias("load_month"), "rows"))
-    return reduce(DataFrame.unionByName, out)
+    asked = spark.createDataFrame([(spec.name, m) for spec in FACTS for m in months], "table_name string, load_month date")
+    loaded = reduce(DataFrame.unionByName, [load_months(spark, root, spec.name, sources[spec.name], months)
+                                            for spec in FACTS])
+    return asked.join(loaded, ["table_name", LOAD_MONTH], "left").na.fill(0, ["rows"])
 
 
 # --- row validation before loading ---------------------------------------------------
 
-REASONS = {
-    "bills_head": ["null_store", "unknown_store"],
-    "bills_item": ["orphan_line", "null_amount"],
-    "coupons": ["orphan_coupon", "unknown_promo", "null_product"],
-    "traffic": ["unknown_store", "null_visitors"],
-}
-
-
 def _first_reason(name: str, sources: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
     """Tag distinct rows with the first failing check (null for good rows)."""
     key = SPECS[name].partition_key
@@ -226,7 +253,9 @@ def validate_fact(name: str, sources: dict[str, DataFrame]) -> tuple[DataFrame,
     passed = checked.where(F.col("reason").isNull()).select(*cols)
     failed = checked.where(F.col("reason").isNotNull()).select(*cols, "reason")
     repeats = (counted.where(F.col("_copies") > 1)
-               .select(*cols, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy"))
+               # In two steps, so that no array gets long however often a row is repeated.
+               .withColumn("_from", F.explode(F.sequence(F.lit(2).cast("long"), F.col("_copies"), F.lit(100_000).cast("long"))))
+               .select(*cols, F.explode(F.sequence(F.col("_from"), F.least("_copies", F.col("_from") + 99_999))).alias("_copy"))
                .select(*cols, F.lit("repeated_row").alias("reason")))
     return passed, failed.unionByName(repeats)
 
