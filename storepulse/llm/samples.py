@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars
     left out.  Only ids are sorted and only the chosen texts reach the driver, so the
     sample costs the same memory for any size of ``docs``.
     """
-    labels = labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
+    labels = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").select("doc_id", "label")
     # Thin out by the same hash first, so that no task has to sort a large label.
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     ids = (labels.join(F.broadcast(sizes), "label")
@@ -23,7 +25,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars
            .where(F.col("place") <= per_label).select(F.col("doc_id").alias("id"), "label"))
     rows = (docs.select(F.col("doc_id").alias("id"), F.substring("text", 1, max_chars).alias("text"))
             .where("text IS NOT NULL").join(F.broadcast(ids), "id").collect())
-    return [(r.label, r.text) for r in sorted(rows, key=lambda r: (r.id, r.text))]
+    # In an order without a pattern, since callers split the sample by position.
+    return [(r.label, r.text) for r in sorted(rows, key=lambda r: (zlib.crc32(str(r.id).encode()), r.id, r.text))]
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2, steps: int = 50) -> np.ndarray:
