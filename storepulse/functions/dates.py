@@ -55,9 +55,3 @@ def next_month(day: DateLike) -> dt.date:
 def week_start(col: Column) -> Column:
     """Monday of the ISO week holding the date."""
     return F.date_trunc("week", col).cast("date")
-
-
-def sql_bounds(start: DateLike, end: DateLike) -> dict:
-    """Render optional bounds as DATE literals for SQL text."""
-    lo, hi = to_date(start), to_date(end)
-    return {"start": (lo.isoformat() if lo else SQL_MIN_DATE), "end": (hi.isoformat() if hi else SQL_MAX_DATE)}

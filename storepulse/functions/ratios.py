@@ -46,8 +46,6 @@ def kpi_columns() -> list[Column]:
     return [F.expr(e) for e in kpi_exprs()]
 
 
-KPI_NAMES = ["promo_share_pct", "avg_items_per_bill", "conversion_pct", "avg_bill", "revenue_per_visitor"]
-
 # ---------------------------------------------------------------------------
 # DuckDB twins, used by the tests as an independent statement of each query.
 # DuckDB divides decimals in double precision, so the exact rounding is done

@@ -64,12 +64,6 @@ def build_mart(bills_head: DataFrame, bills_item: DataFrame, coupons: DataFrame,
             .selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in MART.fields]))
 
 
-def store_day_mart(bills_head: DataFrame, bills_item: DataFrame, coupons: DataFrame, traffic: DataFrame,
-                   stores: DataFrame, promos: DataFrame, promo_types: DataFrame, day: DateLike) -> DataFrame:
-    """The mart of one business day."""
-    return build_mart(bills_head, bills_item, coupons, traffic, stores, promos, promo_types, day, day)
-
-
 # --- DuckDB twin (placeholders start/end) -------------------------------------
 
 MART_CTES_SQL = sql_receipts() + ",\n" + STORE_LINES_SQL + ",\n" + MATCHED_COUPONS_SQL + """,
