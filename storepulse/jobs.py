@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.functions.dates import DateLike, to_date
-from storepulse.operators import approx, baskets, daily, kpis, mart, models, promos, quality, scoring
+from storepulse.operators import approx, assortment, baskets, daily, kpis, mart, models, promos, quality, scoring
 from storepulse.operators import coupons as cpn
 from storepulse.plans import marts, warehouse
 from storepulse.schemas import TABLE_ORDER
@@ -422,6 +422,20 @@ def serving_mart_store_report(spark: SparkSession, source_dir: str, start: DateL
     return serving_store_kpi_report(spark, run + "/serving", from_dttm, to_dttm)
 
 
+def late_mart_days_rebuild(spark: SparkSession, source_dir: str, start: DateLike = MART_RANGE[0],
+                           end: DateLike = MART_RANGE[1], since: str = DEFAULT_LATE_SINCE,
+                           as_of: str = DEFAULT_LATE_AS_OF, unified_path: str | None = None,
+                           serving_path: str | None = None) -> DataFrame:
+    """Rebuild and publish only the days that late arrivals touched; without marts, build those of ``since`` first."""
+    t = source_tables(spark, source_dir)
+    if unified_path is None or serving_path is None:
+        run = new_run_dir(spark, "mart")
+        unified_path, serving_path = run + "/unified", run + "/serving"
+        marts.backfill(spark, marts.loaded_before(t, since), unified_path, start, end)
+        marts.publish(spark, unified_path, serving_path, start, end)
+    return marts.rebuild_late_days(spark, t, unified_path, serving_path, start, end, since, as_of)
+
+
 def mart_fact_reconciliation(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None,
                              mart_path: str | None = None) -> DataFrame:
     """Backfill the range (unless a stored mart is given) and compare its totals with the facts."""
@@ -449,6 +463,39 @@ def nightly_refresh_and_mart(spark: SparkSession, source_dir: str, as_of: DateLi
     return marts.publish(spark, mroot + "/unified", mroot + "/serving", start, end)
 
 
+# --- assortment ---------------------------------------------------------------------------
+
+def _products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{source_dir.rstrip('/')}/products.parquet")
+
+
+def category_promo_report(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """Sales, coupon use and coupon discounts per product category."""
+    t = source_tables(spark, source_dir)
+    return assortment.category_promo_report(_products(spark, source_dir), t.coupons, t.promos, t.promo_types, t.bills_head,
+                                            t.bills_item, start, end)
+
+
+def coupon_basket_comparison(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """Receipts with and without coupons in each store."""
+    t = source_tables(spark, source_dir)
+    return assortment.coupon_basket_comparison(t.coupons, t.promos, t.promo_types, t.bills_head, t.bills_item, start, end)
+
+
+def promo_cannibalisation(spark: SparkSession, source_dir: str, start: DateLike = MART_RANGE[0],
+                          end: DateLike = MART_RANGE[1]) -> DataFrame:
+    """Units that other products of the category lost while a promotion ran."""
+    t = source_tables(spark, source_dir)
+    return assortment.promo_cannibalisation(_products(spark, source_dir), t.promos, t.bills_head, t.bills_item, start, end)
+
+
+def promo_stockout_suspects(spark: SparkSession, source_dir: str, start: DateLike = MART_RANGE[0],
+                            end: DateLike = MART_RANGE[1], min_missed: int = 4) -> DataFrame:
+    """Stores where a promoted product stopped selling for unusually long."""
+    t = source_tables(spark, source_dir)
+    return assortment.promo_stockout_suspects(t.promos, t.bills_head, t.bills_item, start, end, min_missed)
+
+
 # --- approximate aggregates ---------------------------------------------------------------
 
 def approx_daily_store_bills(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
