@@ -330,9 +330,10 @@ def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def warehouse_table_create(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Create the seven warehouse tables where missing and list their columns."""
+    """Create the seven warehouse tables where missing, with the types of their sources, and list their columns."""
     root = warehouse_root or new_run_dir(spark, "warehouse")
-    return warehouse.create_tables(spark, root, _sources(spark, source_dir))
+    given = {name: spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet") for name in TABLE_ORDER}
+    return warehouse.create_tables(spark, root, given)
 
 
 def fact_month_reload(spark: SparkSession, source_dir: str, table: str = "bills_item",

@@ -27,7 +27,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str, *, delimiter: str
             .option("encoding", encoding)
             .option("quote", '"')
             .option("escape", '"')
-            .option("multiLine", "true")
+            # Only dimensions hold free text, which may have line breaks; fact files can then be split into many tasks.
+            .option("multiLine", not SPECS[name].is_fact)
             .option("mode", "FAILFAST")
             .option("enforceSchema", "false")
             .option("nullValue", NULL_MARK)

@@ -84,3 +84,16 @@ def test_misuse_keeps_receipts_without_store_and_missing_receipts(spark):
     found = coupon_misuse_scoring(frame(spark, "coupons", code), heads, items, promos,
                                   frame(spark, "promo_types", [(1, "fixed", "x")])).collect()
     assert {(r.bill_id, r.reused_codes) for r in found} == {(1, 1), (2, 1), (3, 1)}
+
+
+def test_created_tables_take_the_types_of_their_sources(spark, smoke_dir):
+    folder = tempfile.mkdtemp(prefix="typed-")
+    tables = source_tables(spark, smoke_dir)
+    for name in SPECS:
+        table = tables.get(name).limit(1)
+        if name == "stores":
+            table = table.withColumn("store_format", table.store_format.cast("binary"))
+        table.write.parquet(f"{folder}/{name}.parquet")
+    listed = {(r.table_name, r.column_name): r.data_type for r in jobs.warehouse_table_create(spark, folder).collect()}
+    assert listed["stores", "store_format"] == "binary" and listed["bills_item", "price"] == "decimal(18,2)"
+    assert listed["traffic", "load_month"] == "date" and ("stores", "load_month") not in listed
