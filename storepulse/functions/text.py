@@ -23,8 +23,8 @@ def is_nfc(text: pd.Series) -> pd.Series:
 
 
 def squeeze_spaces(col: Column) -> Column:
-    """Trim white space at both ends and collapse inner runs to one space."""
-    return F.trim(F.regexp_replace(col, r"\s+", " "))
+    """Trim white space of any kind, no-break spaces too, and collapse inner runs to one space."""
+    return F.trim(F.regexp_replace(col, r"(?U)\s+", " "))
 
 
 def clean_name(col: Column) -> Column:

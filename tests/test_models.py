@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from storepulse import jobs
@@ -33,3 +34,14 @@ def test_forecasts_beat_weekday_baseline(spark, test_sf01_dir):
     assert mine.where("forecast_date >= '2021-03-01' AND forecast_date <= '2021-03-31'").count() == mine.count()
     assert models.mean_absolute_error(mine, sales, "turnover") <= \
         models.mean_absolute_error(models.weekday_baseline(sales, "turnover"), sales, "turnover")
+
+
+def test_visitor_forecast_follows_level_and_weekday(spark):
+    # Made-up footfall: 100 visitors a day, 200 on Saturdays, for eight weeks; M2 has too few days.
+    days = [dt.date(2021, 1, 4) + dt.timedelta(days=i) for i in range(56)]
+    rows = [("M1", day, 200 if day.weekday() == 5 else 100) for day in days] + [("M2", day, 50) for day in days[:10]]
+    daily_visits = spark.createDataFrame(rows, "store_id string, mart_date date, visitors long")
+    found = {r.forecast_date: r.forecast for r in models.seasonal_forecast(daily_visits, "visitors").collect()}
+    assert len(found) == 31
+    for day, value in found.items():
+        assert abs(value - (200 if day.weekday() == 5 else 100)) < 1e-6

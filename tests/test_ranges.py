@@ -9,6 +9,7 @@ from decimal import Decimal as D
 import pytest
 
 from storepulse import jobs
+from storepulse.functions.text import squeeze_spaces
 from storepulse.operators.models import store_segments
 from storepulse.operators.scoring import coupon_misuse_scoring, promo_uplift_estimate
 from storepulse.plans import marts, warehouse
@@ -97,3 +98,8 @@ def test_created_tables_take_the_types_of_their_sources(spark, smoke_dir):
     listed = {(r.table_name, r.column_name): r.data_type for r in jobs.warehouse_table_create(spark, folder).collect()}
     assert listed["stores", "store_format"] == "binary" and listed["bills_item", "price"] == "decimal(18,2)"
     assert listed["traffic", "load_month"] == "date" and ("stores", "load_month") not in listed
+
+
+def test_names_lose_every_kind_of_space(spark):
+    name = spark.createDataFrame([("\u00a0 Store\u2003\u00a0One\t",)], "n string")
+    assert name.select(squeeze_spaces(name.n)).first()[0] == "Store One"
