@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.dates import DateLike, in_range, to_date
-from storepulse.functions.ratios import percent, rounded_ratio
-from storepulse.operators.coupons import matched_coupons
-from storepulse.operators.facts import receipts, store_lines
-from storepulse.operators.promos import MONEY, receipt_summary
+from storepulse.functions.ratios import percent, rounded_ratio, sql_percent, sql_ratio
+from storepulse.operators.coupons import MATCHED_COUPONS_SQL, matched_coupons
+from storepulse.operators.facts import STORE_LINES_SQL, receipts, sql_receipts, store_lines
+from storepulse.operators.promos import MONEY, RECEIPT_SUMMARY_SQL, receipt_summary
 
 
 def category_promo_report(products: DataFrame, coupons: DataFrame, promos: DataFrame, promo_types: DataFrame,
@@ -110,3 +110,68 @@ def promo_stockout_suspects(promos: DataFrame, bills_head: DataFrame, bills_item
     return (gaps.where(expected >= F.col("trading_days") * min_missed)
             .select("promo_id", "store_id", "product_id", "gap_from", "gap_to", "gap_days", "sale_days", "trading_days",
                     rounded_ratio(expected, F.col("trading_days"), 2).alias("missed_days")))
+
+
+# --- DuckDB twins (placeholders start/end) --------------------------------------------
+
+_SOLD_SQL = "WITH " + sql_receipts() + ",\n" + STORE_LINES_SQL
+
+CATEGORY_PROMO_REPORT_SQL = _SOLD_SQL + ",\n" + MATCHED_COUPONS_SQL + """,
+sold AS (SELECT (SELECT category FROM products p WHERE p.product_id = l.product_id) AS category, l.* FROM store_lines l),
+used AS (SELECT (SELECT category FROM products p WHERE p.product_id = c.product_id) AS category, coupon_value
+         FROM matched_coupons c),
+g AS (SELECT category, count(DISTINCT product_id) AS products, count(DISTINCT bill_id) AS receipts,
+             coalesce(sum(amount), 0) AS turnover, CAST(sum(qty) AS BIGINT) AS items_sold,
+             (SELECT count(*) FROM used u WHERE u.category IS NOT DISTINCT FROM sold.category) AS promo_items,
+             (SELECT coalesce(sum(coupon_value), 0) FROM used u WHERE u.category IS NOT DISTINCT FROM sold.category) AS discount
+      FROM sold GROUP BY category)
+SELECT category, products, receipts, CAST(turnover AS DECIMAL(38,2)) AS turnover, items_sold, promo_items,
+       CAST(discount AS DECIMAL(38,2)) AS coupon_discount, CAST(turnover - discount AS DECIMAL(38,2)) AS net_turnover,
+       """ + sql_percent("promo_items", "items_sold", 1) + """ AS promo_share_pct
+FROM g"""
+
+COUPON_BASKET_COMPARISON_SQL = "WITH summary AS (" + RECEIPT_SUMMARY_SQL + """),
+g AS (SELECT store_id, coupons > 0 AS with_coupon, count(*) AS receipts, CAST(sum(units) AS BIGINT) AS units,
+             CAST(sum(gross_amount) AS DECIMAL(38,2)) AS gross_amount,
+             CAST(sum(coupon_discount) AS DECIMAL(38,2)) AS coupon_discount,
+             CAST(sum(net_amount) AS DECIMAL(38,2)) AS net_amount
+      FROM summary WHERE store_id IS NOT NULL AND lines > 0 AND calday BETWEEN DATE '{start}' AND DATE '{end}'
+      GROUP BY 1, 2)
+SELECT *, """ + ", ".join([sql_ratio("units", "receipts", 2) + " AS avg_units",
+                           sql_ratio("gross_amount", "receipts", 2, num_scale=2) + " AS avg_gross",
+                           sql_ratio("net_amount", "receipts", 2, num_scale=2) + " AS avg_net"]) + """
+FROM g"""
+
+# Every day of the range against every promotion, sales or not.
+PROMO_CANNIBALISATION_SQL = _SOLD_SQL + """,
+days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '{start}', DATE '{end}', INTERVAL 1 DAY) t(d)),
+calm AS (SELECT product_id, category FROM products p WHERE NOT EXISTS (
+           SELECT 1 FROM promos o JOIN days ON day >= valid_from AND (valid_to IS NULL OR day <= valid_to)
+           WHERE o.product_id = p.product_id)),
+units AS (SELECT category, mart_date, sum(qty) AS q FROM store_lines JOIN calm USING (product_id) GROUP BY ALL),
+g AS (SELECT o.promo_id, p.category, count(*) FILTER (WHERE on_promo) AS promo_days,
+             count(*) FILTER (WHERE NOT on_promo) AS other_days,
+             CAST(coalesce(sum(q) FILTER (WHERE on_promo), 0) AS BIGINT) AS promo_units,
+             CAST(coalesce(sum(q) FILTER (WHERE NOT on_promo), 0) AS BIGINT) AS other_units
+      FROM (SELECT *, day >= valid_from AND (valid_to IS NULL OR day <= valid_to) AS on_promo FROM promos, days) o
+      JOIN products p ON p.product_id = o.product_id AND p.category IS NOT NULL
+      LEFT JOIN units u ON u.category = p.category AND u.mart_date = o.day GROUP BY ALL)
+SELECT *, """ + sql_ratio("other_units * promo_days - promo_units * other_days", "other_days", 2) + """ AS units_lost
+FROM g WHERE promo_days > 0"""
+
+# A gap is named by the number of trading days in it and before it less those without a sale.
+PROMO_STOCKOUT_SUSPECTS_SQL = _SOLD_SQL + """,
+trading AS (SELECT DISTINCT store_id, mart_date FROM store_lines),
+sold AS (SELECT DISTINCT store_id, mart_date, product_id FROM store_lines WHERE qty > 0),
+days AS (SELECT o.promo_id, o.product_id, t.store_id, t.mart_date, s.product_id IS NOT NULL AS sale
+         FROM promos o JOIN trading t ON t.mart_date >= o.valid_from AND (o.valid_to IS NULL OR t.mart_date <= o.valid_to)
+         LEFT JOIN sold s ON s.store_id = t.store_id AND s.mart_date = t.mart_date AND s.product_id = o.product_id),
+placed AS (SELECT *, row_number() OVER (PARTITION BY promo_id, store_id ORDER BY mart_date)
+                     - row_number() OVER (PARTITION BY promo_id, store_id, sale ORDER BY mart_date) AS island,
+                  count(*) OVER (PARTITION BY promo_id, store_id) AS trading_days,
+                  count(*) FILTER (WHERE sale) OVER (PARTITION BY promo_id, store_id) AS sale_days FROM days),
+gaps AS (SELECT promo_id, store_id, product_id, min(mart_date) AS gap_from, max(mart_date) AS gap_to, count(*) AS gap_days,
+                sale_days, trading_days FROM placed WHERE NOT sale
+         GROUP BY promo_id, store_id, product_id, island, sale_days, trading_days)
+SELECT *, """ + sql_ratio("gap_days * sale_days", "trading_days", 2) + """ AS missed_days
+FROM gaps WHERE gap_days * sale_days >= {min_missed} * trading_days"""

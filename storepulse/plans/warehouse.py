@@ -315,6 +315,13 @@ FROM targets LEFT JOIN keyed ON keyed.table_name = targets.table_name AND keyed.
 GROUP BY targets.table_name, targets.m"""
 
 
+# Rows of each fact and month, and of each dimension.
+WAREHOUSE_INITIAL_LOAD_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{n}' AS table_name, CAST(date_trunc('month', {k}) AS DATE) AS load_month, count(*) AS rows_loaded "
+     f"FROM {n} WHERE {k} IS NOT NULL GROUP BY ALL" for n, k in _FACT_KEYS]
+    + [f"SELECT '{spec.name}', NULL, count(*) FROM {spec.name}" for spec in DIMENSIONS])
+
+
 def _validation_sql(name: str, key: str, checks: list[tuple[str, str]]) -> str:
     cases = " ".join(f"WHEN {cond} THEN '{label}'" for cond, label in [(f"{key} IS NULL", "null_key")] + checks)
     return f"""SELECT '{name}' AS table_name, reason, CAST(sum(n) AS BIGINT) AS rows FROM (

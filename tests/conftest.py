@@ -11,7 +11,7 @@ import pytest
 
 from storepulse.session import build_session
 
-TABLES = ["stores", "promo_types", "promos", "bills_head", "bills_item", "coupons", "traffic"]
+TABLES = ["stores", "promo_types", "promos", "bills_head", "bills_item", "coupons", "traffic", "products"]
 
 
 def data_root() -> str:
