@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,11 +58,22 @@ def warehouse_tables(spark: SparkSession, root: str):
     return SourceTables(**{name: read_table(spark, root, name) for name in TABLE_ORDER})
 
 
+def _stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The schema that the files of a table have; None if it has no files yet."""
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
+
 def create_tables(spark: SparkSession, root: str, sources: dict[str, DataFrame]) -> DataFrame:
     """Create each missing table empty, leave existing ones alone, and list every table's columns.
 
     ``mode("ignore")`` is Spark's create-if-missing: an existing folder is not
-    written at all.
+    written at all.  A table that holds rows is listed as it is stored, whatever its
+    source looks like now.
     """
     listing = []
     for name in TABLE_ORDER:
@@ -70,6 +82,7 @@ def create_tables(spark: SparkSession, root: str, sources: dict[str, DataFrame])
         if SPECS[name].is_fact:
             writer = writer.partitionBy(LOAD_MONTH)
         writer.parquet(table_path(root, name))
+        schema = _stored_schema(spark, table_path(root, name)) or schema
         listing += [(name, i + 1, f.name, f.dataType.simpleString(), f.name == LOAD_MONTH)
                     for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(listing, COLUMN_LISTING)
@@ -240,22 +253,29 @@ def _first_reason(name: str, sources: dict[str, DataFrame], rows: DataFrame) ->
     return rows.withColumn("reason", reason)
 
 
+CHUNK = 100_000  # copies of one row that a single task makes at a time
+
+
 def validate_fact(name: str, sources: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Split a fact source into rows to load and quarantined rows with one reason each.
 
     Copies are counted per distinct row (partial aggregation, so a row repeated
     many times never gathers in one task); the first copy goes through the
-    checks, the others are quarantined as ``repeated_row``.
+    checks, the others are quarantined as ``repeated_row``.  The checked rows are
+    staged, so both parts come from one pass over the source.
     """
-    cols = SPECS[name].schema.names
+    spark, cols = sources[name].sparkSession, SPECS[name].schema.names
     counted = sources[name].groupBy(*cols).agg(F.count("*").alias("_copies"))
-    checked = _first_reason(name, sources, counted)
+    checked = _stage(_first_reason(name, sources, counted).select(*cols, "reason", "_copies"))
     passed = checked.where(F.col("reason").isNull()).select(*cols)
     failed = checked.where(F.col("reason").isNotNull()).select(*cols, "reason")
-    repeats = (counted.where(F.col("_copies") > 1)
-               # In two steps, so that no array gets long however often a row is repeated.
-               .withColumn("_from", F.explode(F.sequence(F.lit(2).cast("long"), F.col("_copies"), F.lit(100_000).cast("long"))))
-               .select(*cols, F.explode(F.sequence(F.col("_from"), F.least("_copies", F.col("_from") + 99_999))).alias("_copy"))
+    chunks = (checked.where(F.col("_copies") > 1)
+              .withColumn("_from", F.explode(F.sequence(F.lit(2).cast("long"), F.col("_copies"), F.lit(CHUNK).cast("long")))))
+    # The copies of a row that has very many are made by many tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.col("_copies") > CHUNK
+    repeats = (chunks.where(~hot).union(chunks.where(hot).repartition(tasks, "_from"))
+               .select(*cols, F.explode(F.sequence(F.col("_from"), F.least("_copies", F.col("_from") + CHUNK - 1))).alias("_copy"))
                .select(*cols, F.lit("repeated_row").alias("reason")))
     return passed, failed.unionByName(repeats)
 

@@ -92,6 +92,28 @@ def test_create_tables_leaves_existing_tables(spark):
         ["decimal(18,2)"]
 
 
+def test_existing_tables_are_listed_as_stored(spark):
+    root = fresh_root()
+    src = sources_with(spark, traffic=traffic_rows(["2021-02-03"]))
+    warehouse.create_tables(spark, root, src)
+    warehouse.reload_month(spark, root, "traffic", src["traffic"], "2021-02-01")
+    src["traffic"] = src["traffic"].withColumn("visitors", src["traffic"].visitors.cast("string"))
+    listed = [r for r in warehouse.create_tables(spark, root, src).collect() if r.table_name == "traffic"]
+    assert {r.column_name: r.data_type for r in listed}["visitors"] == "bigint"
+    assert (listed[-1].column_name, listed[-1].data_type, listed[-1].is_partition) == ("load_month", "date", True)
+
+
+def test_each_row_passes_or_is_quarantined_once(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "CHUNK", 3)  # so that a few copies count as very many
+    rows = traffic_rows(["2021-02-03"]) * 12 + traffic_rows(["2021-02-04"]) * 2 + traffic_rows([None, "2021-02-05"], None)
+    src = sources_with(spark, traffic=rows, stores=[("M0001", "A", "f", "r", None)])
+    passed, bad = warehouse.validate_fact("traffic", src)
+    assert sorted(r.date for r in passed.collect()) == [d("2021-02-03"), d("2021-02-04")]
+    reasons = sorted((r.reason, str(r.date)) for r in bad.collect())
+    assert reasons == [("null_key", "None"), ("null_visitors", "2021-02-05")] + [("repeated_row", "2021-02-03")] * 11 + [
+        ("repeated_row", "2021-02-04")]
+
+
 def test_malformed_csv_fails_and_leaves_target(spark):
     root = fresh_root()
     src = sources_with(spark, bills_item=[(1, 1, 5, 1, D("1.00"), D("1.00"), d("2021-02-02"))])
