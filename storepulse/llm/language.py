@@ -8,7 +8,6 @@ does not suffer, so a stray word does not make a text bilingual.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,6 @@ from storepulse.llm.batches import map_rows
 from storepulse.llm.ngrams import count_triples
 
 N_CODES = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
 # Everything in ASCII but letters separates words; bytes of other characters belong to them.
 _SPACED = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 UNDETERMINED = "und"
@@ -70,7 +68,7 @@ def mixture(text: str | None, model: LanguageModel, penalty: float = 2.0) -> dic
     A language is dropped if that costs less log-likelihood than ``penalty`` times
     the logarithm of the number of words.
     """
-    if not text or not model.languages or not LETTER.search(text):
+    if not text or not model.languages or not any(map(str.isalpha, text)):
         return {}
     codes = triple_codes(text)
     if not len(codes):

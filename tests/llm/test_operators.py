@@ -202,7 +202,7 @@ def test_language_mixture(spark):
     rows = [(lang, text[lang](40)) for lang in WORDS for _ in range(20)] + [(None, "x"), ("aa", None)]
     model = language.fit(frame(spark, rows, "lang string, text string, grp string, code int"))
     docs = [(1, text["aa"](50)), (2, text["bb"](50)), (3, text["aa"](30) + " " + text["bb"](70)), (4, None), (5, "12 !"),
-            (6, ""), (7, text["aa"](60) + " schwer")]
+            (6, "½ ² 🙂"), (7, text["aa"](60) + " schwer")]
     found = {r.doc_id: r for r in language.identify(frame(spark, docs), model).collect()}
     assert [found[i].main for i in range(1, 8)] == ["aa", "bb", "bb", "und", "und", "und", "aa"]
     assert abs(found[3].languages["bb"] - 0.7) < 0.05 and found[4].share == 0 and len(found[1].languages) == 1
