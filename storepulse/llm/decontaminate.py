@@ -30,12 +30,17 @@ def normalised(text: str | None) -> str:
     return f" {b' '.join(words).decode('utf-8')} " if words else ""
 
 
+def words_of(plain: str) -> list[str]:
+    """The words of a normalised text; no-break, ideographic and other such spaces are part of a word."""
+    return plain.strip(" ").split(" ")
+
+
 @lru_cache(maxsize=2)
 def _automaton(items: tuple[tuple[str | None, str], ...], window: int) -> ahocorasick.Automaton:
     """Patterns of all items; each pattern knows its number of words and the items that hold it."""
     owners: dict[str, tuple[int, set]] = {}
     for item_id, text in items:
-        words = text.split()
+        words = words_of(text)
         for i in range(max(1, len(words) - window + 1)):
             part = words[i:i + window]
             owners.setdefault(f" {' '.join(part)} ", (len(part), set()))[1].add(item_id)
@@ -68,7 +73,7 @@ def _scanner(items: tuple, window: int):
         runs, found, ends = [], set(item_ids or ()), None
         for end, (length, owners) in automaton.iter(plain) if plain else ():
             if ends is None:  # only for texts with a hit: where each word ends, there and in the original
-                ends = list(accumulate(len(w) + 1 for w in plain.split()))
+                ends = list(accumulate(len(w) + 1 for w in words_of(plain)))
                 spans = [m.span() for m in WORD.finditer(text)]
             last = bisect_right(ends, end) - 1
             runs.append((last - length + 1, last, spans[last - length + 1][0], spans[last][1]))

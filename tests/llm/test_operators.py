@@ -105,6 +105,22 @@ def test_passages_match_brute_force(spark, block_chars):
     assert {r.doc_id for r in held.collect()} == {r.doc_id for r in found if r.hits}
 
 
+@pytest.mark.parametrize("space", ["\u00a0", "\u3000", "\u2028", "\u0085"])
+def test_wide_spaces_are_part_of_a_word(spark, space):
+    items = [(1, f"quoi{space}? " + prose(1, 12)), (2, f"one{space}two three"), (3, prose(3, 10))]
+    docs = [(1, "x " + items[0][1] + " y"), (2, f"a{space}b, one{space}two three"), (3, "one two three"),
+            (4, f"a{space}b c{space}{space}d {space} " + prose(3, 10))]
+    table = frame(spark, items, "item_id long, text string")
+    found = {r.doc_id: r for r in decontaminate.find_passages(frame(spark, docs), table).collect()}
+    for doc_id, text in docs:
+        n, hit, owners = plain_hits(text, items, 10)
+        r = found[doc_id]
+        assert (r.n_words, [w for h in r.hits for w in range(h.first_word, h.last_word + 1)], r.item_ids) == (
+            n, sorted(hit), owners)
+    assert [found[i].item_ids for i in (1, 2, 3, 4)] == [["1"], ["2"], [], ["3"]]
+    assert text[found[4].hits[0].start:found[4].hits[0].end] == prose(3, 10)
+
+
 def test_no_items(spark):
     none = frame(spark, [], "item_id long, text string")
     assert all(not r.hits for r in decontaminate.find_passages(frame(spark, ODD), none).collect())
