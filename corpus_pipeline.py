@@ -31,11 +31,15 @@ def keep_civil(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest doc_id."""
-    later = f"{new_run_dir(spark, 'later-copies')}"
-    (nearcopies.link_near_copies(docs).where("doc_id <> component_id").select("doc_id").distinct()
-     .write.parquet(later))
-    return docs.join(broadcast_if_small(spark.read.parquet(later)), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies, the document with the smallest doc_id; of its equal rows, one."""
+    folder = new_run_dir(spark, "later-copies")
+    (nearcopies.link_near_copies(docs).groupBy("doc_id")
+     .agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
+     .where("doc_id <> component_id OR n > 1").write.parquet(folder))
+    found = spark.read.parquet(folder)
+    later = found.where("doc_id <> component_id").select("doc_id")
+    kept = docs.join(broadcast_if_small(later), "doc_id", "left_anti").select(docs.columns)
+    return nearcopies.without_repeats(kept, found.where("doc_id = component_id").select("doc_id")).select(docs.columns)
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -108,7 +108,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, folder: str, length: int, percent
     pairs.distinct().write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     pairs.selectExpr("explode(array(a, b)) AS doc_id").distinct().write.parquet(f"{folder}/ids")
-    sets = map_rows(docs.join(broadcast_if_small(spark.read.parquet(f"{folder}/ids")), "doc_id", "left_semi"),
+    sets = map_rows(docs.select("doc_id", "text")
+                    .join(broadcast_if_small(spark.read.parquet(f"{folder}/ids")), "doc_id", "left_semi"),
                     lambda: lambda doc_id, text: [(doc_id, shingles(text, length).view(np.int64))],
                     "doc_id long, shingles array<long>", rows_per_batch=200)
     sets.write.parquet(f"{folder}/sets")
@@ -124,18 +125,30 @@ def _rarest_shingles(docs: DataFrame, stored, length: int, similarity: float) ->
 
     A passage that many documents hold is left out unless it makes up most of the document.
     """
-    sets = map_rows(docs, lambda: lambda doc_id, text: [(doc_id, shingles(text, length).view(np.int64))],
-                    "doc_id long, keys array<long>", rows_per_batch=200)
-    each = stored(sets.select("doc_id", F.size("keys").alias("size"), F.explode("keys").alias("key")), "shingles")
+    sets = map_rows(docs, lambda: lambda doc_id, text, version: [(doc_id, version, shingles(text, length).view(np.int64))],
+                    "doc_id long, version long, keys array<long>", rows_per_batch=200)
+    each = stored(sets.select("doc_id", "version", F.size("keys").alias("size"), F.explode("keys").alias("key")), "shingles")
     shared = stored(each.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"), "shared")
     # Shingles of one document only come first, but lead to no other.
     return (each.join(shared, "key")
-            .withColumn("place", F.expr("size - count(*) OVER (PARTITION BY doc_id) + row_number() OVER "
-                                        "(PARTITION BY doc_id ORDER BY holders, key)"))
+            .withColumn("place", F.expr("size - count(*) OVER (PARTITION BY doc_id, version) + row_number() OVER "
+                                        "(PARTITION BY doc_id, version ORDER BY holders, key)"))
             .where(F.expr(f"place <= size - ceil({similarity}D * size - 1e-9D) + 1"))
             .select("key", "doc_id", "size", "place"))
 
 
+def without_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each doc_id and text; ``repeated`` has the doc_id of all that have several rows.
+
+    Only the rows of those are shuffled.
+    """
+    if not repeated.limit(1).count():
+        return docs
+    ids = broadcast_if_small(repeated)
+    return docs.join(ids, "doc_id", "left_anti").unionByName(
+        docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def link_near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -159,20 +172,26 @@ def link_near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> Dat
         return spark.read.parquet(f"{folder}/{name}")
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    digests = stored(docs.select("doc_id", F.unhex(F.md5("text")).alias("digest")), "digests")
+    version = F.xxhash64("text").alias("version")  # tells the texts of one doc_id apart
+    digests = stored(docs.select("doc_id", version, F.unhex(F.md5("text")).alias("digest")), "digests")
     repeated = stored(digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
                       .where("n > 1").drop("n"), "repeated")
     members = stored(digests.join(repeated, "digest", "left")
-                     .select("doc_id", F.coalesce("first", "doc_id").alias("first")), "members")
-    copies = members.where("doc_id <> first").select("doc_id").distinct()
-    distinct = docs.join(broadcast_if_small(stored(copies, "copies")), "doc_id", "left_anti")
-
-    def sketch(doc_id, text):
+                     .select("doc_id", "version", F.coalesce("first", "doc_id").alias("first")), "members")
+    several_rows = stored(members.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"),
+                          "several-rows")
+    copies = members.where("doc_id <> first").select("doc_id", "version").distinct()
+    distinct = (without_repeats(docs, several_rows).select("doc_id", "text", version)
+                .join(broadcast_if_small(stored(copies, "copies")), ["doc_id", "version"], "left_anti")
+                .select("doc_id", "text", "version"))
+
+    def sketch(doc_id, text, version):
         hashes = shingles(text, length)
-        yield doc_id, len(hashes), [(band, spare, keys) for band, spare, keys in sketches(hashes, similarity)]
+        yield doc_id, version, len(hashes), [(band, spare, keys) for band, spare, keys in sketches(hashes, similarity)]
 
-    sketched = stored(map_rows(distinct, lambda: sketch, "doc_id long, n_shingles long, "
+    sketched = stored(map_rows(distinct, lambda: sketch, "doc_id long, version long, n_shingles long, "
                                "sketches array<struct<band:int,spare:int,keys:array<long>>>", 200), "sketches")
+    counted = members.join(sketched.selectExpr("doc_id AS first", "version", "n_shingles"), ["first", "version"])
     bands = sketched.select("doc_id", F.inline("sketches"))
     found = stored(bands.select("doc_id", F.explode("keys").alias("key")).groupBy("key")
                    .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
@@ -208,7 +227,11 @@ def link_near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> Dat
     crowds_of = rare.where(F.col("n") > CROWDED)
     to_ends = (crowds_of.select(F.explode(F.array("low", "high")).alias("end"), "doc_id").where("end <> doc_id")
                .select(F.least("end", "doc_id").alias("a"), F.greatest("end", "doc_id").alias("b")))
-    links = stored(_linked(likely.union(within).union(to_ends), distinct, f"{folder}/1", length, percent), "links-1")
+    links = _linked(likely.union(within).union(to_ends), distinct, f"{folder}/1", length, percent)
+    if several_rows.limit(1).count():  # a document with several texts links what each of them is a copy of
+        links = links.union(counted.where("doc_id <> first AND n_shingles > 0").join(several_rows, "doc_id", "left_semi")
+                            .select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct())
+    links = stored(links, "links-1")
     labels = connected_components(links)
     # What crowds still hold in more than one component.
     placed = (crowds_of.join(labels, crowds_of.doc_id == labels.id, "left")
@@ -223,7 +246,5 @@ def link_near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> Dat
         more = stored(_linked(across, distinct, f"{folder}/2", length, percent), "links-2")
         if more.limit(1).count():
             labels = connected_components(links.union(more))
-    return (members.join(sketched.selectExpr("doc_id AS first", "n_shingles"), "first")
-            .join(labels.withColumnRenamed("id", "first"), "first", "left")
-            .select("doc_id", "n_shingles",
-                    F.expr("if(n_shingles = 0, doc_id, coalesce(component, first))").alias("component_id")))
+    return (counted.withColumn("id", F.expr("if(n_shingles = 0, doc_id, first)")).join(labels, "id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id")))

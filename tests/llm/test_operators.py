@@ -250,7 +250,7 @@ def plain_components(docs):
 
 def test_near_copies_match_brute_force(spark):
     rng = random.Random(11)
-    docs, passage = ODD[:8], prose(77, 60)
+    docs, passage = list(ODD), prose(77, 60)
     for group in range(25):
         base = [f"{rng.choice(PLAIN)}{rng.randrange(300)}" for _ in range(rng.choice([3, 4, 5, 8, 9, 10, 13, 40, 150]))]
         for _ in range(rng.choice([1, 2, 3, 14])):
@@ -265,6 +265,13 @@ def test_near_copies_match_brute_force(spark):
     assert nearcopies.link_near_copies(frame(spark, [])).count() == 0
 
 
+def test_equal_rows_and_versions_of_a_document(spark):
+    a, b, c = prose(1, 40), prose(2, 40), prose(3, 40)
+    docs = [(3, a)] * 4 + [(5, a), (5, b), (7, b + " end"), (8, c), (8, c), (9, ""), (9, c), (10, None), (10, "")]
+    rows = sorted((r.doc_id, r.component_id) for r in nearcopies.link_near_copies(frame(spark, docs)).collect())
+    assert rows == [(3, 3)] * 4 + [(5, 3)] * 2 + [(7, 3)] + [(8, 8)] * 2 + [(9, 8)] * 2 + [(10, 10)] * 2
+
+
 # --- learned scores ---------------------------------------------------------------------------------
 
 def test_quality_on_held_out_texts(spark):

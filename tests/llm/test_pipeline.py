@@ -19,6 +19,14 @@ def test_stages(spark, smoke_dir):
     assert docs.where("NOT exact").count() == 0
 
 
+def test_one_of_equal_rows_stays(spark):
+    docs = spark.createDataFrame([(1, "one two three", "a")] * 3 + [(2, "one two three", "b"), (4, "four", "c"), (4, "five", "c")],
+                                 "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_first_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(kept.collect()) == [(1, "one two three", "a"), (4, "five", "c"), (4, "four", "c")]
+
+
 def test_empty_documents(spark, smoke_dir):
     docs = read_table(spark, smoke_dir, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
