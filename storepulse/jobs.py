@@ -9,6 +9,7 @@ location is given, and return the table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.functions.dates import DateLike, to_date
 from storepulse.operators import approx, assortment, baskets, daily, kpis, mart, models, promos, quality, scoring
@@ -483,18 +484,28 @@ def coupon_basket_comparison(spark: SparkSession, source_dir: str, start: DateLi
     return assortment.coupon_basket_comparison(t.coupons, t.promos, t.promo_types, t.bills_head, t.bills_item, start, end)
 
 
-def promo_cannibalisation(spark: SparkSession, source_dir: str, start: DateLike = MART_RANGE[0],
-                          end: DateLike = MART_RANGE[1]) -> DataFrame:
+def _business_days(bills_head: DataFrame, start: DateLike, end: DateLike) -> tuple[DateLike, DateLike]:
+    """The range, open ends filled with the first and last day of the receipts that have a store."""
+    if start is None or end is None:
+        first, last = bills_head.where("store_id IS NOT NULL").agg(F.min("calday"), F.max("calday")).first()
+        # Without receipts any day will do: there is nothing to report.
+        start, end = start or first or end or DEFAULT_DAY, end or last or start or DEFAULT_DAY
+    return start, end
+
+
+def promo_cannibalisation(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Units that other products of the category lost while a promotion ran."""
     t = source_tables(spark, source_dir)
-    return assortment.promo_cannibalisation(_products(spark, source_dir), t.promos, t.bills_head, t.bills_item, start, end)
+    return assortment.promo_cannibalisation(_products(spark, source_dir), t.promos, t.bills_head, t.bills_item,
+                                            *_business_days(t.bills_head, start, end))
 
 
-def promo_stockout_suspects(spark: SparkSession, source_dir: str, start: DateLike = MART_RANGE[0],
-                            end: DateLike = MART_RANGE[1], min_missed: int = 4) -> DataFrame:
+def promo_stockout_suspects(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None,
+                            min_missed: int = 4) -> DataFrame:
     """Stores where a promoted product stopped selling for unusually long."""
     t = source_tables(spark, source_dir)
-    return assortment.promo_stockout_suspects(t.promos, t.bills_head, t.bills_item, start, end, min_missed)
+    return assortment.promo_stockout_suspects(t.promos, t.bills_head, t.bills_item,
+                                              *_business_days(t.bills_head, start, end), min_missed)
 
 
 # --- approximate aggregates ---------------------------------------------------------------

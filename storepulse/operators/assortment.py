@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.dates import DateLike, in_range, to_date
+from storepulse.functions.dates import SQL_MAX_DATE, SQL_MIN_DATE, DateLike, in_range, to_date
 from storepulse.functions.ratios import percent, rounded_ratio, sql_percent, sql_ratio
 from storepulse.operators.coupons import MATCHED_COUPONS_SQL, matched_coupons
 from storepulse.operators.facts import STORE_LINES_SQL, receipts, sql_receipts, store_lines
@@ -144,7 +144,11 @@ FROM g"""
 
 # Every day of the range against every promotion, sales or not.
 PROMO_CANNIBALISATION_SQL = _SOLD_SQL + """,
-days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '{start}', DATE '{end}', INTERVAL 1 DAY) t(d)),
+bounds AS (SELECT min(calday) AS lo, max(calday) AS hi FROM bills_head WHERE store_id IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(
+           CASE WHEN DATE '{start}' = DATE '""" + SQL_MIN_DATE + """' THEN lo ELSE DATE '{start}' END,
+           CASE WHEN DATE '{end}' = DATE '""" + SQL_MAX_DATE + """' THEN hi ELSE DATE '{end}' END, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM bounds),
 calm AS (SELECT product_id, category FROM products p WHERE NOT EXISTS (
            SELECT 1 FROM promos o JOIN days ON day >= valid_from AND (valid_to IS NULL OR day <= valid_to)
            WHERE o.product_id = p.product_id)),

@@ -6,11 +6,12 @@ import datetime as dt
 from decimal import Decimal as D
 
 from storepulse import jobs
+from storepulse.functions.sqltext import render
 from storepulse.operators import assortment
 from storepulse.plans import marts
 from storepulse.schemas import SPECS
 from storepulse.sources.tables import source_tables
-from tests.conftest import rows_of
+from tests.conftest import assert_same_rows, duck, rows_of
 
 START = dt.date(2021, 1, 1)
 
@@ -52,6 +53,16 @@ def test_shelf_gaps(spark):
     assert (r.gap_days, r.sale_days, r.trading_days, r.missed_days) == (5, 7, 12, D("2.92"))
 
 
+def test_promotion_reports_cover_all_receipts(spark, smoke_dir):
+    con = duck(smoke_dir)
+    first, last = con.execute("SELECT min(calday), max(calday) FROM bills_head WHERE store_id IS NOT NULL").fetchone()
+    report = jobs.promo_cannibalisation(spark, smoke_dir)
+    assert {r.promo_days + r.other_days for r in report.collect()} == {(last - first).days + 1}
+    assert_same_rows(report, con, render(assortment.PROMO_CANNIBALISATION_SQL))
+    assert_same_rows(jobs.promo_stockout_suspects(spark, smoke_dir, min_missed=1), con,
+                     render(assortment.PROMO_STOCKOUT_SUSPECTS_SQL, min_missed=1))
+
+
 def test_categories_and_baskets(spark):
     products = spark.createDataFrame([(1, "tea")], "product_id long, category string")
     heads, items = shop(spark, {1: [2] * 4, 2: [1] * 4}, days=4)
