@@ -2,9 +2,9 @@
 
 Readers see through ``1d10t``, ``i d i o t`` and ``idiiiot``; so does a noisy-channel
 decoder.  Each run of equal characters of a disguised word may stand for one of several
-letters, once or twice, or for nothing.  A Viterbi search finds the most likely letters
-under a character model.  The restored words are then scored with terms learned from
-labelled texts.
+letters, once or twice, or for nothing, and each gap of a spaced-out text may part two
+words or not.  A Viterbi search finds the most likely letters and gaps under a character
+model.  The restored words are then scored with terms learned from labelled texts.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ INSERTED, DOUBLED, LOOKALIKE = -3.0, -1.0, -0.5
 
 SPACED_OUT = re.compile(r"(?<!\S)(?:[^\s]{1,2}[ \t]){2,}[^\s]{1,2}(?!\S)")
 DISGUISED = re.compile(r"[a-z][^a-z]+[a-z]|^[^a-z]?[a-z]*[^a-z][a-z]+|[a-z]+[^a-z]+[a-z]*$|([a-z])\1\1")
+PLAIN_NUMBER = re.compile(r"[\d\s.,:/%()+$€£¥-]+")
 _EDGES = ".,;:?\"'()[]{}<>…»«“”‘’*#%&~_-="
 _N = 28  # a space, 26 letters and any other letter
 _CODE = bytes(b - 96 if 97 <= b <= 122 else 27 if b > 127 else 0 for b in bytes(range(256)).lower())
@@ -62,55 +63,79 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
 
-def restore(word: str, log_letters: np.ndarray) -> str:
-    """The most likely plain spelling of a disguised word."""
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+def restore(word: str, log_letters: list[float]) -> str:
+    """The most likely plain spelling of a disguised word; a space in it may part two words or not."""
+    paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
+    before = ""
     for char, run in groupby(word):
         length = len(list(run))
-        if "a" <= char <= "z":
+        if char == " ":
+            options = [("", 0.0), (" ", 0.0)]
+        elif "a" <= char <= "z":
             options = [(char, 0.0)] if length == 1 else [(char, DOUBLED), (char * 2, 0.0 if length == 2 else DOUBLED)]
+            if char == before:  # doubled across a gap
+                options.append(("", DOUBLED))
         else:
             options = [("", INSERTED)]
             for letter in LOOKALIKES.get(char, ""):
                 options += [(letter, LOOKALIKE)] + [(letter * 2, LOOKALIKE)] * (length > 1)
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
+        if char != " ":
+            before = char
+        reached: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (score, text) in paths.items():
             for letters, cost in options:
                 x, y, total = a, b, score + cost
                 for letter in letters:
-                    z = ord(letter) - 96
+                    z = 0 if letter == " " else ord(letter) - 96
                     total += log_letters[(x * _N + y) * _N + z]
                     x, y = y, z
-                if total > reached.get((x, y), (-math.inf, ""))[0]:
-                    reached[x, y] = total, text + letters
+                if (x, y) not in reached or total > reached[x, y][0]:
+                    reached[x, y] = total, (text, letters) if letters else text
         paths = reached
-    return max((score + log_letters[(a * _N + b) * _N], text) for (a, b), (score, text) in paths.items())[1]
+    _, text = max(((score + log_letters[(a * _N + b) * _N], text) for (a, b), (score, text) in paths.items()),
+                  key=lambda path: path[0])
+    parts = []
+    while text:
+        text, letters = text
+        parts.append(letters)
+    return "".join(reversed(parts))
 
 
 class Reader:
     """Finds the weight of the worst term in each word; remembers words it has seen."""
 
     def __init__(self, terms: dict[str, float], log_letters: np.ndarray, remembered: int = 300_000):
-        self.terms, self.log_letters, self.remembered = terms, log_letters, remembered
+        self.terms, self.log_letters, self.remembered = terms, log_letters.tolist(), remembered
         self.weights: dict[str, float] = {}
+        self.runs: dict[str, list[str]] = {}
 
-    def plain(self, word: str) -> str:
-        """A word as it is meant, folded; words of more than 40 characters are no disguise."""
+    def spellings(self, word: str) -> set[str]:
+        """A word as it is written and as it is meant, both folded."""
         word = fold(word).strip(_EDGES)
         bare = word.rstrip("!")
-        if bare.isalpha() and not DISGUISED.search(bare):
-            return bare
         letters = sum("a" <= c <= "z" for c in word)
-        if len(word) > 40 or letters < 2 or 2 * letters < len(set(word)):
-            return bare
-        return restore(bare if bare.isalpha() else word, self.log_letters)
+        if (bare.isalpha() and not DISGUISED.search(bare) or len(word) > 40 or letters < 2
+                or 2 * letters < len(set(word))):
+            return {bare}
+        return {bare, restore(bare if bare.isalpha() else word, self.log_letters)}
+
+    def spaced_out(self, run: str) -> list[str]:
+        """The words of a text whose letters are set apart."""
+        found = self.runs.get(run)
+        if found is None:
+            if len(self.runs) >= self.remembered:
+                self.runs.clear()
+            plain = " ".join(fold(run).split())
+            found = [] if PLAIN_NUMBER.fullmatch(plain) else restore(plain, self.log_letters).split()
+            self.runs[run] = found
+        return found
 
     def weight(self, word: str) -> float:
         found = self.weights.get(word)
         if found is None:
             if len(self.weights) >= self.remembered:
                 self.weights.clear()
-            found = max((self.terms.get(t, 0.0) for t in terms_of(self.plain(word))), default=0.0)
+            found = max(self.terms.get(t, 0.0) for w in self.spellings(word) for t in terms_of(w))
             self.weights[word] = found
         return found
 
@@ -118,7 +143,7 @@ class Reader:
         """Weight of the worst term, number of different toxic words, and their share."""
         words = set(text.split())
         for match in SPACED_OUT.finditer(text):
-            words.add("".join(match[0].split()))
+            words.update(self.spaced_out(match[0]))
         hits = [w for w in map(self.weight, words) if w > 0]
         return max(hits, default=0.0), math.log1p(len(hits)), math.sqrt(len(hits) / (len(words) + 1))
 
