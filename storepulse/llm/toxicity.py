@@ -30,7 +30,7 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 INSERTED, DOUBLED, LOOKALIKE = -3.0, -1.0, -0.5
 
 SPACED_OUT = re.compile(r"(?<!\S)(?:[^\s]{1,2}[ \t]){2,}[^\s]{1,2}(?!\S)")
-DISGUISED = re.compile(r"[a-z][^a-z]+[a-z]|^[^a-z]?[a-z]*[^a-z][a-z]+|[a-z]+[^a-z]+[a-z]*$|([a-z])\1\1")
+DISGUISED = re.compile(r"[a-z][^a-z]+[a-z]|([a-z])\1|[" + re.escape("".join(LOOKALIKES)) + "]")
 PLAIN_NUMBER = re.compile(r"[\d\s.,:/%()+$€£¥-]+")
 _EDGES = ".,;:?\"'()[]{}<>…»«“”‘’*#%&~_-="
 _N = 28  # a space, 26 letters and any other letter
@@ -113,9 +113,7 @@ class Reader:
         """A word as it is written and as it is meant, both folded."""
         word = fold(word).strip(_EDGES)
         bare = word.rstrip("!")
-        letters = sum("a" <= c <= "z" for c in word)
-        if (bare.isalpha() and not DISGUISED.search(bare) or len(word) > 40 or letters < 2
-                or 2 * letters < len(set(word))):
+        if not DISGUISED.search(bare) or PLAIN_NUMBER.fullmatch(bare):
             return {bare}
         return {bare, restore(bare if bare.isalpha() else word, self.log_letters)}
 

@@ -295,7 +295,7 @@ def test_toxicity_sees_through_disguise(spark):
     docs = [(i, prose(i, 50) + (f" you {['grumblo', 'snidfark', 'wubblort'][i % 3]} " if i % 4 == 0 else " ") + prose(-i, 20))
             for i in range(1000, 1600)]
     hidden = ["gr0mblo", "GRUMBLO!!", "g r u m b l o", "gruuuumblo", "sn1df4rk", "s.n.i.d.f.a.r.k", "wubbl0rt,",
-              "he is a g r u m b l o", "s n i d f a r k g r u m b l o",
+              "he is a g r u m b l o", "s n i d f a r k g r u m b l o", "6rum810", "5n1df4rk", "wu88l0r7", "ggrruummbblloo",
               "t h e q u i c k b r o w n f o x j u m p s o v e r a l a z y d o g y o u g r u m b l o"]
     tests = [(i, f"{prose(i, 20)} {word} {prose(i + 50, 20)}") for i, word in enumerate(hidden[1:], 1)]
     table = frame(spark, docs + ODD[:8] + [(9000 + i, t) for i, t in tests])
