@@ -9,6 +9,7 @@ the labelled blocks below, tells article text from the rest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html import unescape
 
@@ -33,6 +34,7 @@ BESIDE_NAME = re.compile(
 ARTICLE_NAME = re.compile(
     r"(?:^|[\s_-])(?:article|story|entry|post)[\s_-]?(?:body|content|text)(?:$|[\s_-])|^main(?:-?content)?$", re.I)
 ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+PAGE_WIDE = 0.9  # share of a page's unlinked words from which on an element is the page itself
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 # Labelled blocks: words and link density of the block, of the one before and of the one after,
@@ -58,6 +60,10 @@ LABELLED = """
   5 0.0  50 0.0   4 1.0  1 1  0
   3 1.0   4 1.0   3 1.0  1 1  0
   1 0.0  40 0.0   0 0.0  1 1  0
+120 0.0  90 0.0 110 0.0  0 1  1
+150 0.0 120 0.0  95 0.1  0 1  1
+100 0.1 110 0.0 130 0.0  0 1  1
+110 0.8  90 0.7 100 0.9  0 1  0
   8 0.0   9 0.0  30 0.0  1 0  1
   3 0.0   6 0.0  60 0.0  1 0  1
   1 0.0   9 0.0   9 0.0  1 0  1
@@ -138,19 +144,47 @@ def _is_article(tree, features: tuple) -> bool:
     return bool(tree)
 
 
-def _place(name: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element holds the article, and whether it stands beside it."""
+def _place(name: str, attributes: str) -> tuple[bool, bool, bool]:
+    """Whether an element holds the article, stands beside it, and only seems to by its name or as a form."""
     names = ["".join(m) for m in ATTRIBUTE.findall(attributes)] if "=" in attributes else []
     article = name in ("article", "main") or any(ARTICLE_NAME.search(n) for n in names)
-    return article, (name in BESIDE or not article and any(BESIDE_NAME.search(n) for n in names)
-                     or bool(attributes) and bool(HIDDEN.search(attributes)))
+    beside = name in BESIDE and name != "form" or bool(attributes) and bool(HIDDEN.search(attributes))
+    named = name not in ("html", "body") and any(BESIDE_NAME.search(n) for n in names)
+    return article, beside, name == "form" or named and (not article or name in ("article", "main"))
+
+
+def _marks(opened: list[tuple[str, bool, bool, bool, int]]) -> tuple[int, bool, tuple[int, ...]]:
+    """For a block in these elements: in an article, surely beside it, and the elements that only seem beside it.
+
+    An <article> or <main> without such a name of its own ends what the elements around it seem to be.
+    """
+    seeming: list[int] = []
+    for name, _, _, seems, number in opened:
+        if name not in ("article", "main"):
+            seeming += [number] * seems
+        elif not seems:
+            seeming.clear()
+    return int(any(o[1] for o in opened)), any(o[2] for o in opened), tuple(seeming)
+
+
+def _settled(found: list[tuple]) -> list[tuple[str, int, float, int, int]]:
+    """Blocks with their final mark: an element around nearly all unlinked words of a page is not beside anything."""
+    held: Counter = Counter()
+    total = 0.0
+    for _, n, density, _, beside, seeming in found:
+        if not beside:
+            total += n * (1 - density)
+            for number in seeming:
+                held[number] += n * (1 - density)
+    return [(text, n, density, article, int(beside or any(held[i] < PAGE_WIDE * total for i in seeming)))
+            for text, n, density, article, beside, seeming in found]
 
 
 def blocks_of(html: str) -> list[tuple[str, int, float, int, int]]:
     """Text blocks in page order: text, words, link density, in an article, beside it."""
-    out: list[tuple[str, int, float, int, int]] = []
+    out: list[tuple] = []
     parts: list[str] = []
-    opened: list[tuple[str, bool, bool]] = []  # name, article, beside
+    opened: list[tuple[str, bool, bool, bool, int]] = []  # name, article, beside, seems beside, position
     linked, link_at = 0, None
 
     def words(some: list[str]) -> int:
@@ -165,7 +199,7 @@ def blocks_of(html: str) -> list[tuple[str, int, float, int, int]]:
             found = unescape("".join(parts)).split()
             if found:
                 out.append((" ".join(found), len(found), min(1.0, linked / len(found)),
-                            int(any(o[1] for o in opened)), int(any(o[2] for o in opened))))
+                            *_marks(opened)))
         parts, linked = [], 0
 
     at = 0
@@ -199,10 +233,10 @@ def blocks_of(html: str) -> list[tuple[str, int, float, int, int]]:
         else:
             if name in ("p", "li", "td", "tr", "option", "dt", "dd") and opened and opened[-1][0] == name:
                 opened.pop()
-            opened.append((name, *_place(name, attributes)))
+            opened.append((name, *_place(name, attributes), token.start()))
     parts.append(html[at:])
     end_block()
-    return out
+    return _settled(out)
 
 
 def main_text(html: str | None) -> str:

@@ -207,6 +207,16 @@ def test_page_text(spark):
     assert all(r.n_chars == len(r.text) for r in rows.values())
 
 
+@pytest.mark.parametrize("around", ["<body class='single no-sidebar'>{}</body>", "<body><div class='has-sidebar'>{}</div>",
+                                    "<body><form action=/>{}</form>"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_wrappers_do_not_hide_the_article(around, element):
+    paragraphs = [prose(i, 50) for i in range(4)]
+    page = f"<nav><a href=/>Home</a></nav><{element}>{''.join(f'<p>{p}</p>' for p in paragraphs)}</{element}>"
+    comments = "<div class='comments'><p>Thank you very much.</p></div>"
+    assert extract.main_text(around.format(page + comments)) == "\n\n".join(paragraphs)
+
+
 # --- languages ----------------------------------------------------------------------------------
 
 WORDS = {"aa": "kalo mitaru senoka palimo tukare", "bb": "schwer grund flucht brechen strumpf"}
