@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, decontaminate, extract, fingerprint, hashtree, language, nearcopies, quality, toxicity, warc
+from storepulse.llm import (bpe, centroids, collocations, decontaminate, extract, fingerprint, hashtree, hosts, language,
+                            nearcopies, quality, toxicity, warc)
 from storepulse.session import new_run_dir
 
 
@@ -97,3 +98,23 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of every document and how it bears an edit of a third of the text."""
     return fingerprint.fingerprint_with_edits(read_table(spark, tables_dir, "documents"))
+
+
+# Which sites to take pages from: the longest rule that fits a page decides.
+SITE_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+              ("allow", "com/fr/"), ("block", "com/de/")]
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to take each page, by rules and by the reputation of its host."""
+    return hosts.judge_urls(read_table(spark, tables_dir, "pages"), SITE_RULES)
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most telling phrases of each language."""
+    return collocations.find_collocations(read_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector of the right length."""
+    return centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
