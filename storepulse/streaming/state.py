@@ -54,11 +54,19 @@ class StateTable:
             df = df.where(cond)
         return df.select(*self.columns, BATCH)
 
+    def _without(self, rows: DataFrame, held: DataFrame) -> DataFrame:
+        """Those of ``rows`` that ``held`` lacks, compared by key or, without one, by all columns."""
+        keys = ROW_KEYS.get(self.name)
+        if keys:
+            return rows.join(held.select(*keys).distinct(), keys, "left_anti")
+        return rows.join(held, reduce(lambda a, b: a & b, [rows[c].eqNullSafe(held[c]) for c in self.columns]), "left_anti")
+
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Append the batch's rows not yet held; returns all rows that this batch brought.
 
-        If a stop came between this write and the results that follow from it, the
-        batch runs again: nothing is appended twice, and its rows are returned as before.
+        A batch may run again after a stop, at which any part of its files may have been
+        in place already: a write moves them there one by one.  Only the rows that are
+        still missing are appended then, and all its rows are returned as before.
         """
         key = F.col(self.spec.partition_key)
         rows = batch.select(*self.columns)
@@ -67,19 +75,15 @@ class StateTable:
         rows = rows.distinct()
         # Copies of a row share its business date, so only the months the batch
         # touches (and the null-date partition) can hold them: prune the rest.
-        months = months_of(rows, self.spec.partition_key)
-        held = self._read(months)
-        current = held.where(~F.col(BATCH).eqNullSafe(F.lit(batch_id)))
-        keys = ROW_KEYS.get(self.name)
-        if keys:
-            new = rows.join(current.select(*keys).distinct(), keys, "left_anti")
-        else:
-            cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(current[c]) for c in self.columns])
-            new = rows.join(current, cond, "left_anti")
+        held = self._read(months_of(rows, self.spec.partition_key))
+        own = F.col(BATCH).eqNullSafe(F.lit(batch_id))
         shared_dir(self.spark)
-        new = new.withColumns({BATCH: F.lit(batch_id).cast("long"), LOAD_MONTH: F.trunc(key, "month")}).checkpoint()
-        if held.where(F.col(BATCH) == batch_id).limit(1).count() == 0:  # one write brings all rows of a batch or none
-            new.write.mode("append").partitionBy(LOAD_MONTH).parquet(self.path)
+        new = (self._without(rows, held.where(~own))
+               .withColumns({BATCH: F.lit(batch_id).cast("long"), LOAD_MONTH: F.trunc(key, "month")}).checkpoint())
+        missing, earlier = new, held.where(own)
+        if earlier.limit(1).count():
+            missing = self._without(new, earlier.drop(BATCH)).checkpoint()
+        missing.write.mode("append").partitionBy(LOAD_MONTH).parquet(self.path)
         return new.select(*self.columns)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import tempfile
 
 import pytest
@@ -9,6 +11,7 @@ import pytest
 from storepulse.operators.daily import daily_store_sales, daily_store_traffic
 from storepulse.sources.tables import read_parquet_table
 from storepulse.streaming import jobs
+from storepulse.streaming.state import BATCH, StateTable
 from tests.conftest import rows_of
 from tests.test_streams import write_pieces
 
@@ -76,3 +79,22 @@ def test_late_receipts(spark, smoke_dir, stop_once):
     assert rows_of(out) == rows_of(jobs.on_time_sales(heads, items, 1))
     late = heads.where("store_id IS NOT NULL AND calday IS NOT NULL").where(jobs.is_late(1)).select("bill_id").distinct()
     assert rows_of(spark.read.parquet(f"{run}/late").select("bill_id")) == rows_of(late)
+
+
+@pytest.mark.parametrize("name", ["bills_head", "bills_item", "coupons", "traffic"])
+def test_batch_whose_files_are_partly_in_place(spark, odd_dir, name):
+    """Made up for the test: a stop between two file moves, by taking away some files that a batch wrote."""
+    rows = read_parquet_table(spark, odd_dir, name)
+    path = tempfile.mkdtemp(prefix="recovery-") + "/state"
+    table = StateTable(spark, path, name)
+    table.merge(rows.limit(40), 0)
+    brought = rows_of(table.merge(rows, 1))
+    want = rows_of(table.read())
+    written = sorted(glob.glob(f"{path}/*/*.parquet"))
+    earlier = [f for f in written if spark.read.parquet(f).where(f"{BATCH} = 0").count()]
+    for file in [f for f in written if f not in earlier][::2]:
+        os.remove(file)
+    spark.catalog.refreshByPath(path)
+    assert len(rows_of(table.read())) < len(want)
+    assert rows_of(table.merge(rows, 1)) == brought
+    assert rows_of(table.read()) == want == rows_of(rows.distinct())
