@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.dates import DateLike, to_date
-from storepulse.operators import approx, assortment, baskets, daily, kpis, mart, models, promos, quality, scoring
+from storepulse.operators import (approx, assortment, baskets, counters, daily, discounts, effects, kpis, mart, models, promos,
+                                  quality, scoring, tills)
 from storepulse.operators import coupons as cpn
-from storepulse.plans import marts, warehouse
+from storepulse.plans import marts, sketches, warehouse
 from storepulse.schemas import TABLE_ORDER
 from storepulse.session import new_run_dir
 from storepulse.sources.tables import source_tables
@@ -111,6 +112,11 @@ def format_kpis(spark: SparkSession, source_dir: str, start: DateLike = None, en
     return kpis.format_kpis(_mart(spark, source_dir, start, end), source_tables(spark, source_dir).stores)
 
 
+def kpi_subtotal_report(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
+    """Store KPIs of the chain, its divisions, their formats and every store in one report."""
+    return kpis.kpi_subtotal_report(_mart(spark, source_dir, start, end), source_tables(spark, source_dir).stores)
+
+
 # Default comparison: the first six weeks of the data against the rest.
 PERIOD_A = ("2020-12-01", "2021-02-14")
 PERIOD_B = ("2021-02-15", "2021-04-30")
@@ -219,6 +225,37 @@ def coupon_penetration(spark: SparkSession, source_dir: str, start: DateLike = N
     return baskets.coupon_penetration(*args, start, end)
 
 
+def receipt_line_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coupon discounts spread over the receipt lines they belong to."""
+    _, args = _coupon_inputs(spark, source_dir)
+    return discounts.receipt_line_discounts(*args)
+
+
+def coupon_receipt_recovery(spark: SparkSession, source_dir: str, window_minutes: int = 5) -> DataFrame:
+    """The receipt each coupon most likely belongs to, by store, time and product."""
+    t = source_tables(spark, source_dir)
+    return discounts.coupon_receipt_recovery(t.coupons, t.bills_head, t.bills_item, window_minutes)
+
+
+def coupon_sharing_tills(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of tills connected by coupon codes redeemed at more than one of them."""
+    t = source_tables(spark, source_dir)
+    return tills.coupon_sharing_tills(t.coupons, t.bills_head)
+
+
+def promo_peak_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most promotions valid on one day, for each promoted product."""
+    return promos.promo_peak_overlap(source_tables(spark, source_dir).promos)
+
+
+def promo_effect_similar_stores(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """KPI changes of the stores that used a promotion against those of similar stores that did not."""
+    t = source_tables(spark, source_dir)
+    start, end = _business_days(t.bills_head, start, end)
+    redemptions = cpn.matched_coupons(t.coupons, t.promos, t.promo_types, t.bills_head, t.bills_item, start, end)
+    return effects.promo_effect_similar_stores(_mart(spark, source_dir, start, end), t.promos, redemptions, start, end)
+
+
 # --- baskets ------------------------------------------------------------------------
 
 # Pairs must share at least this many receipts to be reported.
@@ -305,6 +342,11 @@ def traffic_glitch_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.traffic_glitch_readings(source_tables(spark, source_dir).traffic)
 
 
+def counter_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Footfall counters whose normal level shifted for good."""
+    return counters.counter_level_shifts(source_tables(spark, source_dir).traffic)
+
+
 def conversion_outlier_days(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
     """Store-days whose conversion is far from the store's usual level."""
     return quality.conversion_outlier_days(_mart(spark, source_dir, start, end))
@@ -416,8 +458,8 @@ def serving_mart_publish(spark: SparkSession, source_dir: str, start: DateLike =
     return marts.publish(spark, unified_path, serving_path or run + "/serving", start, end)
 
 
-def serving_mart_store_report(spark: SparkSession, source_dir: str, start: DateLike = MART_RANGE[0],
-                              end: DateLike = MART_RANGE[1], from_dttm=None, to_dttm=None) -> DataFrame:
+def serving_mart_store_report(spark: SparkSession, source_dir: str, start: DateLike = None,
+                              end: DateLike = None, from_dttm=None, to_dttm=None) -> DataFrame:
     """Publish the mart of ``[start, end]`` and report from the published copy, as the dashboard does."""
     run = new_run_dir(spark, "mart")
     serving_mart_publish(spark, source_dir, start, end, serving_path=run + "/serving")
@@ -438,6 +480,14 @@ def late_mart_days_rebuild(spark: SparkSession, source_dir: str, start: DateLike
     return marts.rebuild_late_days(spark, t, unified_path, serving_path, start, end, since, as_of)
 
 
+def audited_mart_publish(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None,
+                         serving_path: str | None = None) -> DataFrame:
+    """Build the mart of a range, publish the days that pass a check and hold back the others."""
+    start, end = _business_days(source_tables(spark, source_dir).bills_head, start, end)
+    return marts.publish_audited(spark, _mart(spark, source_dir, start, end),
+                                 serving_path or new_run_dir(spark, "mart") + "/serving", start, end)
+
+
 def mart_fact_reconciliation(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None,
                              mart_path: str | None = None) -> DataFrame:
     """Backfill the range (unless a stored mart is given) and compare its totals with the facts."""
@@ -522,6 +572,17 @@ def approx_distinct_products_per_store(spark: SparkSession, source_dir: str, sta
     return approx.approx_distinct_products_per_store(t.bills_head, t.bills_item, start, end)
 
 
+def rolling_assortment(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None,
+                       sketch_path: str | None = None) -> DataFrame:
+    """Estimated different products of each store in the 28 days up to each date; without stored summaries, write them first."""
+    t = source_tables(spark, source_dir)
+    start, end = _business_days(t.bills_head, start, end)
+    if sketch_path is None:
+        sketch_path = new_run_dir(spark, "sketches") + "/products"
+        sketches.store_day_sketches(spark, t.bills_head, t.bills_item, sketch_path)
+    return sketches.rolling_assortment(spark, sketch_path, start, end)
+
+
 def approx_receipt_value_quantiles(spark: SparkSession, source_dir: str, start: DateLike = None,
                                    end: DateLike = None):
     """Approximate median, 90th and 99th percentile of receipt value per store."""

@@ -126,6 +126,28 @@ def promo_overlaps(promos: DataFrame, promo_types: DataFrame) -> DataFrame:
                     F.col("a.promo_kind").alias("kind_a"), F.col("b.promo_kind").alias("kind_b")))
 
 
+def promo_peak_overlap(promos: DataFrame) -> DataFrame:
+    """For each promoted product, the most promotions valid on one day, and the first stretch of days with so many.
+
+    A sweep over the days on which promotions begin or have ended: their changes are added
+    up for each day, then in the order of days.  Days on which as many begin as have ended
+    change nothing, so they do not break a stretch.  ``peak_to`` is null if it never ends.
+    """
+    valid = promos.where("valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to >= valid_from)")
+    changes = (valid.select("product_id", F.col("valid_from").alias("day"), F.lit(1).alias("change"))
+               .union(valid.where("valid_to IS NOT NULL").select("product_id", F.date_add("valid_to", 1), F.lit(-1)))
+               .groupBy("product_id", "day").agg(F.sum("change").alias("change")).where("change <> 0"))
+    order = "PARTITION BY product_id ORDER BY day"
+    levels = changes.selectExpr("product_id", "day", f"sum(change) OVER ({order}) AS valid",
+                                f"date_sub(lead(day) OVER ({order}), 1) AS last")
+    # The highest level, then its earliest day.
+    peaks = levels.groupBy("product_id").agg(F.max(F.struct("valid", -F.unix_date("day"), "day", "last")).alias("peak"))
+    counts = promos.groupBy("product_id").agg(F.count(F.lit(1)).alias("promos"))
+    return (counts.withColumnRenamed("product_id", "id").join(peaks, F.col("id").eqNullSafe(F.col("product_id")), "left")
+            .select(F.col("id").alias("product_id"), "promos", F.coalesce("peak.valid", F.lit(0)).cast("bigint").alias("peak_promos"),
+                    F.col("peak.day").alias("peak_from"), F.col("peak.last").alias("peak_to")))
+
+
 # --- DuckDB twins -----------------------------------------------------------------
 
 RECEIPT_SUMMARY_SQL = "WITH " + COUPON_VALUES_SQL + """,
@@ -195,3 +217,16 @@ SELECT a.promo_id AS promo_a, b.promo_id AS promo_b, a.product_id,
        a.promo_kind AS kind_a, b.promo_kind AS kind_b
 FROM k a JOIN k b ON a.product_id = b.product_id AND a.promo_id < b.promo_id
 WHERE greatest(a.valid_from, b.valid_from) <= coalesce(least(a.valid_to, b.valid_to), a.valid_to, b.valid_to, DATE '9999-12-31')"""
+
+PROMO_PEAK_OVERLAP_SQL = """
+WITH last AS (SELECT max(greatest(valid_from, coalesce(valid_to, valid_from))) + 1 AS day FROM promos),
+days AS (SELECT unnest(generate_series((SELECT min(valid_from) FROM promos), (SELECT day FROM last), INTERVAL 1 DAY))::DATE AS day),
+n AS (SELECT p.product_id, d.day, count(*) AS valid FROM promos p JOIN days d ON d.day >= p.valid_from
+      AND (p.valid_to IS NULL OR d.day <= p.valid_to) GROUP BY ALL),
+m AS (SELECT product_id, max(valid) AS peak FROM n GROUP BY ALL),
+f AS (SELECT n.product_id, m.peak, min(n.day) AS day FROM n JOIN m ON m.product_id = n.product_id AND m.peak = n.valid GROUP BY ALL),
+e AS (SELECT f.*, (SELECT min(d.day) FROM days d WHERE d.day > f.day AND NOT EXISTS (SELECT 1 FROM n WHERE n.product_id = f.product_id
+                   AND n.day = d.day AND n.valid = f.peak)) AS after FROM f)
+SELECT p.product_id, count(*) AS promos, coalesce(any_value(e.peak), 0) AS peak_promos, any_value(e.day) AS peak_from,
+       any_value(e.after) - 1 AS peak_to
+FROM promos p LEFT JOIN e ON e.product_id = p.product_id GROUP BY p.product_id"""

@@ -128,7 +128,11 @@ def traffic_sensor_gaps(traffic: DataFrame) -> DataFrame:
                  (F.lit(OPENING_HOURS) - F.count("*")).cast("int").alias("hours_missing")))
 
 
-def traffic_glitch_readings(traffic: DataFrame, min_visitors: int = 1000, factor: int = 10) -> DataFrame:
+# A reading is a glitch from this many visitors on, if it is also above this multiple of the counter's median.
+GLITCH_VISITORS, GLITCH_FACTOR = 1000, 10
+
+
+def traffic_glitch_readings(traffic: DataFrame, min_visitors: int = GLITCH_VISITORS, factor: int = GLITCH_FACTOR) -> DataFrame:
     """Readings of at least ``min_visitors`` and over ``factor`` times the counter's median."""
     readings = traffic.dropDuplicates().where(F.col("visitors").isNotNull())
     medians = exact_median(readings, ["store_id", "counter_id"], "visitors", "counter_median")

@@ -68,3 +68,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one job run's tables."""
     return f"{shared_dir(spark)}/storepulse-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` whose table was written to the end, in order; none if there is no such path."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    location = hadoop_path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(location):
+        return []
+    found = [entry.getPath() for entry in files.listStatus(location)]
+    return sorted(f.getName() for f in found if files.exists(hadoop_path(f, "_SUCCESS")))
