@@ -272,8 +272,12 @@ def find_collocations(docs: DataFrame, min_count: int = 10, inside_percent: int
                                f"{_score('n_one', 'n_tail')} AS early", f"{_score('n_head', 'n_three')} AS late")
                    .selectExpr("one", "words", "a", "if(early <= late, n_one, n_head) AS l",
                                "if(early <= late, n_tail, n_three) AS r", "least(early, late) AS score"))
+    # The best of each part of a language first, so that no task sorts a whole language.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rank = "CAST(row_number() OVER (PARTITION BY lang{} ORDER BY score DESC, a DESC, phrase) AS bigint)"
     return (kept_pairs.union(cut_triples).join(names.select(F.col("id").alias("one"), "lang"), "one")
             .withColumn("phrase", F.expr("array_join(transform(words, w -> CAST(w AS string)), ' ')"))
-            .withColumn("rank", F.expr("row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase)").cast("long"))
-            .where(F.col("rank") <= top).join(totals, "lang")
+            .withColumn("part", F.expr(f"pmod(xxhash64(phrase), {parts})"))
+            .withColumn("rank", F.expr(rank.format(", part"))).where(F.col("rank") <= top)
+            .withColumn("rank", F.expr(rank.format(""))).where(F.col("rank") <= top).join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
