@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import shutil
 import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from storepulse.operators import counters, discounts, effects, kpis, promos, tills
-from storepulse.plans import corrections, history, marts, sketches
+from storepulse.plans import compaction, corrections, history, marts, sketches
 from storepulse.schemas import SPECS, MART, MEASURES
 from storepulse.sources.tables import SourceTables, source_tables
 from tests.conftest import duck, rows_of, sql_rows
@@ -201,3 +204,34 @@ def test_audit_holds_back_odd_days(spark):
         stored = {r.mart_date: r.store_id for r in marts.read_mart(spark, path).collect()}
         assert stored == {D(2020, 12, 31): "OLD", **{d: "A" if i < 2 else "OLD" for i, d in enumerate(days)}}
     assert marts.publish_audited(spark, old, path, days[1], days[0]).count() == 0
+
+
+def test_compaction_keeps_every_row(spark, monkeypatch):
+    run = tempfile.mkdtemp(prefix="compaction-")
+    path = f"{run}/bills_head"
+    jan = spark.createDataFrame([(i % 50, "S1", NOON, D(2021, 1, 1), i) for i in range(100)],
+                                "bill_id long, store_id string, bill_ts timestamp_ntz, load_month date, _batch_id long")
+    for month in (D(2021, 1, 1), D(2021, 2, 1)):
+        (jan.withColumn("load_month", F.lit(month)).repartition(5 if month.month == 1 else 1)
+         .write.mode("append").partitionBy("load_month").parquet(path))
+    want = rows_of(spark.read.parquet(path))
+    put = compaction._put_in_place
+
+    def stopped(rows, table, month, mode):
+        """Made up for the test: a stop after the old folder went and before the new one came."""
+        put(rows.limit(0 if mode == "overwrite" else 1000), table, month, mode)
+        shutil.rmtree(f"{table}/load_month={month}")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(compaction, "_put_in_place", stopped)
+    with pytest.raises(RuntimeError):
+        compaction.compact_table(spark, run, "bills_head", f"{run}/journal")
+    monkeypatch.setattr(compaction, "_put_in_place", put)
+    first = compaction.compact_table(spark, run, "bills_head", f"{run}/journal").collect()
+    assert rows_of(spark.read.parquet(path)) == want
+    assert [(r.load_month.month, r.rows, r.files_after) for r in sorted(first)] == [(1, 100, 1), (2, 100, 1)]
+    stored = sorted(glob.glob(f"{path}/*/*.parquet"))
+    compaction.compact_table(spark, run, "bills_head", f"{run}/journal")
+    assert sorted(glob.glob(f"{path}/*/*.parquet")) == stored  # nothing left to merge
+    by_size = compaction.compact_table(spark, run, "bills_head", f"{run}/journal", target_mb=0.0001).collect()
+    assert {r.files_after for r in by_size} == {1}
