@@ -1,15 +1,18 @@
 """Find benchmark passages in documents with one Aho-Corasick scan of the normalised text.
 
-Text is cut into words of letters and digits, in lower case for A-Z.  Every run of
-``window`` consecutive words of a benchmark item is a pattern; an item with fewer
-words is one pattern.  Hits are mapped back to character offsets of the original.
+Text is cut into words of letters and digits, in lower case for A-Z.  A passage is a run of
+``window`` consecutive words of a benchmark item, or a whole item that has fewer.  Wherever
+a passage begins, it holds one of the stretches of half its length into which its item is
+cut, so these are the patterns: the automaton grows with the length of the benchmark, not
+with the number of its passages.  A stretch that is found is compared word by word with
+its item to either side.  Hits are mapped back to character offsets of the original.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import accumulate
 
 import ahocorasick
@@ -35,21 +38,47 @@ def words_of(plain: str) -> list[str]:
     return plain.strip(" ").split(" ")
 
 
-@lru_cache(maxsize=2)
-def _automaton(items: tuple[tuple[str | None, str], ...], window: int) -> ahocorasick.Automaton:
-    """Patterns of all items; each pattern knows its number of words and the items that hold it."""
-    owners: dict[str, tuple[int, set]] = {}
-    for item_id, text in items:
-        words = words_of(text)
-        for i in range(max(1, len(words) - window + 1)):
-            part = words[i:i + window]
-            owners.setdefault(f" {' '.join(part)} ", (len(part), set()))[1].add(item_id)
-    automaton = ahocorasick.Automaton()
-    automaton.add_word("\n", (0, set()))  # never in normalised text; an automaton without patterns cannot search
-    for pattern, found in owners.items():
-        automaton.add_word(pattern, found)
-    automaton.make_automaton()
-    return automaton
+class Passages:
+    """The passages of ``items`` (item_id, normalised text), ready to be looked for."""
+
+    def __init__(self, items: tuple[tuple[str | None, str], ...], window: int):
+        known: dict[str, str] = {}  # one string for each different word
+        self.items = [(item_id, [known.setdefault(w, w) for w in words_of(text)]) for item_id, text in items]
+        self.window = window
+        places: dict[str, list] = {}
+        for number, (_, words) in enumerate(self.items):
+            length = len(words) if len(words) < window else (window + 1) // 2
+            for at in range(0, len(words) - length + 1, length):
+                places.setdefault(f" {' '.join(words[at:at + length])} ", []).append((number, at, length))
+        self.automaton = ahocorasick.Automaton()
+        self.automaton.add_word("\n", [])  # never in normalised text; an automaton without patterns cannot search
+        for pattern, found in places.items():
+            self.automaton.add_word(pattern, found)
+        self.automaton.make_automaton()
+
+    def runs(self, plain: str):
+        """(first word, last word, item_id) of each run of words that a normalised text shares with an item."""
+        words, ends, seen = None, None, {}
+        for end, places in self.automaton.iter(plain) if plain else ():
+            if words is None:  # only for texts with a hit
+                words = words_of(plain)
+                ends = list(accumulate(len(w) + 1 for w in words))
+            after = bisect_right(ends, end)
+            for number, at, length in places:
+                item_id, item = self.items[number]
+                first, last, shift = after - length, after, at - after + length
+                if seen.get((number, shift), 0) >= last:
+                    continue  # within a run that is known
+                while first and first + shift and words[first - 1] == item[first + shift - 1]:
+                    first -= 1
+                while last < len(words) and last + shift < len(item) and words[last] == item[last + shift]:
+                    last += 1
+                seen[number, shift] = last
+                if last - first >= min(self.window, len(item)):
+                    yield first, last - 1, item_id
+
+
+_passages = lru_cache(maxsize=2)(Passages)
 
 
 def _merge(runs: list[tuple]) -> list[tuple]:
@@ -65,64 +94,45 @@ def _merge(runs: list[tuple]) -> list[tuple]:
 
 
 def _scanner(items: tuple, window: int):
-    automaton = _automaton(items, window)
+    passages = _passages(items, window)
 
-    def scan(doc_id, text, n_words, hits, item_ids):
+    def scan(doc_id, text):
         plain = normalised(text)
-        n_words = max(0, plain.count(" ") - 1)
-        runs, found, ends = [], set(item_ids or ()), None
-        for end, (length, owners) in automaton.iter(plain) if plain else ():
-            if ends is None:  # only for texts with a hit: where each word ends, there and in the original
-                ends = list(accumulate(len(w) + 1 for w in words_of(plain)))
-                spans = [m.span() for m in WORD.finditer(text)]
-            last = bisect_right(ends, end) - 1
-            runs.append((last - length + 1, last, spans[last - length + 1][0], spans[last][1]))
-            found |= owners
-        runs += [tuple(h.values()) for h in hits or ()]
-        yield doc_id, text, n_words, [dict(zip(("first_word", "last_word", "start", "end"), r)) for r in _merge(runs)], \
-            sorted(i for i in found if i is not None)
+        found = list(passages.runs(plain))
+        spans = [m.span() for m in WORD.finditer(text)] if found else []
+        runs = _merge([(first, last, spans[first][0], spans[last][1]) for first, last, _ in found])
+        yield doc_id, text, max(0, plain.count(" ") - 1), \
+            [dict(zip(("first_word", "last_word", "start", "end"), r)) for r in runs], \
+            sorted({item_id for *_, item_id in found if item_id is not None})
 
     return scan
 
 
-def _blocks(items: DataFrame, block_chars: int) -> list[tuple]:
-    """The items with words, normalised, in blocks of limited length; one empty block if there are none."""
-    blocks, size = [[]], 0
-    for row in items.selectExpr("cast(item_id as string) item_id", "cast(text as string) text").toLocalIterator():
-        if plain := normalised(row.text):
-            if size + len(plain) > block_chars and blocks[-1]:
-                blocks.append([])
-                size = 0
-            blocks[-1].append((row.item_id, plain))
-            size += len(plain)
-    return list(map(tuple, blocks))
+def _normalised_items(items: DataFrame) -> tuple:
+    """The items that have words.  A benchmark goes whole to every task: about 40 bytes of automaton for each character."""
+    rows = items.selectExpr("cast(item_id as string) item_id", "cast(text as string) text").toLocalIterator()
+    return tuple((r.item_id, plain) for r in rows if (plain := normalised(r.text)))
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, block_chars: int = 250_000) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """Where passages of ``items`` (item_id, text) occur in ``docs`` (doc_id, text).
 
     Returns for each row of ``docs``: doc_id, text, n_words, hits (runs of words
     inside passages, with character offsets into the text) and item_ids (as
     strings, sorted).  Texts without words have no hits; items without words match
     nothing; passages of an item without an id are hits, but are not listed.
-
-    Items go to the tasks in blocks of ``block_chars`` characters, which bounds the
-    automaton.  A larger collection adds passes over the same rows in the same
-    stage, not memory.
     """
-    out = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text", "0L n_words",
-                          f"cast(array() as {HITS}) hits", "cast(array() as array<string>) item_ids")
-    schema = f"doc_id long, text string, n_words long, hits {HITS}, item_ids array<string>"
-    for block in _blocks(items, block_chars):
-        out = map_rows(out, lambda block=block: _scanner(block, window), schema)
-    return out
+    known = _normalised_items(items)
+    return map_rows(docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text"), lambda: _scanner(known, window),
+                    f"doc_id long, text string, n_words long, hits {HITS}, item_ids array<string>")
 
 
-def holds_passage(items: DataFrame, text: Column, window: int = 10, block_chars: int = 250_000) -> Column:
+def holds_passage(items: DataFrame, text: Column, window: int = 10) -> Column:
     """Whether a text holds any passage of ``items``, as ``find_passages`` finds them."""
-    def finder(block):
-        automaton = _automaton(block, window)
-        return lambda t: any(True for _ in automaton.iter(normalised(t) or " "))
+    known = _normalised_items(items)
+
+    def make():
+        passages = _passages(known, window)
+        return lambda t: any(True for _ in passages.runs(normalised(t)))
 
-    return reduce(Column.__or__, [text_function(lambda block=block: finder(block), "boolean")(text)
-                                  for block in _blocks(items, block_chars)])
+    return text_function(make, "boolean")(text)

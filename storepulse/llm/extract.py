@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame
 
 from storepulse.llm.batches import map_rows
 
-# Comments and declarations, elements without readable text, tags.  An element left open runs to the end.
+# Comments and declarations, elements without readable text, tags.  What is left open runs to the end of the text.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|object|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?/][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|object|head)\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -153,38 +154,39 @@ def _place(name: str, attributes: str) -> tuple[bool, bool, bool]:
     return article, beside, name == "form" or named and (not article or name in ("article", "main"))
 
 
-def _marks(opened: list[tuple[str, bool, bool, bool, int]]) -> tuple[int, bool, tuple[int, ...]]:
-    """For a block in these elements: in an article, surely beside it, and the elements that only seem beside it.
+@dataclass(slots=True)
+class Open:
+    """An open element: what holds for blocks in it, those around it included."""
+    name: str
+    article: bool = False
+    beside: bool = False
+    seeming: int = 0  # the innermost element that only seems beside the article, as its number; 0: none
 
-    An <article> or <main> without such a name of its own ends what the elements around it seem to be.
-    """
-    seeming: list[int] = []
-    for name, _, _, seems, number in opened:
-        if name not in ("article", "main"):
-            seeming += [number] * seems
-        elif not seems:
-            seeming.clear()
-    return int(any(o[1] for o in opened)), any(o[2] for o in opened), tuple(seeming)
 
+def _settled(found: list[tuple], around: list[int]) -> list[tuple[str, int, float, int, int]]:
+    """Blocks with their final mark: an element around nearly all unlinked words of a page is not beside anything.
 
-def _settled(found: list[tuple]) -> list[tuple[str, int, float, int, int]]:
-    """Blocks with their final mark: an element around nearly all unlinked words of a page is not beside anything."""
-    held: Counter = Counter()
+    ``around`` has, for each element that seems beside the article, the next such one around it.
+    """
+    held = [0.0] * len(around)
     total = 0.0
     for _, n, density, _, beside, seeming in found:
         if not beside:
             total += n * (1 - density)
-            for number in seeming:
-                held[number] += n * (1 - density)
-    return [(text, n, density, article, int(beside or any(held[i] < PAGE_WIDE * total for i in seeming)))
-            for text, n, density, article, beside, seeming in found]
+            held[seeming] += n * (1 - density)
+    for number in range(len(around) - 1, 0, -1):  # inner elements have larger numbers
+        held[around[number]] += held[number]
+    small = [False] * len(around)
+    for number in range(1, len(around)):
+        small[number] = small[around[number]] or held[number] < PAGE_WIDE * total
+    return [(text, n, density, int(article), int(beside or small[seeming])) for text, n, density, article, beside, seeming in found]
 
 
 def blocks_of(html: str) -> list[tuple[str, int, float, int, int]]:
     """Text blocks in page order: text, words, link density, in an article, beside it."""
     out: list[tuple] = []
     parts: list[str] = []
-    opened: list[tuple[str, bool, bool, bool, int]] = []  # name, article, beside, seems beside, position
+    opened, names, around = [Open("")], Counter(), [0]
     linked, link_at = 0, None
 
     def words(some: list[str]) -> int:
@@ -199,7 +201,7 @@ def blocks_of(html: str) -> list[tuple[str, int, float, int, int]]:
             found = unescape("".join(parts)).split()
             if found:
                 out.append((" ".join(found), len(found), min(1.0, linked / len(found)),
-                            *_marks(opened)))
+                            opened[-1].article, opened[-1].beside, opened[-1].seeming))
         parts, linked = [], 0
 
     at = 0
@@ -226,17 +228,28 @@ def blocks_of(html: str) -> list[tuple[str, int, float, int, int]]:
             continue
         if closing:
             # A close tag ends its element and whatever was left open in it; one that opens nothing is ignored.
-            if (depth := next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == name), None)) is not None:
-                del opened[depth:]
+            while names[name] and (ended := opened.pop().name):
+                names[ended] -= 1
+                if ended == name:
+                    break
         elif name in INLINE:
             continue
         else:
-            if name in ("p", "li", "td", "tr", "option", "dt", "dd") and opened and opened[-1][0] == name:
-                opened.pop()
-            opened.append((name, *_place(name, attributes), token.start()))
+            if name in ("p", "li", "td", "tr", "option", "dt", "dd") and opened[-1].name == name:
+                names[opened.pop().name] -= 1
+            article, beside, seems = _place(name, attributes)
+            outer, seeming = opened[-1], opened[-1].seeming
+            if name in ("article", "main"):
+                # One without a telling name of its own ends what the elements around it seem to be.
+                seeming = seeming if seems else 0
+            elif seems:
+                around.append(seeming)
+                seeming = len(around) - 1
+            opened.append(Open(name, outer.article or article, outer.beside or beside, seeming))
+            names[name] += 1
     parts.append(html[at:])
     end_block()
-    return _settled(out)
+    return _settled(out, around)
 
 
 def main_text(html: str | None) -> str:

@@ -48,18 +48,17 @@ def fit(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel:
     return LanguageModel(tuple(counts), np.array(table, np.float32).T if table else np.zeros((N_CODES, 0), np.float32))
 
 
-def _shares(likelihoods: np.ndarray, steps: int = 12) -> tuple[np.ndarray, float]:
-    """Mixture shares by expectation-maximisation, and the log-likelihood at the last step."""
+def _shares(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
+    """Mixture shares by expectation-maximisation until they settle, and the log-likelihood at the last step."""
     shares = np.full(likelihoods.shape[1], 1 / likelihoods.shape[1])
-    for _ in range(steps):
+    while True:
         joint = likelihoods * shares
         total = joint.sum(axis=1)
         updated = (joint / total[:, None]).mean(axis=0)
         done = np.abs(updated - shares).max() < 1e-3
         shares = updated
         if done:
-            break
-    return shares, float(np.log(total).sum())
+            return shares, float(np.log(total).sum())
 
 
 def mixture(text: str | None, model: LanguageModel, penalty: float = 2.0) -> dict[str, float]:

@@ -15,7 +15,7 @@ import math
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.batches import broadcast_if_small, map_rows
@@ -121,9 +121,10 @@ def _linked(pairs: DataFrame, docs: DataFrame, folder: str, length: int, percent
 
 
 def _rarest_shingles(docs: DataFrame, stored, length: int, similarity: float) -> DataFrame:
-    """(key, doc_id, size, place): enough of the rarest shingles of each document that similar ones share one of them.
+    """(key, doc_id, size, place, early): enough of the rarest shingles of each document that similar ones share one of them.
 
-    A passage that many documents hold is left out unless it makes up most of the document.
+    The smaller document of a similar pair shares more of its own: for it the first of these,
+    marked ``early``, are enough.  So documents that only share a long passage do not meet on it.
     """
     sets = map_rows(docs, lambda: lambda doc_id, text, version: [(doc_id, version, shingles(text, length).view(np.int64))],
                     "doc_id long, version long, keys array<long>", rows_per_batch=200)
@@ -134,7 +135,8 @@ def _rarest_shingles(docs: DataFrame, stored, length: int, similarity: float) ->
             .withColumn("place", F.expr("size - count(*) OVER (PARTITION BY doc_id, version) + row_number() OVER "
                                         "(PARTITION BY doc_id, version ORDER BY holders, key)"))
             .where(F.expr(f"place <= size - ceil({similarity}D * size - 1e-9D) + 1"))
-            .select("key", "doc_id", "size", "place"))
+            .withColumn("early", F.expr(f"place <= size - ceil({2 * similarity / (1 + similarity)}D * size - 1e-9D) + 1"))
+            .select("key", "doc_id", "size", "place", "early"))
 
 
 def without_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -149,13 +151,26 @@ def without_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:
         docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
+NAMELESS = 1 << 62  # from here on, numbers stand for documents without an id
+
+
+def document_number() -> Column:
+    """The doc_id of a row of (doc_id, text); without one, a large number that depends on the text alone."""
+    made_up = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2).bitwiseOR(F.lit(NAMELESS))
+    return F.coalesce(F.col("doc_id").cast("long"), made_up)
+
+
 def link_near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
     Documents link if the Jaccard similarity of their sets of ``length``-word shingles
     is at least ``percent`` hundredths.  component_id is the smallest doc_id that links
     lead to, itself included.  Texts without words have no shingles and no links.
-    Rows that repeat a doc_id are versions of one document and share its links.
+    Rows that repeat a doc_id are versions of one document and share its links.  A row
+    without a doc_id is a document of its own, one with all such rows of the same text.  It
+    comes back with a null doc_id, and with a null component_id if no document with an id is
+    in its group.  (Ids are taken to be below 2**62; a caller can number rows by
+    ``document_number`` first to tell them apart.)
 
     No link between different texts is lost, however many documents share a passage or
     are copies of each other.  Equal texts are one document in all steps.  Blocks that
@@ -171,7 +186,8 @@ def link_near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> Dat
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    nameless = docs.where("doc_id IS NULL").limit(1).count() > 0
+    docs = docs.select(document_number().alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     version = F.xxhash64("text").alias("version")  # tells the texts of one doc_id apart
     digests = stored(docs.select("doc_id", version, F.unhex(F.md5("text")).alias("digest")), "digests")
     repeated = stored(digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
@@ -215,15 +231,15 @@ def link_near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> Dat
     crowded = stored(spares.where("crowds >= spare").select("doc_id").distinct(), "crowded")
     rare = stored(_rarest_shingles(distinct.join(broadcast_if_small(crowded), "doc_id", "left_semi"), stored,
                                    length, similarity), "rare")
-    meeting = stored(rare.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"),
-                                             F.max("doc_id").alias("high")).where("n > 1"), "meeting")
+    meeting = stored(rare.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                             F.max("early").alias("any")).where("n > 1 AND any").drop("any"), "meeting")
     rare = stored(rare.join(meeting, "key"), "rare-meeting")
     # The first shingle that two sets share leaves room for the rest of what they must have in common.
-    alike = ("x.doc_id < y.doc_id AND 1 + least(x.size - x.place, y.size - y.place) >= "
+    alike = ("(x.size < y.size OR x.size = y.size AND x.doc_id < y.doc_id) AND 1 + least(x.size - x.place, y.size - y.place) >= "
              f"{percent}D / {100 + percent} * (x.size + y.size) - 1e-6D")
-    ends = [F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")]
+    ends = [F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")]
     groups = rare.where(F.col("n") <= CROWDED)
-    within = groups.alias("x").join(groups.alias("y"), "key").where(alike).select(*ends)
+    within = groups.where("early").alias("x").join(groups.alias("y"), "key").where(alike).select(*ends)
     crowds_of = rare.where(F.col("n") > CROWDED)
     to_ends = (crowds_of.select(F.explode(F.array("low", "high")).alias("end"), "doc_id").where("end <> doc_id")
                .select(F.least("end", "doc_id").alias("a"), F.greatest("end", "doc_id").alias("b")))
@@ -235,16 +251,18 @@ def link_near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> Dat
     labels = connected_components(links)
     # What crowds still hold in more than one component.
     placed = (crowds_of.join(labels, crowds_of.doc_id == labels.id, "left")
-              .select("key", "doc_id", "size", "place", F.coalesce("component", "doc_id").alias("component")))
+              .select("key", "doc_id", "size", "place", "early", F.coalesce("component", "doc_id").alias("component")))
     open_keys = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
                  .where("least < most").select("key"))
     apart = placed.join(open_keys, "key", "left_semi")
     apart = stored(apart, "apart")
     if apart.limit(1).count():
-        across = (apart.alias("x").join(apart.alias("y"), "key")
+        across = (apart.where("early").alias("x").join(apart.alias("y"), "key")
                   .where(f"x.component <> y.component AND {alike}").select(*ends))
         more = stored(_linked(across, distinct, f"{folder}/2", length, percent), "links-2")
         if more.limit(1).count():
             labels = connected_components(links.union(more))
-    return (counted.withColumn("id", F.expr("if(n_shingles = 0, doc_id, first)")).join(labels, "id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
+    named = (counted.withColumn("id", F.expr("if(n_shingles = 0, doc_id, first)")).join(labels, "id", "left")
+             .select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
+    return named.selectExpr(*[f"if({c} >= {NAMELESS}, NULL, {c}) AS {c}" if nameless and c != "n_shingles" else c
+                              for c in named.columns])

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int = 100_000) -> list[tuple]:
-    """(label, text) of at most ``per_label`` documents for each label, chosen by a hash of doc_id.
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int = 50_000_000) -> list[tuple]:
+    """(label, whole text) of at most ``per_label`` documents for each label, chosen by a hash of doc_id.
+
+    Documents are taken in the order of the hash while those of a label have at most
+    ``max_chars`` characters together; one that would exceed this is passed over.
 
     ``labels`` has (doc_id, label); rows with a null in either, and null texts, are
     left out.  Only ids are sorted and only the chosen texts reach the driver, so the
@@ -22,9 +25,18 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars
     ids = (labels.join(F.broadcast(sizes), "label")
            .where(F.expr(f"pmod(xxhash64(doc_id), 1000000007) < 1000000007L * {2 * per_label + 100} / n"))
            .withColumn("place", F.expr("row_number() OVER (PARTITION BY label ORDER BY pmod(xxhash64(doc_id), 1000000007), doc_id)"))
-           .where(F.col("place") <= per_label).select(F.col("doc_id").alias("id"), "label"))
-    rows = (docs.select(F.col("doc_id").alias("id"), F.substring("text", 1, max_chars).alias("text"))
-            .where("text IS NOT NULL").join(F.broadcast(ids), "id").collect())
+           .where(F.col("place") <= per_label).select(F.col("doc_id").alias("id"), "label", "place"))
+    texts = docs.where("text IS NOT NULL").select(F.col("doc_id").alias("id"), "text")
+    chosen, room = [], {}
+    for r in sorted(texts.join(F.broadcast(ids), "id").groupBy("id", "label", "place").agg(F.sum(F.length("text")).alias("n")).collect(),
+                    key=lambda r: r.place):
+        if r.n <= room.setdefault(r.label, max_chars):
+            room[r.label] -= r.n
+            chosen.append((r.id, r.label))
+    if not chosen:
+        return []
+    chosen = docs.sparkSession.createDataFrame(chosen, ids.select("id", "label").schema)
+    rows = texts.join(F.broadcast(chosen), "id").collect()
     # In an order without a pattern, since callers split the sample by position.
     return [(r.label, r.text) for r in sorted(rows, key=lambda r: (zlib.crc32(str(r.id).encode()), r.id, r.text))]
 

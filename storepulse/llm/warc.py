@@ -24,6 +24,7 @@ from storepulse.session import shared_dir
 DICTIONARY_MAGIC = 0x184D2A5D
 # An empty skippable frame.  Spark's text writer puts it after each record; readers skip it.
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
+ARCHIVE_FRAMES = 100_000  # frames of an archive at most, its dictionary included
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD_SCHEMA = ("page_id long, url string, record_type string, refers_to long, payload_digest string, "
@@ -68,8 +69,10 @@ def _record(page_id, url, payload, refers_to, captured_at) -> bytes:
 
 
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured_at: str = "1970-01-01T00:00:00Z",
-                   level: int = 3) -> None:
-    """Archive ``pages`` (page_id, url, html) as one compressed WARC file for each Spark partition.
+                   level: int = 3, archive_bytes: int = 1 << 30) -> None:
+    """Archive ``pages`` (page_id, url, html) as compressed WARC files, at least one for each Spark partition.
+
+    An archive ends with the record that brings it to ``archive_bytes``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one
     with the largest page_id keeps the payload and the others become revisits.  A
@@ -92,22 +95,31 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, ca
     def compress(batches):
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compressor = zstandard.ZstdCompressor(level=level, dict_data=shared)
-        yield pa.RecordBatch.from_pydict(
-            {"frame": [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary]})
+        first = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
+        frames, size = 0, 0  # in the present archive
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
-                rows = zip(*(c.to_pylist() for c in batch.slice(start, 1000).columns))
-                yield pa.RecordBatch.from_pydict({"frame": pa.array(
-                    [compressor.compress(_record(*row, captured_at)) for row in rows], pa.binary())})
+                out = []
+                for row in zip(*(c.to_pylist() for c in batch.slice(start, 1000).columns)):
+                    if size >= archive_bytes:
+                        # Spark begins a new file after a number of frames: empty ones make it up.
+                        out += [b""] * (ARCHIVE_FRAMES - frames)
+                        frames = 0
+                    if frames in (0, ARCHIVE_FRAMES):
+                        out.append(first)
+                        frames, size = 1, len(first)
+                    out.append(compressor.compress(_record(*row, captured_at)))
+                    frames, size = frames + 1, size + len(out[-1])
+                yield pa.RecordBatch.from_pydict({"frame": pa.array(out, pa.binary())})
 
     frames = roles.mapInArrow(compress, "frame binary")
     # The text writer copies the bytes of each value as they are, to any file system that Spark knows.
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(folder)
+    frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", ARCHIVE_FRAMES).text(folder)
 
 
 def _records(content: bytes):
-    """Decompress one archive as a stream and take its records apart."""
-    magic, length = struct.unpack_from("<II", content)
+    """Decompress one archive as a stream and take its records apart; an empty file has none."""
+    magic, length = struct.unpack_from("<II", content) if content else (0, 0)
     dictionary = content[8:8 + length] if magic == DICTIONARY_MAGIC else b""
     shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     stream = io.BufferedReader(zstandard.ZstdDecompressor(dict_data=shared).stream_reader(

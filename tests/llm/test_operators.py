@@ -7,13 +7,14 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import pytest
 import tiktoken
 
 from storepulse.llm import (bpe, decontaminate, extract, fingerprint, hashtree, language, nearcopies, quality,
-                            toxicity, warc)
+                            samples, toxicity, warc)
 from storepulse.session import new_run_dir
 from pyspark.sql import functions as F
 
@@ -65,6 +66,16 @@ def test_archive_starts_with_its_dictionary(spark):
     assert warc.read_archives(spark, folder).count() == 300
 
 
+@pytest.mark.parametrize("limits", [{"archive_bytes": 20_000}, {}])
+def test_archives_are_of_limited_size(spark, monkeypatch, limits):
+    monkeypatch.setattr(warc, "ARCHIVE_FRAMES", 60)
+    folder, pages = new_run_dir(spark, "test-warc"), [(i, "u", prose(i, 1000)) for i in range(200)]
+    warc.write_archives(frame(spark, pages, PAGES).coalesce(1), folder, **limits)
+    sizes = [r.length for r in spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("length").collect()]
+    assert len(sizes) >= (15 if limits else 4) and max(sizes) < (90_000 if limits else 1 << 20)
+    assert {r.page_id: bytes(r.payload).decode() for r in warc.read_archives(spark, folder).collect()} == {i: t for i, _, t in pages}
+
+
 def test_no_pages(spark):
     folder = new_run_dir(spark, "test-warc")
     warc.write_archives(frame(spark, [], PAGES), folder)
@@ -82,17 +93,19 @@ def plain_hits(text, items, window):
             for i in range(len(words[0]) - len(part) + 1):
                 if tuple(words[0][i:i + len(part)]) == part:
                     hit |= set(range(i, i + len(part)))
-                    owners.add(str(item_id))
+                    owners |= {str(item_id)} - {"None"}
     return len(words[0]), hit, sorted(owners)
 
 
-@pytest.mark.parametrize("block_chars", [250_000, 100])
-def test_passages_match_brute_force(spark, block_chars):
-    items = [(1, prose(1, 30)), (2, "Short  item, only"), (3, None), (4, "..."), (5, prose(1, 30)), (10, prose(3, 12))]
-    docs = ODD[:8] + [(20, "x " + prose(1, 30).upper() + " y"), (21, "a SHORT-item;only b"), (22, prose(3, 11)),
+def test_passages_match_brute_force(spark):
+    long = prose(4, 400)
+    items = [(1, prose(1, 30)), (2, "Short  item, only"), (3, None), (4, "..."), (5, prose(1, 30)), (10, prose(3, 12)), (11, long),
+             (12, "no no " * 20), (None, prose(12, 14)), (13, prose(13, 9))]
+    docs = ODD[:8] + [(i, " ".join(long.split()[i:i + 8 + i % 5])) for i in range(100, 112)] + [(30, long + " " + long), (31, "no " * 50),
+                      (32, prose(12, 14)), (33, "x " + prose(13, 9)), (34, prose(13, 8))] + [(20, "x " + prose(1, 30).upper() + " y"), (21, "a SHORT-item;only b"), (22, prose(3, 11)),
                       (23, "short item " + prose(3, 12) + "s"), (24, "ünshort item only")]
     table = frame(spark, items, "item_id long, text string, hits string")
-    found = decontaminate.find_passages(frame(spark, docs), table, 10, block_chars).collect()
+    found = decontaminate.find_passages(frame(spark, docs), table, 10).collect()
     assert len(found) == len(docs)
     for doc_id, text in docs:
         r = next(r for r in found if r.doc_id == doc_id)
@@ -101,7 +114,7 @@ def test_passages_match_brute_force(spark, block_chars):
             n, [w for h in r.hits for w in range(h.first_word, h.last_word + 1)], owners)
         for h in r.hits:
             assert len(decontaminate.normalised(text[h.start:h.end]).split()) == h.last_word - h.first_word + 1
-    held = frame(spark, docs).where(decontaminate.holds_passage(table, F.col("text"), 10, block_chars))
+    held = frame(spark, docs).where(decontaminate.holds_passage(table, F.col("text"), 10))
     assert {r.doc_id for r in held.collect()} == {r.doc_id for r in found if r.hits}
 
 
@@ -217,6 +230,13 @@ def test_wrappers_do_not_hide_the_article(around, element):
     assert extract.main_text(around.format(page + comments)) == "\n\n".join(paragraphs)
 
 
+@pytest.mark.parametrize("piece", ["<div>", "<div class=menu>", "</", "</b", "<script ", "<!", "<p></div>", "<article><nav>", "<a href='"])
+def test_broken_pages_take_linear_time(piece):
+    start = time.monotonic()
+    extract.main_text("<p>one</p>" + piece * 100_000 + "<p>two")
+    assert time.monotonic() - start < 20
+
+
 # --- languages ----------------------------------------------------------------------------------
 
 WORDS = {"aa": "kalo mitaru senoka palimo tukare", "bb": "schwer grund flucht brechen strumpf"}
@@ -282,6 +302,30 @@ def test_equal_rows_and_versions_of_a_document(spark):
     assert rows == [(3, 3)] * 4 + [(5, 3)] * 2 + [(7, 3)] + [(8, 8)] * 2 + [(9, 8)] * 2 + [(10, 10)] * 2
 
 
+def test_documents_without_an_id(spark):
+    a, b, c = prose(1, 40), prose(2, 40), prose(3, 40)
+    docs = [(5, a), (None, a), (None, a + " end"), (None, b), (None, b), (None, c), (None, None), (8, "")]
+    rows = [(r.doc_id, r.n_shingles, r.component_id) for r in nearcopies.link_near_copies(frame(spark, docs)).collect()]
+    assert sorted(rows, key=repr) == sorted([(5, 36, 5), (None, 36, 5), (None, 37, 5), (None, 36, None), (None, 36, None), (None, 36, None),
+                                             (None, 0, None), (8, 0, 8)], key=repr)
+
+
+def test_documents_with_a_common_template_are_not_compared(spark, monkeypatch):
+    compared, real = [], nearcopies._linked
+
+    def linked(pairs, *args):
+        compared.append(pairs.distinct().count())
+        return real(pairs, *args)
+
+    monkeypatch.setattr(nearcopies, "_linked", linked)
+    template = prose(5, 174)
+    docs = [(i, f"{template} " + " ".join(f"own{i}x{k}" for k in range(30))) for i in range(400)]
+    docs += [(1000 + i, docs[i][1] + " end") for i in range(5)]
+    rows = {r.doc_id: r.component_id for r in nearcopies.link_near_copies(frame(spark, docs)).collect()}
+    assert all(rows[i] == (i - 1000 if i >= 1000 else i) for i in rows) and len(rows) == 405
+    assert sum(compared) <= 2 * len(docs)
+
+
 # --- learned scores ---------------------------------------------------------------------------------
 
 def test_quality_on_held_out_texts(spark):
@@ -300,6 +344,15 @@ def test_quality_on_held_out_texts(spark):
     assert table.where(quality.score(untaught, F.col("text")) == 0.5).count() == len(docs) + len(ODD)
 
 
+def test_labelled_texts_are_whole(spark):
+    docs = [(i, prose(i, 30)) for i in range(20)] + [(20, "x " * 200_000 + "end"), (21, None)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(22)], "doc_id long, label int")
+    rows = samples.labelled_texts(frame(spark, docs), labels, 100)
+    assert sorted(rows) == sorted((i % 2, t) for i, t in docs[:21])
+    fewer = samples.labelled_texts(frame(spark, docs), labels, 100, 1000)
+    assert set(fewer) < set(rows) and all(0 < sum(len(t) for q, t in fewer if q == label) <= 1000 for label in (0, 1))
+
+
 def test_toxicity_sees_through_disguise(spark):
     # Insults are made up.
     docs = [(i, prose(i, 50) + (f" you {['grumblo', 'snidfark', 'wubblort'][i % 3]} " if i % 4 == 0 else " ") + prose(-i, 20))

@@ -20,11 +20,12 @@ def test_stages(spark, smoke_dir):
 
 
 def test_one_of_equal_rows_stays(spark):
-    docs = spark.createDataFrame([(1, "one two three", "a")] * 3 + [(2, "one two three", "b"), (4, "four", "c"), (4, "five", "c")],
+    docs = spark.createDataFrame([(1, "one two three", "a")] * 3 + [(2, "one two three", "b"), (4, "four", "c"), (4, "five", "c"),
+                                  (None, "one two three", "a"), (None, "six", "a"), (None, "six", "a")],
                                  "doc_id long, text string, source string")
     kept = corpus_pipeline.keep_first_copies(spark, docs, "")
     assert kept.columns == docs.columns
-    assert sorted(kept.collect()) == [(1, "one two three", "a"), (4, "five", "c"), (4, "four", "c")]
+    assert sorted(kept.collect(), key=lambda r: (r.doc_id or 9, r.text)) == [(1, "one two three", "a"), (4, "five", "c"), (4, "four", "c"), (None, "six", "a")]
 
 
 def test_empty_documents(spark, smoke_dir):
