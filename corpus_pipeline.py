@@ -31,15 +31,20 @@ def keep_civil(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest doc_id; of its equal rows, one."""
-    folder = new_run_dir(spark, "later-copies")
+    """Of each group of near copies, the document with the smallest doc_id; of its equal rows, one.
+
+    Documents without a doc_id stay only if no document with one is a copy of theirs.
+    """
+    folder, columns = new_run_dir(spark, "later-copies"), docs.columns
+    docs = docs.withColumn("_given_id", F.col("doc_id")).withColumn("doc_id", nearcopies.document_number())
     (nearcopies.link_near_copies(docs).groupBy("doc_id")
      .agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
      .where("doc_id <> component_id OR n > 1").write.parquet(folder))
     found = spark.read.parquet(folder)
     later = found.where("doc_id <> component_id").select("doc_id")
-    kept = docs.join(broadcast_if_small(later), "doc_id", "left_anti").select(docs.columns)
-    return nearcopies.without_repeats(kept, found.where("doc_id = component_id").select("doc_id")).select(docs.columns)
+    kept = docs.join(broadcast_if_small(later), "doc_id", "left_anti")
+    kept = nearcopies.without_repeats(kept, found.where("doc_id = component_id").select("doc_id"))
+    return kept.withColumn("doc_id", F.col("_given_id")).select(columns)
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
