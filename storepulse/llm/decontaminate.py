@@ -78,7 +78,9 @@ class Passages:
                     yield first, last - 1, item_id
 
 
-_passages = lru_cache(maxsize=2)(Passages)
+@lru_cache(maxsize=2)
+def _passages(items: tuple, window: int) -> Passages:
+    return Passages(items, window)
 
 
 def _merge(runs: list[tuple]) -> list[tuple]:
