@@ -91,9 +91,12 @@ def promo_stockout_suspects(promos: DataFrame, bills_head: DataFrame, bills_item
     A run counts if the store would have had ``min_missed`` sale days in it at its own pace.
     """
     lo, hi = to_date(start), to_date(end)
-    per_day = (store_lines(bills_item, receipts(bills_head, lo, hi)).groupBy("store_id", "mart_date", "product_id")
+    per_day = (store_lines(bills_item, receipts(bills_head, lo, hi)).where("product_id IS NOT NULL")
+               .groupBy("store_id", "mart_date", "product_id")
                .agg(F.max(F.col("qty") > 0).alias("sold")))
-    trading = per_day.select("store_id", "mart_date").distinct()
+    # Using ``sold`` here lets Spark reuse the rows of each day; for bare days it would read the lines again.
+    trading = (per_day.groupBy("store_id", "mart_date").agg(F.max(F.coalesce("sold", F.lit(False))).alias("sold"))
+               .where("sold IS NOT NULL").select("store_id", "mart_date"))
     sales = (per_day.where("sold").join(_valid_within(promos, lo, hi), "product_id")
              .where("mart_date BETWEEN first_day AND last_day")
              .select("promo_id", "product_id", "store_id", "mart_date", "first_day", "last_day"))

@@ -66,6 +66,17 @@ def value_coupons(coupons: DataFrame, heads: DataFrame, promos: DataFrame, promo
                     F.coalesce("on_receipt", F.lit(False)).alias("on_receipt")))
 
 
+def coupon_prices(coupons: DataFrame, lines: DataFrame) -> DataFrame:
+    """The prices that ``coupons`` need: those of the products that they name on a receipt.
+
+    The semi join runs on the lines' partitioning by ``bill_id``, before the prices are
+    reduced.  It is null-safe on the product for the reason given in :func:`value_coupons`.
+    """
+    named = coupons.select(F.col("bill_id").alias("_bill"), F.col("product_id").alias("_product"))
+    return line_prices(lines.join(named, (F.col("bill_id") == F.col("_bill"))
+                                  & F.col("product_id").eqNullSafe(F.col("_product")), "left_semi"))
+
+
 def all_coupon_values(coupons: DataFrame, promos: DataFrame, promo_types: DataFrame,
                       bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
     """Every distinct redemption valued against all receipt headers, with the match flags."""
@@ -104,12 +115,7 @@ def matched_coupons(coupons: DataFrame, promos: DataFrame, promo_types: DataFram
     """
     r = receipts_df if receipts_df is not None else receipts(bills_head, start, end)
     lines = lines_df if lines_df is not None else store_lines(bills_item, r)
-    # Only (receipt, product) pairs that some coupon names need a price; the semi
-    # join runs on the lines' bill_id partitioning, before the price aggregation.
-    named = coupons.select(F.col("bill_id").alias("_bill"), F.col("product_id").alias("_product"))
-    priced = lines.join(named, (F.col("bill_id") == F.col("_bill"))
-                        & F.col("product_id").eqNullSafe(F.col("_product")), "left_semi")
-    return (value_coupons(coupons, r, promos, promo_types, line_prices(priced), how="inner")
+    return (value_coupons(coupons, r, promos, promo_types, coupon_prices(coupons, lines), how="inner")
             .where(F.col("matched")))
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.operators.coupons import COUPON_COLS, COUPON_VALUES_SQL, value_coupons
-from storepulse.operators.facts import LINE_COLS, line_prices
+from storepulse.operators.coupons import COUPON_COLS, COUPON_VALUES_SQL, coupon_prices, value_coupons
+from storepulse.operators.facts import LINE_COLS
 
 
 def receipt_line_discounts(coupons: DataFrame, promos: DataFrame, promo_types: DataFrame,
@@ -24,9 +24,8 @@ def receipt_line_discounts(coupons: DataFrame, promos: DataFrame, promo_types: D
     """
     heads = bills_head.select("bill_id", "store_id", "calday").distinct()
     lines = bills_item.select(*LINE_COLS).join(heads, "bill_id").distinct()
-    named = coupons.select(F.col("bill_id").alias("_bill"), F.col("product_id").alias("_product"))
-    priced = lines.join(named, (F.col("bill_id") == F.col("_bill")) & F.col("product_id").eqNullSafe(F.col("_product")), "left_semi")
-    off = (value_coupons(coupons, heads.withColumnRenamed("calday", "mart_date"), promos, promo_types, line_prices(priced), "inner")
+    off = (value_coupons(coupons, heads.withColumnRenamed("calday", "mart_date"), promos, promo_types,
+                         coupon_prices(coupons, lines), "inner")
            .where("matched").groupBy("bill_id", "product_id").agg(F.sum("coupon_value").alias("total")))
     group = "PARTITION BY bill_id, product_id"
     return (lines.join(off, ["bill_id", "product_id"], "left")

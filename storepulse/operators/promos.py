@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.dates import DateLike
 from storepulse.functions.ratios import percent, rounded_ratio, sql_percent, sql_ratio
-from storepulse.operators.coupons import (COUPON_VALUES_SQL, MATCHED_COUPONS_SQL, all_coupon_values,
-                                          matched_coupons)
-from storepulse.operators.facts import STORE_LINES_SQL, receipts, sql_receipts, store_lines
+from storepulse.operators.coupons import COUPON_VALUES_SQL, MATCHED_COUPONS_SQL, coupon_prices, matched_coupons, value_coupons
+from storepulse.operators.facts import LINE_COLS, STORE_LINES_SQL, receipts, sql_receipts, store_lines
 
 MONEY = "decimal(38,2)"
 
@@ -18,12 +17,10 @@ def receipt_summary(coupons: DataFrame, promos: DataFrame, promo_types: DataFram
                     bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
     """One row per receipt header: lines, units, gross value, matched coupons, discount, net value."""
     heads = bills_head.select("bill_id", "store_id", "calday", "bill_ts").distinct()
-    lines = (bills_item.select("bill_id", "line_no", "qty", "amount")
-             .join(heads.select("bill_id"), "bill_id", "left_semi")
-             .distinct()
-             .groupBy("bill_id")
-             .agg(F.count("*").alias("lines"), F.sum("qty").alias("units"), F.sum("amount").alias("gross")))
-    cpn = (all_coupon_values(coupons, promos, promo_types, bills_head, bills_item)
+    sold = bills_item.select(*LINE_COLS).join(heads.select("bill_id"), "bill_id", "left_semi").distinct()
+    lines = sold.groupBy("bill_id").agg(F.count("*").alias("lines"), F.sum("qty").alias("units"), F.sum("amount").alias("gross"))
+    days = heads.select("bill_id", "store_id", F.col("calday").alias("mart_date"))
+    cpn = (value_coupons(coupons, days, promos, promo_types, coupon_prices(coupons, sold), "inner")
            .where(F.col("matched"))
            .groupBy("bill_id").agg(F.count("*").alias("n"), F.sum("coupon_value").alias("d")))
     gross = F.coalesce(F.col("gross"), F.lit(0)).cast(MONEY)
@@ -96,11 +93,12 @@ def promo_product_coupon_rate(coupons: DataFrame, promos: DataFrame, promo_types
                               start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Per promoted product: units sold in range, units bought with a coupon, and their ratio."""
     products = promos.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    sold = (store_lines(bills_item.join(products, "product_id", "left_semi"), receipts(bills_head, start, end))
-            .groupBy("product_id", "bill_id").agg(F.sum("qty").alias("q"))
+    r = receipts(bills_head, start, end)
+    lines = store_lines(bills_item.join(products, "product_id", "left_semi"), r)
+    sold = (lines.groupBy("product_id", "bill_id").agg(F.sum("qty").alias("q"))
             .groupBy("product_id").agg(F.sum("q").alias("units_sold"), F.count("*").alias("receipts")))
-    couponed = (matched_coupons(coupons, promos, promo_types, bills_head, bills_item, start, end)
-                .join(products, "product_id", "left_semi")
+    # Without the lines of other products, coupons for these match nothing and drop out.
+    couponed = (matched_coupons(coupons, promos, promo_types, bills_head, bills_item, start, end, r, lines)
                 .groupBy("product_id").agg(F.count("*").alias("coupon_units")))
     both = sold.join(couponed, "product_id", "full")
     units = F.coalesce(F.col("units_sold"), F.lit(0)).cast("bigint")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.ratios import percent
-from storepulse.operators.coupons import all_coupon_values
+from storepulse.operators.coupons import all_coupon_values, matched_coupons
 from storepulse.operators.facts import receipts, store_lines
 
 # Weights of the misuse signals in a receipt's score.
@@ -74,7 +74,8 @@ def promo_uplift_estimate(promos: DataFrame, coupons: DataFrame, bills_head: Dat
     uplift is actual minus expected.  Trading days are the days with receipts.
     """
     r = receipts(bills_head)
-    units = (store_lines(bills_item, r).groupBy("product_id", "mart_date").agg(F.sum("qty").alias("units")))
+    lines = store_lines(bills_item, r).where("product_id IS NOT NULL")
+    units = (lines.groupBy("product_id", "mart_date").agg(F.sum("qty").alias("units")))
     calendar = r.select("mart_date").distinct()
     bounds = calendar.agg(F.min("mart_date").alias("lo"), F.max("mart_date").alias("hi")).first()
     p = promos.select("promo_id", "product_id", "valid_from", "valid_to")
@@ -90,7 +91,7 @@ def promo_uplift_estimate(promos: DataFrame, coupons: DataFrame, bills_head: Dat
     in_units = (window_days.join(p.select("promo_id", "product_id"), "promo_id")
                 .join(units, ["product_id", "mart_date"]).groupBy("promo_id").agg(F.sum("units").alias("units_in")))
     all_units = units.groupBy("product_id").agg(F.sum("units").alias("units_all"))
-    matched = (all_coupon_values(coupons, promos, promo_types, bills_head, bills_item).where(F.col("matched"))
+    matched = (matched_coupons(coupons, promos, promo_types, bills_head, bills_item, receipts_df=r, lines_df=lines)
                .groupBy("promo_id").agg(F.count("*").alias("coupon_units")))
     base = (p.join(days_in, "promo_id", "left").join(in_units, "promo_id", "left")
             .join(all_units, "product_id", "left").join(matched, "promo_id", "left")

@@ -6,6 +6,8 @@ import contextlib
 import io
 import tempfile
 
+import pytest
+
 from storepulse import jobs
 from storepulse.plans import marts
 from storepulse.sources.tables import source_tables
@@ -47,3 +49,19 @@ def test_stored_mart_read_prunes_partitions(spark, smoke_dir):
     marts.backfill(spark, source_tables(spark, smoke_dir), path, "2021-01-01", "2021-01-05")
     text = plan_text(marts.read_mart(spark, path, "2021-01-02", "2021-01-03"))
     assert "PartitionFilters: [isnotnull(mart_date" in text and "2021-01-03" in text
+
+
+@pytest.mark.parametrize("job", [
+    jobs.receipt_summary, jobs.coupon_basket_comparison, jobs.promo_basket_affinity, jobs.frequent_product_pairs,
+    jobs.promo_product_coupon_rate, jobs.promo_uplift_estimate, jobs.promo_stockout_suspects, jobs.receipt_line_discounts])
+def test_receipt_lines_are_read_once(spark, smoke_dir, job):
+    """Without broadcasts, as for tables too large for them, all parts of a job share one scan of the lines."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert len(scan_blocks(plan_text(job(spark, smoke_dir)), "bills_item.parquet")) == 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
