@@ -109,6 +109,12 @@ LABELLED = """
   3 0.0   4 1.0   2 0.0  0 0  0
   5 0.0   6 0.5   0 0.0  0 0  0
  18 0.7  12 0.8  15 0.8  0 0  0
+  1 1.0   0 0.0   2 1.0  0 0  0
+  2 1.0   2 1.0   0 0.0  0 0  0
+  3 1.0   4 1.0   0 0.0  0 0  0
+  2 1.0   2 1.0  60 0.0  0 0  0
+  2 1.0  60 0.0   2 1.0  0 0  0
+  2 1.0 200 0.0   2 1.0  0 0  0
 """
 
 
