@@ -31,6 +31,7 @@ INSERTED, DOUBLED, LOOKALIKE = -3.0, -1.0, -0.5
 
 SPACED_OUT = re.compile(r"(?<!\S)(?:[^\s]{1,2}[ \t]){2,}[^\s]{1,2}(?!\S)")
 DISGUISED = re.compile(r"[a-z][^a-z]+[a-z]|([a-z])\1|[" + re.escape("".join(LOOKALIKES)) + "]")
+REPEATED = re.compile(r"(.)\1+")
 PLAIN_NUMBER = re.compile(r"[\d\s.,:/%()+$€£¥-]+")
 _EDGES = ".,;:?\"'()[]{}<>…»«“”‘’*#%&~_-="
 _N = 28  # a space, 26 letters and any other letter
@@ -51,6 +52,11 @@ def fold(word: str) -> str:
         c for c in unicodedata.normalize("NFKD", word) if not unicodedata.combining(c))
 
 
+def squeeze(word: str) -> str:
+    """A word with each run of equal characters as one."""
+    return REPEATED.sub(r"\1", word)
+
+
 def terms_of(word: str) -> list[str]:
     """What a restored word is looked up by: itself and its beginnings, which inflected forms share."""
     return [word + "$", *(word[:n] for n in range(4, min(len(word), 8) + 1))]
@@ -106,6 +112,9 @@ class Reader:
 
     def __init__(self, terms: dict[str, float], log_letters: np.ndarray, remembered: int = 300_000):
         self.terms, self.log_letters, self.remembered = terms, log_letters.tolist(), remembered
+        # A word can only hold a term if it begins like one; repeated letters aside, so does its restored spelling.
+        self.starts = {start[:4] for t in terms for start in (t, t.rstrip("$"))}
+        self.squeezed = {squeeze(start) for start in self.starts}
         self.weights: dict[str, float] = {}
         self.runs: dict[str, list[str]] = {}
 
@@ -115,6 +124,10 @@ class Reader:
         bare = word.rstrip("!")
         if not DISGUISED.search(bare) or PLAIN_NUMBER.fullmatch(bare):
             return {bare}
+        if bare.isascii() and bare.isalpha():
+            plain = squeeze(bare)  # its restored spelling only differs in how often letters repeat
+            if not any(plain[:n] in self.squeezed for n in range(1, 5)):
+                return {bare}
         return {bare, restore(bare if bare.isalpha() else word, self.log_letters)}
 
     def spaced_out(self, run: str) -> list[str]:
@@ -133,7 +146,8 @@ class Reader:
         if found is None:
             if len(self.weights) >= self.remembered:
                 self.weights.clear()
-            found = max(self.terms.get(t, 0.0) for w in self.spellings(word) for t in terms_of(w))
+            found = max((self.terms.get(t, 0.0) for w in self.spellings(word) if w[:4] in self.starts for t in terms_of(w)),
+                        default=0.0)
             self.weights[word] = found
         return found
 
@@ -142,7 +156,13 @@ class Reader:
         words = set(text.split())
         for match in SPACED_OUT.finditer(text):
             words.update(self.spaced_out(match[0]))
-        hits = [w for w in map(self.weight, words) if w > 0]
+        hits, known = [], self.weights
+        for word in words:
+            weight = known.get(word)
+            if weight is None:
+                weight = self.weight(word)
+            if weight > 0:
+                hits.append(weight)
         return max(hits, default=0.0), math.log1p(len(hits)), math.sqrt(len(hits) / (len(words) + 1))
 
 
