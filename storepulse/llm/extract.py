@@ -114,7 +114,6 @@ LABELLED = """
   3 1.0   4 1.0   0 0.0  0 0  0
   2 1.0   2 1.0  60 0.0  0 0  0
   2 1.0  60 0.0   2 1.0  0 0  0
-  2 1.0 200 0.0   2 1.0  0 0  0
 """
 
 
