@@ -45,6 +45,12 @@ def letter_codes(text: str) -> np.ndarray:
     return (b[:-2] * _N + b[1:-1]) * _N + b[2:]
 
 
+def lower(word: str) -> str:
+    """Lower case, each accented letter as one character."""
+    word = word.lower()
+    return word if word.isascii() else unicodedata.normalize("NFC", word)
+
+
 def fold(word: str) -> str:
     """Lower case without accents."""
     word = word.lower()
@@ -77,7 +83,7 @@ def restore(word: str, log_letters: list[float]) -> str:
         length = len(list(run))
         if char == " ":
             options = [("", 0.0), (" ", 0.0)]
-        elif "a" <= char <= "z":
+        elif char.isalpha():
             options = [(char, 0.0)] if length == 1 else [(char, DOUBLED), (char * 2, 0.0 if length == 2 else DOUBLED)]
             if char == before:  # doubled across a gap
                 options.append(("", DOUBLED))
@@ -87,12 +93,12 @@ def restore(word: str, log_letters: list[float]) -> str:
                 options += [(letter, LOOKALIKE)] + [(letter * 2, LOOKALIKE)] * (length > 1)
         if char != " ":
             before = char
+        coded = [(letters, letters.encode("utf-8").translate(_CODE), cost) for letters, cost in options]
         reached: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (score, text) in paths.items():
-            for letters, cost in options:
+            for letters, codes, cost in coded:
                 x, y, total = a, b, score + cost
-                for letter in letters:
-                    z = 0 if letter == " " else ord(letter) - 96
+                for z in codes:
                     total += log_letters[(x * _N + y) * _N + z]
                     x, y = y, z
                 if (x, y) not in reached or total > reached[x, y][0]:
@@ -119,16 +125,22 @@ class Reader:
         self.runs: dict[str, list[str]] = {}
 
     def spellings(self, word: str) -> set[str]:
-        """A word as it is written and as it is meant, both folded."""
-        word = fold(word).strip(_EDGES)
-        bare = word.rstrip("!")
-        if not DISGUISED.search(bare) or PLAIN_NUMBER.fullmatch(bare):
-            return {bare}
-        if bare.isascii() and bare.isalpha():
-            plain = squeeze(bare)  # its restored spelling only differs in how often letters repeat
-            if not any(plain[:n] in self.squeezed for n in range(1, 5)):
-                return {bare}
-        return {bare, restore(bare if bare.isalpha() else word, self.log_letters)}
+        """A word in lower case as it is written and as it is meant.
+
+        Accents may be part of the spelling or a disguise, so the word is read with and without them.
+        """
+        found = set()
+        for form in {lower(word).strip(_EDGES), fold(word).strip(_EDGES)}:
+            bare = form.rstrip("!")
+            found.add(bare)
+            if not DISGUISED.search(bare) or PLAIN_NUMBER.fullmatch(bare):
+                continue
+            if bare.isalpha():
+                plain = squeeze(bare)  # its restored spelling only differs in how often letters repeat
+                if not any(plain[:n] in self.squeezed for n in range(1, 5)):
+                    continue
+            found.add(restore(bare if bare.isalpha() else form, self.log_letters))
+        return found
 
     def spaced_out(self, run: str) -> list[str]:
         """The words of a text whose letters are set apart."""
@@ -136,7 +148,7 @@ class Reader:
         if found is None:
             if len(self.runs) >= self.remembered:
                 self.runs.clear()
-            plain = " ".join(fold(run).split())
+            plain = " ".join(lower(run).split())
             found = [] if PLAIN_NUMBER.fullmatch(plain) else restore(plain, self.log_letters).split()
             self.runs[run] = found
         return found
@@ -176,7 +188,7 @@ def _toxic_terms(rows: list[tuple[int, str]]) -> dict[str, float]:
     lines = Counter(line for _, t in rows for line in set(t.split("\n")))
     seen: tuple[Counter, Counter] = (Counter(), Counter())
     for label, text in rows:
-        words = {fold(w).strip(_EDGES + "!") for line in text.split("\n") if lines[line] == 1 for w in line.split()}
+        words = {lower(w).strip(_EDGES + "!") for line in text.split("\n") if lines[line] == 1 for w in line.split()}
         seen[label].update({t for w in words if w.isalpha() for t in terms_of(w)})
     n_toxic = sum(y for y, _ in rows)
     n_clean = len(rows) - n_toxic

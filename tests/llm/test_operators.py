@@ -369,3 +369,14 @@ def test_toxicity_sees_through_disguise(spark):
     assert [w for i, w in enumerate(hidden[1:], 1) if scores[9000 + i] < 0.5] == []
     assert all(scores[i] < 0.5 for i in range(1, 9))
     assert toxicity.fit(table.limit(0), labels).terms == {}
+
+
+def test_accents_tell_toxic_words_from_others(spark):
+    # The insults are made up.
+    docs = [(i, prose(i, 50) + f" {['grémblo', 'gremblo', 'snidfark', 'calm'][i % 4]} " + prose(-i, 20)) for i in range(1000, 1600)]
+    tests = {9001: "GRÉMBLO!", 9002: "grémblo", 9003: "grééémblo", 9004: "g r é m b l o", 9005: "snïdfárk",
+             9006: "gremblo", 9007: "gremmblo", 9008: "g r e m b l o"}
+    table = frame(spark, docs + [(i, f"{prose(i, 20)} {word} {prose(i + 50, 20)}") for i, word in tests.items()])
+    labels = spark.createDataFrame([(i, int(i % 4 in (0, 2))) for i, _ in docs], "doc_id long, label int")
+    scored = table.select("doc_id", toxicity.score(toxicity.fit(table, labels), F.col("text")).alias("q"))
+    assert {r.doc_id for r in scored.where("q >= 0.5 AND doc_id > 9000").collect()} == {9001, 9002, 9003, 9004, 9005}
