@@ -9,8 +9,10 @@ import tempfile
 import pytest
 
 from storepulse import jobs
+from storepulse.operators import facts
 from storepulse.plans import marts
 from storepulse.sources.tables import source_tables
+from tests.conftest import rows_of
 
 
 def plan_text(df) -> str:
@@ -65,3 +67,12 @@ def test_receipt_lines_are_read_once(spark, smoke_dir, job):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_tasks_grow_with_the_receipts(spark, smoke_dir, monkeypatch):
+    heads = source_tables(spark, smoke_dir).bills_head
+    few = facts.receipts(heads)
+    monkeypatch.setattr(facts, "RECEIPTS_PER_TASK", 50)
+    many = facts.receipts(heads)
+    assert many.rdd.getNumPartitions() == -(-heads.where("store_id IS NOT NULL AND calday IS NOT NULL").count() // 50) > facts.FEW_TASKS
+    assert rows_of(many) == rows_of(few)
