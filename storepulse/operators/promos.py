@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.dates import DateLike
 from storepulse.functions.ratios import percent, rounded_ratio, sql_percent, sql_ratio
 from storepulse.operators.coupons import COUPON_VALUES_SQL, MATCHED_COUPONS_SQL, coupon_prices, matched_coupons, value_coupons
-from storepulse.operators.facts import LINE_COLS, STORE_LINES_SQL, receipts, sql_receipts, store_lines
+from storepulse.operators.facts import LINE_COLS, STORE_LINES_SQL, distinct_heads, receipts, sql_receipts, store_lines
 
 MONEY = "decimal(38,2)"
 
@@ -16,7 +16,7 @@ MONEY = "decimal(38,2)"
 def receipt_summary(coupons: DataFrame, promos: DataFrame, promo_types: DataFrame,
                     bills_head: DataFrame, bills_item: DataFrame) -> DataFrame:
     """One row per receipt header: lines, units, gross value, matched coupons, discount, net value."""
-    heads = bills_head.select("bill_id", "store_id", "calday", "bill_ts").distinct()
+    heads = distinct_heads(bills_head.select("bill_id", "store_id", "calday", "bill_ts"))
     sold = bills_item.select(*LINE_COLS).join(heads.select("bill_id"), "bill_id", "left_semi").distinct()
     lines = sold.groupBy("bill_id").agg(F.count("*").alias("lines"), F.sum("qty").alias("units"), F.sum("amount").alias("gross"))
     days = heads.select("bill_id", "store_id", F.col("calday").alias("mart_date"))

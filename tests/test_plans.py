@@ -76,3 +76,11 @@ def test_tasks_grow_with_the_receipts(spark, smoke_dir, monkeypatch):
     many = facts.receipts(heads)
     assert many.rdd.getNumPartitions() == -(-heads.where("store_id IS NOT NULL AND calday IS NOT NULL").count() // 50) > facts.FEW_TASKS
     assert rows_of(many) == rows_of(few)
+
+
+def test_receipt_summary_is_dealt_like_its_receipts(spark, smoke_dir, monkeypatch):
+    few = rows_of(jobs.receipt_summary(spark, smoke_dir))
+    monkeypatch.setattr(facts, "RECEIPTS_PER_TASK", 50)
+    many = jobs.receipt_summary(spark, smoke_dir)
+    assert "REPARTITION_BY_NUM" in plan_text(many)
+    assert rows_of(many) == few
