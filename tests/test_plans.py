@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 import tempfile
 
 import pytest
@@ -84,3 +85,21 @@ def test_receipt_summary_is_dealt_like_its_receipts(spark, smoke_dir, monkeypatc
     many = jobs.receipt_summary(spark, smoke_dir)
     assert "REPARTITION_BY_NUM" in plan_text(many)
     assert rows_of(many) == few
+
+
+@pytest.mark.parametrize("job", [jobs.promo_basket_affinity])
+def test_prices_of_coupons_do_not_deal_the_lines_again(spark, smoke_dir, monkeypatch, job):
+    """With Spark's own settings and no broadcasts, lines dealt by receipt are not shuffled by receipt and product."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.requireAllClusterKeysForCoPartition": "true"}
+    before = {name: spark.conf.get(name) for name in settings}
+    monkeypatch.setattr(facts, "RECEIPTS_PER_TASK", 50)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        text = plan_text(job(spark, smoke_dir))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "REPARTITION_BY_NUM" in text
+    assert not re.search(r"hashpartitioning\(_?bill\w*#\d+L?, \w*\(?_?product", text)
