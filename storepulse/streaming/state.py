@@ -16,6 +16,8 @@ from storepulse.session import shared_dir
 ROW_KEYS = {"bills_head": ["bill_id"], "bills_item": ["bill_id", "line_no"]}
 KIND = "_source_table"
 BATCH = "_batch_id"
+# Rows of a micro-batch that one task compares with the rows held.
+ROWS_PER_TASK = 500_000
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -58,9 +60,16 @@ class StateTable:
         """Those of ``rows`` that ``held`` lacks, compared by key or, without one, by all columns."""
         keys = ROW_KEYS.get(self.name)
         if keys:
-            return rows.join(held.select(*keys).distinct(), keys, "left_anti")
+            return rows.join(held.select(*keys), keys, "left_anti")
         return rows.join(held, reduce(lambda a, b: a & b, [rows[c].eqNullSafe(held[c]) for c in self.columns]), "left_anti")
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """A long batch dealt by its keys into tasks of bounded size; the rows held are dealt the same way."""
+        tasks = -(-rows.count() // ROWS_PER_TASK)
+        if tasks <= int(self.spark.conf.get("spark.sql.shuffle.partitions")):
+            return rows
+        return rows.repartition(tasks, *ROW_KEYS.get(self.name, self.columns))
+
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Append the batch's rows not yet held; returns all rows that this batch brought.
 
@@ -72,7 +81,7 @@ class StateTable:
         rows = batch.select(*self.columns)
         if self.drop_null_keys:
             rows = rows.where(key.isNotNull())
-        rows = rows.distinct()
+        rows = self._dealt(rows).distinct()
         # Copies of a row share its business date, so only the months the batch
         # touches (and the null-date partition) can hold them: prune the rest.
         held = self._read(months_of(rows, self.spec.partition_key))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storepulse.operators.daily import daily_store_sales, daily_store_traffic
 from storepulse.sources.tables import read_parquet_table
 from storepulse.streaming import jobs as stream_jobs
+from storepulse.streaming import state
 from tests.conftest import rows_of
 
 
@@ -78,3 +79,14 @@ def test_late_receipts_land_once_in_side_table(spark, smoke_dir):
     want = heads.where("store_id IS NOT NULL AND calday IS NOT NULL").where(is_late(1)).select("bill_id").distinct()
     assert late.count() == late.select("bill_id").distinct().count() == want.count()
     assert rows_of(out) == rows_of(on_time_sales(heads, items, 1))
+
+
+def test_long_batches_are_dealt_into_more_tasks(spark, smoke_dir, monkeypatch):
+    lines = read_parquet_table(spark, smoke_dir, "bills_item")
+    monkeypatch.setattr(state, "ROWS_PER_TASK", 500)
+    held = state.StateTable(spark, tempfile.mkdtemp(prefix="state-") + "/bills_item", "bills_item")
+    assert held._dealt(lines).rdd.getNumPartitions() == -(-lines.count() // 500) > 4
+    held.merge(lines.where("line_no < 3"), 0)
+    new = held.merge(lines, 1)
+    assert rows_of(new) == rows_of(lines.where("line_no >= 3").distinct())
+    assert rows_of(held.read()) == rows_of(lines.distinct())
