@@ -87,7 +87,8 @@ def test_receipt_summary_is_dealt_like_its_receipts(spark, smoke_dir, monkeypatc
     assert rows_of(many) == few
 
 
-@pytest.mark.parametrize("job", [jobs.promo_basket_affinity])
+@pytest.mark.parametrize("job", [
+    jobs.promo_basket_affinity, jobs.coupon_penetration])
 def test_prices_of_coupons_do_not_deal_the_lines_again(spark, smoke_dir, monkeypatch, job):
     """With Spark's own settings and no broadcasts, lines dealt by receipt are not shuffled by receipt and product."""
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
