@@ -89,7 +89,8 @@ def test_receipt_summary_is_dealt_like_its_receipts(spark, smoke_dir, monkeypatc
 
 @pytest.mark.parametrize("job", [
     jobs.promo_basket_affinity, jobs.coupon_penetration, jobs.daily_store_coupons, jobs.promo_kind_daily,
-    jobs.promo_performance, jobs.store_promo_redemptions, jobs.category_promo_report, jobs.promo_product_coupon_rate])
+    jobs.promo_performance, jobs.store_promo_redemptions, jobs.category_promo_report, jobs.promo_product_coupon_rate,
+    jobs.receipt_summary])
 def test_prices_of_coupons_do_not_deal_the_lines_again(spark, smoke_dir, monkeypatch, job):
     """With Spark's own settings and no broadcasts, lines dealt by receipt are not shuffled by receipt and product."""
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
