@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.coupons import COUPON_COLS, COUPON_VALUES_SQL, coupon_prices, value_coupons
-from storepulse.operators.facts import LINE_COLS
+from storepulse.operators.facts import LINE_COLS, dealt, distinct_heads, task_count
 
 
 def receipt_line_discounts(coupons: DataFrame, promos: DataFrame, promo_types: DataFrame,
@@ -59,24 +59,29 @@ def coupon_receipt_recovery(coupons: DataFrame, bills_head: DataFrame, bills_ite
     are put in one order, from late to early, in which each coupon looks back at the last
     receipt before it.  A slot is as long as the window, so a coupon stands in its own slot
     and in the next one.  Slots also divide a busy store and a popular product.
+
+    Each step is dealt into as many tasks as the receipts need, so a task does not grow
+    with the tables.
     """
     slot = window_minutes * 60_000_000
+    tasks = task_count(bills_head)
     scanned = coupons.select(*COUPON_COLS).distinct()
-    products = scanned.where("product_id IS NOT NULL").select("product_id").distinct()
+    products = dealt(scanned.where("product_id IS NOT NULL").select("product_id").distinct(), tasks, "product_id")
     sold = bills_item.select("bill_id", "product_id").join(products, "product_id", "left_semi")
-    receipts = (sold.join(bills_head.where("store_id IS NOT NULL").select("bill_id", "store_id", "bill_ts"), "bill_id").distinct()
+    heads = distinct_heads(bills_head.where("store_id IS NOT NULL").select("bill_id", "store_id", "bill_ts"))
+    receipts = (sold.join(heads, "bill_id").distinct()
                 .withColumn("at", _micros("bill_ts"))
                 .selectExpr("store_id", "product_id", f"at div {slot} AS slot", "at",
                             "struct(bill_ts, bill_id) AS receipt", "NULL AS coupon"))
     waiting = (scanned.withColumn("at", _micros("redeemed_at"))
                .selectExpr("store_id", "product_id", f"explode(array(at div {slot}, at div {slot} + 1)) AS slot", "at",
                            "NULL AS receipt", f"struct({', '.join(COUPON_COLS)}) AS coupon"))
-    found = (receipts.unionByName(waiting)
+    found = (dealt(receipts.unionByName(waiting), tasks, "store_id", "product_id", "slot")
              .withColumn("next", F.expr("last(receipt, true) OVER (PARTITION BY store_id, product_id, slot ORDER BY at DESC, "
                                         "receipt.bill_id DESC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"))
              .where("coupon IS NOT NULL")
              .withColumn("next", F.when(_micros("next.bill_ts") <= F.col("at") + slot, F.col("next"))))
-    return (found.groupBy("coupon").agg(F.min("next").alias("next"))
+    return (dealt(found.select("coupon", "next"), tasks, "coupon").groupBy("coupon").agg(F.min("next").alias("next"))
             .select("coupon.*", F.col("next.bill_id").alias("likely_bill_id"), F.col("next.bill_ts").alias("likely_bill_ts"))
             .withColumn("agrees", F.expr("coalesce(likely_bill_id = bill_id, false)")))
 

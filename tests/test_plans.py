@@ -106,3 +106,13 @@ def test_prices_of_coupons_do_not_deal_the_lines_again(spark, smoke_dir, monkeyp
             spark.conf.set(name, value)
     assert "REPARTITION_BY_NUM" in text
     assert not re.search(r"hashpartitioning\(_?bill\w*#\d+L?, \w*\(?_?product", text)
+
+
+def test_recovery_tasks_grow_with_the_receipts(spark, smoke_dir, monkeypatch):
+    few = rows_of(jobs.coupon_receipt_recovery(spark, smoke_dir))
+    monkeypatch.setattr(facts, "RECEIPTS_PER_TASK", 50)
+    many = jobs.coupon_receipt_recovery(spark, smoke_dir)
+    tasks = -(-source_tables(spark, smoke_dir).bills_head.count() // 50)
+    assert tasks > facts.FEW_TASKS
+    assert re.search(rf"hashpartitioning\(store_id#\d+, product_id#\d+L, slot#\d+L, {tasks}\)", plan_text(many))
+    assert rows_of(many) == few
