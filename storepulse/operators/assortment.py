@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.dates import SQL_MAX_DATE, SQL_MIN_DATE, DateLike, in_range, to_date
 from storepulse.functions.ratios import percent, rounded_ratio, sql_percent, sql_ratio
 from storepulse.operators.coupons import MATCHED_COUPONS_SQL, matched_coupons
-from storepulse.operators.facts import STORE_LINES_SQL, receipts, sql_receipts, store_lines
+from storepulse.operators.facts import LINE_COLS, STORE_LINES_SQL, dealt, receipts, sql_receipts, store_lines, task_count
 from storepulse.operators.promos import MONEY, RECEIPT_SUMMARY_SQL, receipt_summary
 
 
@@ -18,15 +18,24 @@ def category_promo_report(products: DataFrame, coupons: DataFrame, promos: DataF
     """Sales, coupon use and coupon discounts per product category.
 
     Products that the dimension does not know, or without a category, share the null category.
+
+    A receipt counts for a category by its first line there, which is found where the
+    receipt's lines are.  A distinct count would send every line to a fixed number of tasks.
     """
     category = products.select("product_id", "category").distinct()
     r = receipts(bills_head, start, end)
-    lines = store_lines(bills_item, r)
-    sales = (lines.join(category, "product_id", "left").groupBy("category")
-             .agg(F.countDistinct("product_id").alias("products"), F.countDistinct("bill_id").alias("receipts"),
+    # Named before they join their receipts, lines stay dealt by receipt.
+    named = bills_item.select(*LINE_COLS).join(dealt(category, task_count(bills_head), "product_id"), "product_id", "left")
+    place = F.row_number().over(Window.partitionBy("bill_id", "category").orderBy("line_no"))
+    per_product = (named.join(r, "bill_id").distinct().withColumn("place", place)
+                   .groupBy("category", "product_id")
+                   .agg(F.count(F.when(F.col("place") == 1, 1)).alias("receipts"), F.sum("amount").alias("amount"),
+                        F.sum("qty").alias("qty")))
+    sales = (per_product.groupBy("category")
+             .agg(F.count("product_id").alias("products"), F.sum("receipts").alias("receipts"),
                   F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("turnover"),
                   F.sum("qty").cast("bigint").alias("items_sold")))
-    used = (matched_coupons(coupons, promos, promo_types, bills_head, bills_item, start, end, r, lines)
+    used = (matched_coupons(coupons, promos, promo_types, bills_head, bills_item, start, end, r)
             .join(category, "product_id", "left").groupBy(F.col("category").alias("_category"))
             .agg(F.count("*").alias("n"), F.sum("coupon_value").alias("d")))
     return (sales.join(used, F.col("category").eqNullSafe(F.col("_category")), "left")

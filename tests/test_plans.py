@@ -116,3 +116,12 @@ def test_recovery_tasks_grow_with_the_receipts(spark, smoke_dir, monkeypatch):
     assert tasks > facts.FEW_TASKS
     assert re.search(rf"hashpartitioning\(store_id#\d+, product_id#\d+L, slot#\d+L, {tasks}\)", plan_text(many))
     assert rows_of(many) == few
+
+
+def test_category_report_counts_receipts_where_their_lines_are(spark, smoke_dir, monkeypatch):
+    """Distinct counts over all lines would expand them and gather them in a fixed number of tasks."""
+    few = rows_of(jobs.category_promo_report(spark, smoke_dir))
+    monkeypatch.setattr(facts, "RECEIPTS_PER_TASK", 50)
+    many = jobs.category_promo_report(spark, smoke_dir)
+    assert "Expand" not in plan_text(many)
+    assert rows_of(many) == few
