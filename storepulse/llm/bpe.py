@@ -1,20 +1,28 @@
-"""Byte-level BPE over Arrow batches, with the ``tokenizers`` library and a rank file.
+"""Byte-level BPE over Arrow batches, with the ``tiktoken`` and ``tokenizers`` libraries and a rank file.
 
-A rank file lists each token's bytes with its rank, which is its id.  The library
-works on characters, so every byte is written as one printable character; decoding
-turns the characters back into bytes, also where a token ends inside a character.
+A rank file lists each token's bytes with its rank, which is its id.  ``tiktoken`` gives
+the ids in about a quarter of the time; ``tokenizers`` also tells which characters each
+token covers.  The latter works on characters, so every byte is written as one printable
+character.
 """
 
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
+import re
+from functools import cached_property, lru_cache
 
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from storepulse.llm.batches import map_rows
 
+# Pieces of a text that are encoded separately.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# ``tiktoken`` stops with an error at about a million white space characters in a row.
+LONGEST_GAP = 500_000
+
 
 def byte_characters() -> dict[int, str]:
     """The usual printable character for each byte: itself if visible, else one from U+0100 on."""
@@ -33,23 +41,28 @@ class ByteBpe:
     """Encoder and decoder for one rank file."""
 
     def __init__(self, rank_file: bytes):
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines()) if a}
-        to_char = byte_characters()
+        self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines()) if a}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The same coder with offsets, built when first needed."""
+        ranks, to_char = self.ranks, byte_characters()
         spell = {token: "".join(map(to_char.__getitem__, token)) for token in ranks}
         merges = []
         for token in sorted(ranks, key=ranks.__getitem__):
             parts = [(token[:i], token[i:]) for i in range(1, len(token))]
             parts = [p for p in parts if p[0] in ranks and p[1] in ranks]
             merges += [(spell[a], spell[b]) for a, b in sorted(parts, key=lambda p: (ranks[p[0]], ranks[p[1]]))]
-        self.tokenizer = Tokenizer(models.BPE(
-            vocab={spell[t]: r for t, r in ranks.items()}, merges=merges, ignore_merges=True))
-        self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-        to_byte = {c: b for b, c in to_char.items()}
-        self.token_bytes = {i: bytes(map(to_byte.__getitem__, s)) for s, i in self.tokenizer.get_vocab().items()}
+        tokenizer = Tokenizer(models.BPE(vocab={spell[t]: r for t, r in ranks.items()}, merges=merges, ignore_merges=True))
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
+        return tokenizer
 
     def encode(self, text: str | None) -> list[int]:
-        # The batch call leaves out the offsets, which takes a quarter of the time.
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids if text else []
+        text = text or ""
+        if len(text) > LONGEST_GAP and max(map(len, re.findall(r"\s+", text)), default=0) > LONGEST_GAP:
+            return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return self.encoding.encode_ordinary(text)
 
     def encode_with_offsets(self, text: str | None) -> tuple[list[int], list[tuple[int, int]]]:
         """Ids and, for each, the characters of the text that it covers, in whole or in part."""
@@ -57,7 +70,7 @@ class ByteBpe:
         return done.ids, done.offsets
 
     def decode_bytes(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids))
+        return self.encoding.decode_bytes(ids)
 
     def decode(self, ids: list[int]) -> str:
         """Text of the ids; bytes of a character that the ids hold only in part become U+FFFD."""

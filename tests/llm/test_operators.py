@@ -158,6 +158,24 @@ def test_tokens_equal_the_rank_library_and_decode(spark):
     assert len(halves) == 1 or "�" in coder.decode(halves[:1])
 
 
+def test_ids_alone_take_less_than_half_the_time_of_offsets():
+    coder = bpe.load(bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    # Made-up words, so that few of them are single tokens.
+    texts = [" ".join(f"word{i * k % 9973} größe{k}" for k in range(400)) for i in range(1, 201)]
+    coder.encode_with_offsets("builds the coder")
+    start = time.process_time()
+    ids = [coder.encode(t) for t in texts]
+    middle = time.process_time()
+    assert ids == [coder.encode_with_offsets(t)[0] for t in texts]
+    assert middle - start < (time.process_time() - middle) / 2
+
+
+def test_very_long_gaps_are_encoded():
+    coder = bpe.load(bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    text = "a" + " " * 1_200_000 + "b"
+    assert coder.decode(coder.encode(text)) == text
+
+
 # --- shards ---------------------------------------------------------------------------------
 
 def test_a_new_shard_takes_rows_only_into_itself(spark):
