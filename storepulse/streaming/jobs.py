@@ -8,14 +8,14 @@ from pyspark.sql import types as T
 
 
 from storepulse.functions.ratios import percent
-from storepulse.operators.daily import daily_store_sales, daily_store_traffic, per_receipt_sales
+from storepulse.operators.daily import daily_store_sales, daily_store_traffic, per_receipt_sales, store_day_sales
 from storepulse.operators.dimensions import with_store_attrs
 from storepulse.operators.facts import receipts, store_lines
 from storepulse.functions.ratios import sql_percent
 from storepulse.operators.facts import STORE_LINES_SQL, sql_receipts
 from storepulse.plans.warehouse import warehouse_schema
 from storepulse.schemas import LOAD_MONTH
-from storepulse.streaming.state import (BATCH, StateTable, _exists, months_of, replace_partitions, rows_of,
+from storepulse.streaming.state import (BATCH, ReceiptSums, StateTable, _exists, months_of, replace_partitions, rows_of,
                                         run_to_end, tagged_stream, within_receipts)
 
 
@@ -59,9 +59,9 @@ SALES = T.StructType([
 SALES_COLS = ["mart_date", "store_id", "turnover", "items_sold", "lines", "receipts_with_lines"]
 
 
-def _touched_days(heads: DataFrame, new_heads: DataFrame, new_lines: DataFrame) -> DataFrame:
+def _touched_days(heads: DataFrame, new_heads: DataFrame, new_sums: DataFrame) -> DataFrame:
     """Business days of the receipts that received a header or a line in this batch."""
-    touched = new_heads.select("bill_id").unionByName(new_lines.select("bill_id")).distinct()
+    touched = new_heads.select("bill_id").unionByName(new_sums.select("bill_id"))
     return (within_receipts(heads, touched).join(touched, "bill_id", "left_semi")
             .select(F.col("calday").alias("mart_date")).distinct().checkpoint())
 
@@ -71,19 +71,36 @@ def _heads_on(state: StateTable, days: DataFrame) -> DataFrame:
     return state.read(months_of(days, "mart_date")).join(days.withColumnRenamed("mart_date", "calday"), "calday", "left_semi")
 
 
+def summed_receipts(receipts_df: DataFrame, sums: DataFrame) -> DataFrame:
+    """Amount, units and lines of each of the given receipts that has lines, from the sums held (``ReceiptSums``)."""
+    return (sums.join(receipts_df, "bill_id").groupBy("mart_date", "store_id", "bill_id")
+            .agg(F.sum("amount").alias("amount"), F.sum("qty").alias("qty"), F.sum("lines").alias("lines")))
+
+
+def summed_sales(heads: DataFrame, sums: DataFrame) -> DataFrame:
+    """As ``daily_store_sales``, from the sums held for each receipt instead of its lines."""
+    return store_day_sales(summed_receipts(receipts(heads), sums))
+
+
+def _replace_days(rows: DataFrame, path: str) -> None:
+    """Replace the days in ``rows``, each as one file: a day has a row for each store."""
+    replace_partitions(rows.repartition("mart_date"), path, "mart_date")
+
+
 def receipts_stream_store_day_sales(spark: SparkSession, heads_dir: str, items_dir: str, state_root: str,
                                     result_path: str, checkpoint_root: str,
                                     max_files_per_trigger: int = 1) -> DataFrame:
     """Daily store sales kept up to date as headers and lines arrive, in any order."""
     heads_state = StateTable(spark, f"{state_root}/bills_head", "bills_head")
     lines_state = StateTable(spark, f"{state_root}/bills_item", "bills_item")
+    sums = ReceiptSums(spark, f"{state_root}/receipt_sums", lines_state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_heads = heads_state.merge(rows_of(batch, "bills_head"), batch_id)
-        new_lines = lines_state.merge(rows_of(batch, "bills_item"), batch_id)
-        heads = _heads_on(heads_state, _touched_days(heads_state.read(), new_heads, new_lines))
-        fresh = daily_store_sales(heads, within_receipts(lines_state.read(), heads))
-        replace_partitions(fresh.select(*SALES.names), result_path, "mart_date")
+        new_sums = sums.add(lines_state.merge(rows_of(batch, "bills_item"), batch_id), batch_id)
+        heads = _heads_on(heads_state, _touched_days(heads_state.read(), new_heads, new_sums))
+        fresh = summed_sales(heads, within_receipts(sums.read(), heads))
+        _replace_days(fresh.select(*SALES.names), result_path)
 
     run_to_end(tagged_stream(spark, {"bills_head": heads_dir, "bills_item": items_dir}, max_files_per_trigger),
                handle, f"{checkpoint_root}/sales")

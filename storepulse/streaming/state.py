@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.operators.facts import LINE_COLS
 from storepulse.plans.warehouse import warehouse_schema
 from storepulse.schemas import LOAD_MONTH, SPECS
 from storepulse.session import shared_dir
@@ -81,10 +82,10 @@ class StateTable:
         rows = batch.select(*self.columns)
         if self.drop_null_keys:
             rows = rows.where(key.isNotNull())
-        rows = self._dealt(rows).distinct()
         # Copies of a row share its business date, so only the months the batch
         # touches (and the null-date partition) can hold them: prune the rest.
         held = self._read(months_of(rows, self.spec.partition_key))
+        rows = self._dealt(rows).distinct()
         own = F.col(BATCH).eqNullSafe(F.lit(batch_id))
         shared_dir(self.spark)
         new = (self._without(rows, held.where(~own))
@@ -96,6 +97,37 @@ class StateTable:
         return new.select(*self.columns)
 
 
+class ReceiptSums:
+    """Amount, units and number of lines of each receipt, from the lines that each micro-batch brings.
+
+    Lines are added up once, when they arrive: a day computed anew reads a row or two for each
+    of its receipts instead of all their lines.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, lines: StateTable):
+        self.spark, self.path, self.lines = spark, path, lines
+
+    def add(self, new_lines: DataFrame, batch_id: int) -> DataFrame:
+        """Add up the lines of a batch, as :meth:`StateTable.merge` returns them; a repeated batch replaces its sums."""
+        numbered = _sums(new_lines.where("bill_id IS NOT NULL AND line_no IS NOT NULL"))
+        replace_partitions(numbered.withColumn(BATCH, F.lit(batch_id).cast("long")), self.path, BATCH)
+        return self.read(batch_id)
+
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """``bill_id, amount, qty, lines``, of one batch or of all; a receipt has a row for each batch that brought lines."""
+        # Copies of a line without a number are held once for each batch, so these lines are compared here.
+        sums = _sums(self.lines.read().where("bill_id IS NOT NULL AND line_no IS NULL"))
+        if not _exists(self.spark, self.path):
+            return sums
+        held = self.spark.read.schema(sums.schema.add(BATCH, "long")).parquet(self.path)
+        return (held if batch_id is None else held.where(F.col(BATCH) == batch_id)).drop(BATCH).unionByName(sums)
+
+
+def _sums(lines: DataFrame) -> DataFrame:
+    return (lines.select(*LINE_COLS).distinct().groupBy("bill_id")
+            .agg(F.sum("amount").alias("amount"), F.sum("qty").alias("qty"), F.count("*").alias("lines")))
+
+
 def months_of(rows: DataFrame, column: str) -> list:
     """The distinct months of a date column; a micro-batch touches a few."""
     return [r["m"] for r in rows.select(F.trunc(column, "month").alias("m")).distinct().collect()]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
 from storepulse.operators.daily import daily_store_sales, daily_store_traffic
+from storepulse.schemas import SPECS
 from storepulse.sources.tables import read_parquet_table
 from storepulse.streaming import jobs as stream_jobs
 from storepulse.streaming import state
@@ -90,3 +93,22 @@ def test_long_batches_are_dealt_into_more_tasks(spark, smoke_dir, monkeypatch):
     new = held.merge(lines, 1)
     assert rows_of(new) == rows_of(lines.where("line_no >= 3").distinct())
     assert rows_of(held.read()) == rows_of(lines.distinct())
+
+
+def test_lines_are_added_up_once_for_each_receipt(spark):
+    day, at = dt.date(2021, 1, 1), dt.datetime(2021, 1, 1, 12)
+    # Made-up receipts: copies within and across batches, also of lines without a number, which no key tells apart.
+    heads = spark.createDataFrame([(b, "M1", day, at, 1, at) for b in (1, 2, 3)], SPECS["bills_head"].schema)
+    batches = [[(1, 1, 10, 2, 5), (1, 1, 10, 2, 5), (1, None, 11, 1, 3), (1, None, 12, 1, 3), (None, 1, 10, 1, 5)],
+               [(1, 1, 10, 2, 5), (1, 2, 10, 1, 5), (1, None, 11, 1, 3), (2, 1, 10, None, None), (9, 1, 10, 1, 5)]]
+    lines = [spark.createDataFrame([(b, n, p, q, D(5), None if a is None else D(a), day) for b, n, p, q, a in rows],
+                                   SPECS["bills_item"].schema) for rows in batches]
+    root = tempfile.mkdtemp(prefix="sums-")
+    held = state.StateTable(spark, f"{root}/bills_item", "bills_item")
+    sums = state.ReceiptSums(spark, f"{root}/sums", held)
+    for batch_id, rows in enumerate(lines):
+        for _ in range(2):  # a batch may run again after a stop
+            sums.add(held.merge(rows, batch_id), batch_id)
+    numbered = spark.read.parquet(f"{root}/sums").where("bill_id = 1")
+    assert sorted((r._batch_id, r.amount, r.qty, r.lines) for r in numbered.collect()) == [(0, D(5), 2, 1), (1, D(5), 1, 1)]
+    assert rows_of(stream_jobs.summed_sales(heads, sums.read())) == rows_of(daily_store_sales(heads, lines[0].union(lines[1])))
