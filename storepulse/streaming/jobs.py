@@ -231,10 +231,13 @@ def is_late(lateness_days: int) -> F.Column:
     return F.col("loaded_at") >= cutoff
 
 
-def on_time_sales(heads: DataFrame, lines: DataFrame, lateness_days: int) -> DataFrame:
-    """Sales over on-time receipts and the count of late receipts, per store and day."""
+def on_time_sales(heads: DataFrame, lines: DataFrame, lateness_days: int, sales=daily_store_sales) -> DataFrame:
+    """Sales over on-time receipts and the count of late receipts, per store and day.
+
+    ``sales`` gives the sales of some headers from ``lines``, which are sums per receipt with ``summed_sales``.
+    """
     stamped = heads.where(F.col("store_id").isNotNull() & F.col("calday").isNotNull())
-    on_time = daily_store_sales(stamped.where(~is_late(lateness_days)), lines)
+    on_time = sales(stamped.where(~is_late(lateness_days)), lines)
     late = (receipts(stamped.where(is_late(lateness_days)))
             .groupBy("mart_date", "store_id").agg(F.count("*").alias("late_bills")))
     both = on_time.join(late, ["mart_date", "store_id"], "full")
@@ -253,16 +256,17 @@ def receipts_stream_on_time_sales(spark: SparkSession, heads_dir: str, items_dir
     """Daily store sales over on-time receipts; late receipts go to the side table at ``late_path``."""
     heads_state = StateTable(spark, f"{state_root}/bills_head", "bills_head")
     lines_state = StateTable(spark, f"{state_root}/bills_item", "bills_item")
+    sums = ReceiptSums(spark, f"{state_root}/receipt_sums", lines_state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_heads = heads_state.merge(rows_of(batch, "bills_head"), batch_id)
-        new_lines = lines_state.merge(rows_of(batch, "bills_item"), batch_id)
+        new_sums = sums.add(lines_state.merge(rows_of(batch, "bills_item"), batch_id), batch_id)
         # One partition for each batch, so that a batch that runs again replaces its own late rows.
         replace_partitions(new_heads.where(F.col("store_id").isNotNull() & F.col("calday").isNotNull()
                                            & is_late(lateness_days)).withColumn(BATCH, F.lit(batch_id)), late_path, BATCH)
-        heads = _heads_on(heads_state, _touched_days(heads_state.read(), new_heads, new_lines))
-        fresh = on_time_sales(heads, within_receipts(lines_state.read(), heads), lateness_days)
-        replace_partitions(fresh.select(*ON_TIME.names), result_path, "mart_date")
+        heads = _heads_on(heads_state, _touched_days(heads_state.read(), new_heads, new_sums))
+        fresh = on_time_sales(heads, within_receipts(sums.read(), heads), lateness_days, summed_sales)
+        _replace_days(fresh.select(*ON_TIME.names), result_path)
 
     run_to_end(tagged_stream(spark, {"bills_head": heads_dir, "bills_item": items_dir}, max_files_per_trigger),
                handle, f"{checkpoint_root}/on_time")
