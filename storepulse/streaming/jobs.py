@@ -8,9 +8,9 @@ from pyspark.sql import types as T
 
 
 from storepulse.functions.ratios import percent
-from storepulse.operators.daily import daily_store_sales, daily_store_traffic, per_receipt_sales, store_day_sales
+from storepulse.operators.daily import daily_store_sales, daily_store_traffic, sales_of_lines, store_day_sales
 from storepulse.operators.dimensions import with_store_attrs
-from storepulse.operators.facts import receipts, store_lines
+from storepulse.operators.facts import receipts
 from storepulse.functions.ratios import sql_percent
 from storepulse.operators.facts import STORE_LINES_SQL, sql_receipts
 from storepulse.plans.warehouse import warehouse_schema
@@ -170,16 +170,19 @@ INTRADAY = T.StructType([
 ])
 
 
-def intraday_kpis(heads: DataFrame, lines: DataFrame, traffic: DataFrame, stores: DataFrame) -> DataFrame:
-    """Turnover, units, receipts, visitors and conversion per store and day (no coupon side)."""
+def intraday_kpis(heads: DataFrame, lines: DataFrame, traffic: DataFrame, stores: DataFrame, sales=sales_of_lines) -> DataFrame:
+    """Turnover, units, receipts, visitors and conversion per store and day (no coupon side).
+
+    ``sales`` gives the sums of some receipts from ``lines``, which are sums already with ``summed_receipts``.
+    """
     r = receipts(heads)
-    sales = (per_receipt_sales(store_lines(lines, r)).groupBy("mart_date", "store_id")
-             .agg(F.sum("amount").alias("t"), F.sum("qty").alias("q")))
+    sold = (sales(r, lines).groupBy("mart_date", "store_id")
+            .agg(F.sum("amount").alias("t"), F.sum("qty").alias("q")))
     bills = r.groupBy("mart_date", "store_id").agg(F.count("*").alias("b"))
     visits = (traffic.where(F.col("date").isNotNull()).distinct()
               .groupBy(F.col("date").alias("mart_date"), "store_id").agg(F.sum("visitors").alias("v")))
     z = F.lit(0)
-    parts = (sales.select("mart_date", "store_id", "t", "q", z.alias("b"), z.alias("v"))
+    parts = (sold.select("mart_date", "store_id", "t", "q", z.alias("b"), z.alias("v"))
              .unionByName(bills.select("mart_date", "store_id", z.alias("t"), z.alias("q"), "b", z.alias("v")))
              .unionByName(visits.select("mart_date", "store_id", z.alias("t"), z.alias("q"), z.alias("b"), "v")))
     day = (parts.groupBy("mart_date", "store_id")
@@ -196,17 +199,19 @@ def intraday_store_kpi_stream(spark: SparkSession, heads_dir: str, items_dir: st
                               max_files_per_trigger: int = 1) -> DataFrame:
     """Live store-day KPIs from the receipt and counter streams, whichever side arrives first."""
     states = {n: StateTable(spark, f"{state_root}/{n}", n) for n in ("bills_head", "bills_item", "traffic")}
+    sums = ReceiptSums(spark, f"{state_root}/receipt_sums", states["bills_item"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = {n: s.merge(rows_of(batch, n), batch_id) for n, s in states.items()}
-        days = (_touched_days(states["bills_head"].read(), new["bills_head"], new["bills_item"])
+        new_sums = sums.add(new["bills_item"], batch_id)
+        days = (_touched_days(states["bills_head"].read(), new["bills_head"], new_sums)
                 .unionByName(new["traffic"].where(F.col("date").isNotNull())
                              .select(F.col("date").alias("mart_date")))
                 .distinct())
         heads = _heads_on(states["bills_head"], days)
         traffic = states["traffic"].read(months_of(days, "mart_date")).join(days.withColumnRenamed("mart_date", "date"), "date", "left_semi")
-        fresh = intraday_kpis(heads, within_receipts(states["bills_item"].read(), heads), traffic, stores)
-        replace_partitions(fresh.select(*INTRADAY.names), result_path, "mart_date")
+        fresh = intraday_kpis(heads, within_receipts(sums.read(), heads), traffic, stores, summed_receipts)
+        _replace_days(fresh.select(*INTRADAY.names), result_path)
 
     sources = {"bills_head": heads_dir, "bills_item": items_dir, "traffic": traffic_dir}
     run_to_end(tagged_stream(spark, sources, max_files_per_trigger), handle, f"{checkpoint_root}/intraday")
